@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import customers, lines, products, quality, revenue, rfm
-from orderlens.sources.tables import read_tables
+from orderlens.operators import batches, customers, lines, products, quality, revenue, rfm
+from orderlens.sources.tables import read_insert_batches, read_tables
 
 # Default report date: the day the stored order exports are reported at.
 REPORT_DATE = "2025-01-01"
@@ -196,3 +196,31 @@ def table_type_violations(spark: SparkSession, path: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     return quality.revenue_reconciliation(read_tables(spark, path))
+
+
+def _batches(spark: SparkSession, path: str) -> DataFrame:
+    return read_insert_batches(spark, path)
+
+
+def batch_type_violations(spark: SparkSession, path: str) -> DataFrame:
+    return batches.batch_type_violations(_batches(spark, path))
+
+
+def batch_key_violations(spark: SparkSession, path: str) -> DataFrame:
+    return batches.batch_key_violations(read_tables(spark, path), _batches(spark, path))
+
+
+def parse_customer_batches(spark: SparkSession, path: str) -> DataFrame:
+    return batches.parse_customer_batches(_batches(spark, path))
+
+
+def parse_product_batches(spark: SparkSession, path: str) -> DataFrame:
+    return batches.parse_product_batches(_batches(spark, path))
+
+
+def parse_order_batches(spark: SparkSession, path: str) -> DataFrame:
+    return batches.parse_order_batches(_batches(spark, path))
+
+
+def parse_order_item_batches(spark: SparkSession, path: str) -> DataFrame:
+    return batches.parse_order_item_batches(_batches(spark, path))
