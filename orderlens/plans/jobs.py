@@ -111,20 +111,25 @@ def load_order_tables(spark: SparkSession, path: str, out: str | None = None) ->
     return spark.read.parquet(f"{out}/load_summary")
 
 
-def apply_batches(spark: SparkSession, root: str, batches: DataFrame, run_id: str) -> DataFrame:
+def apply_batches(spark: SparkSession, root: str, batches: DataFrame, run_id: str, derive=None) -> None:
     """Judge and apply the not-yet-applied batches of ``batches`` as run ``run_id``.
 
     Batches already in the committed log are skipped, so a redelivered batch
-    and a resumed run apply nothing twice.  Returns this run's outcomes.
+    and a resumed run apply nothing twice; replaying a committed run id does
+    nothing.  ``derive(before, added)``, when given, returns derived results
+    (name -> DataFrame) to store with the run, computed from the tables
+    before the run and the rows it adds.
     """
+    if store.run_committed(spark, root, run_id):
+        return
     done = store.read_log(spark, root).select("batch_id")
     pending = batches.join(done, "batch_id", "left_anti")
     current = store.read_store(spark, root)
     outcomes, accepted = append.judge_batches(current, pending)
     accepted = accepted.checkpoint(eager=True)
     rows = {target: append.typed_rows(accepted, target) for target in TARGETS}
-    store.write_run(spark, root, run_id, rows, outcomes.withColumn("_run", F.lit(run_id)))
-    return outcomes
+    derived = derive(current, OrderTables(**rows)) if derive else None
+    store.write_run(spark, root, run_id, rows, outcomes.withColumn("_run", F.lit(run_id)), derived)
 
 
 def append_insert_batches(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:

@@ -82,8 +82,47 @@ def read_store(spark: SparkSession, root: str) -> OrderTables:
     return OrderTables(*frames)
 
 
-def write_run(spark: SparkSession, root: str, run_id: str, rows: dict[str, DataFrame], outcomes: DataFrame) -> None:
-    """Write one run: appended rows per table first, then its log (the commit)."""
+def run_committed(spark: SparkSession, root: str, run_id: str) -> bool:
+    """Whether run ``run_id`` already wrote its log (its commit record)."""
+    return path_exists(spark, f"{log_dir(root)}/_run={run_id}")
+
+
+def derived_dir(root: str, name: str) -> str:
+    return f"{root}/derived/{name}"
+
+
+def seed_derived(spark: SparkSession, root: str, name: str, df: DataFrame) -> None:
+    """Write the starting version of a derived result once."""
+    path = f"{derived_dir(root, name)}/_run={BASE_RUN}"
+    if not path_exists(spark, path):
+        df.write.mode("overwrite").parquet(path)
+
+
+def read_derived(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The latest committed version of a derived result.
+
+    Versions are ``_run`` partitions; a version is visible when it is the
+    base version or its run is in the log.  Run ids sort in run order.
+    """
+    versions = spark.read.parquet(derived_dir(root, name))
+    committed = read_log(spark, root).select("_run").distinct()
+    visible = versions.where(F.col("_run") == BASE_RUN).unionByName(versions.join(committed, "_run", "left_semi"))
+    latest = visible.agg(F.max("_run").alias("_run"))
+    return visible.join(latest, "_run").drop("_run")
+
+
+def write_run(
+    spark: SparkSession,
+    root: str,
+    run_id: str,
+    rows: dict[str, DataFrame],
+    outcomes: DataFrame,
+    derived: dict[str, DataFrame] | None = None,
+) -> None:
+    """Write one run: appended rows and derived results first, then its log
+    (the commit record)."""
     for name, df in rows.items():
         df.write.mode("overwrite").parquet(f"{table_dir(root, name)}/_run={run_id}")
+    for name, df in (derived or {}).items():
+        df.write.mode("overwrite").parquet(f"{derived_dir(root, name)}/_run={run_id}")
     outcomes.write.mode("overwrite").parquet(f"{log_dir(root)}/_run={run_id}")
