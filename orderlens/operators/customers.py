@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import money_sum, month_label
 from orderlens.operators.lines import buyer_totals, customer_order_totals, customer_totals
-from orderlens.operators.ranking import approx_value_tiles, global_ntile, top_n_per_group
+from orderlens.operators.ranking import approx_tiles, global_ntile, top_n_per_group
 from orderlens.sources.tables import OrderTables
 
 # Labels of the three spend tiers, tile 1 (highest spend) first.
@@ -29,8 +29,8 @@ SPEND_QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
 
 
 def _tier_label(tile: str) -> F.Column:
-    expr = F
-    for i, label in enumerate(VALUE_TIER_LABELS, start=1):
+    expr = F.when(F.col(tile) == 1, F.lit(VALUE_TIER_LABELS[0]))
+    for i, label in enumerate(VALUE_TIER_LABELS[1:], start=2):
         expr = expr.when(F.col(tile) == i, F.lit(label))
     return expr
 
@@ -63,7 +63,7 @@ def customer_value_tiers(t: OrderTables) -> DataFrame:
         .agg(money_sum(F.col("monetary")).alias("total_spent"))
     )
     tiled = global_ntile(
-        spend,
+        spend.checkpoint(eager=True),
         len(VALUE_TIER_LABELS),
         [F.col("total_spent").desc_nulls_last(), F.col("customer_name").asc_nulls_first()],
         "_tile",
@@ -76,7 +76,7 @@ def customer_value_tiers_by_id(t: OrderTables) -> DataFrame:
     (spend descending, NULL last, ties by id)."""
     spend = customer_totals(t).select("customer_id", "customer_name", F.col("monetary").alias("total_spent"))
     tiled = global_ntile(
-        spend,
+        spend.checkpoint(eager=True),
         len(VALUE_TIER_LABELS),
         [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc()],
         "_tile",
@@ -90,7 +90,7 @@ def customer_spend_deciles(t: OrderTables, k: int = 10) -> DataFrame:
     """customer_id, monetary, decile: ``k`` equal-count spend tiles, 1 the top spenders."""
     spend = customer_totals(t).select("customer_id", "monetary")
     return global_ntile(
-        spend, k, [F.col("monetary").desc_nulls_last(), F.col("customer_id").asc()], "decile"
+        spend.checkpoint(eager=True), k, [F.col("monetary").desc_nulls_last(), F.col("customer_id").asc()], "decile"
     ).select("customer_id", "monetary", "decile")
 
 
@@ -120,8 +120,8 @@ def approx_customer_value_tiers(t: OrderTables, accuracy: int = 10000) -> DataFr
         .groupBy("customer_name")
         .agg(money_sum(F.col("monetary")).alias("total_spent"))
     )
-    tiled = approx_value_tiles(
-        spend, len(VALUE_TIER_LABELS), "total_spent", "_tile", descending=True, nulls_first=False, accuracy=accuracy
+    tiled = approx_tiles(
+        spend.checkpoint(eager=True), len(VALUE_TIER_LABELS), [("total_spent", "_tile", True, False)], accuracy
     )
     return tiled.select("customer_name", "total_spent", _tier_label("_tile").alias("customer_category"))
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import line_amount, money_sum, month_label
-from orderlens.sources.tables import OrderTables
+from orderlens.sources.tables import OrderTables, unique_rows
 
 LINE_COLUMNS = [
     "order_item_id",
@@ -94,13 +94,21 @@ def buyer_totals(t: OrderTables) -> DataFrame:
     )
 
 
+def customer_names(t: OrderTables) -> DataFrame:
+    """Distinct (customer_id, customer_name) of registered customers.
+
+    Projected before the distinct so only the two columns are read and
+    shuffled; with unique customer ids this equals deduplicating whole rows.
+    """
+    return unique_rows(t.customers.select("customer_id", "customer_name"), "customer_id")
+
+
 def customer_totals(t: OrderTables) -> DataFrame:
     """One row per registered customer with at least one customer line.
 
     Columns: customer_id, customer_name, last_order_date, frequency, monetary.
     """
-    customers = t.unique().customers.select("customer_id", "customer_name")
-    return buyer_totals(t).join(customers, "customer_id").select(
+    return buyer_totals(t).join(customer_names(t), "customer_id").select(
         "customer_id", "customer_name", "last_order_date", "frequency", "monetary"
     )
 
@@ -109,7 +117,6 @@ def customer_order_totals(t: OrderTables) -> DataFrame:
     """Per-order totals restricted to orders of registered customers, with
     the customer's name: order_id, customer_id, customer_name, order_date,
     n_lines, units, amount."""
-    customers = t.unique().customers.select("customer_id", "customer_name")
-    return order_totals(t).join(customers, "customer_id").select(
+    return order_totals(t).join(customer_names(t), "customer_id").select(
         "order_id", "customer_id", "customer_name", "order_date", "n_lines", "units", "amount"
     )

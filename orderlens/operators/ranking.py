@@ -134,50 +134,48 @@ def tile_sizes(n: int, k: int) -> list[int]:
     return [q + 1 if j < r else q for j in range(k)]
 
 
-def approx_value_tiles(
-    df: DataFrame,
-    k: int,
-    metric: str,
-    name: str,
-    descending: bool,
-    nulls_first: bool,
-    accuracy: int = 10000,
-) -> DataFrame:
-    """Add column ``name``: a tile 1..k from approximate cut points.
-
-    Every row with the same ``metric`` value gets the same tile and a better
-    value never gets a worse tile.  The cut values are the metric values at
-    the exact tile boundaries (positions in the ``metric`` order), found with
-    ``percentile_approx``, so a row can only land one tile off when its exact
-    position lies within ``n / accuracy`` of a boundary or it ties with such
-    a row.  NULL metrics form a block at the front or the back and all take
-    the tile of the block's first position.
-
-    Cost: two aggregation passes that return a fixed handful of numbers (row
-    counts, then ``k - 1`` cut values), then a per-row comparison.
+def approx_tiles(df: DataFrame, k: int, specs, accuracy: int = 10000) -> DataFrame:
+    """Add one tile column (1..k) per spec from approximate cut points.
+
+    ``specs`` holds ``(metric, name, descending, nulls_first)`` tuples.  For
+    each, every row with the same metric value gets the same tile and a
+    better value never gets a worse tile.  The cut values are the metric
+    values at the exact tile boundaries (positions in the metric order),
+    found with ``percentile_approx``, so a row can only land one tile off
+    when its exact position lies within ``n / accuracy`` of a boundary or it
+    ties with such a row.  NULL metrics form a block at the front or the
+    back and all take the tile of the block's first position.
+
+    Cost: two aggregation passes over ``df`` for all specs together (row
+    counts, then the cut values; each returns a fixed handful of numbers),
+    then a per-row comparison.  No sort of ``df`` is needed.
     """
-    metric_col = F.col(metric)
-    n, nn = df.agg(F.count(F.lit(1)), F.count(metric_col)).first()
-    n_null = n - nn
-    bounds = [sum(tile_sizes(n, k)[: j + 1]) for j in range(k - 1)]
-    inner = [b - n_null if nulls_first else b for b in bounds]
-    in_block = [j for j, p in enumerate(inner) if 1 <= p <= nn]
-    cuts = {}
-    if in_block:
-        ranks = [(nn - inner[j] + 1) if descending else inner[j] for j in in_block]
-        fractions = [r / nn for r in ranks]
-        values = df.agg(F.percentile_approx(metric_col, fractions, accuracy)).first()[0]
-        cuts = dict(zip(in_block, values))
-    tile = F.lit(1)
-    for j, p in enumerate(inner):
-        if p < 1:
-            tile = tile + 1
-        elif j in cuts:
-            past_cut = metric_col < F.lit(cuts[j]) if descending else metric_col > F.lit(cuts[j])
-            tile = tile + F.when(past_cut, 1).otherwise(0)
-    if nn < n:
+    counts = df.agg(F.count(F.lit(1)), *[F.count(F.col(m)) for m, _, _, _ in specs]).first()
+    n = counts[0]
+    plans = []
+    wanted = []
+    for (metric, name, descending, nulls_first), nn in zip(specs, counts[1:]):
+        n_null = n - nn
+        bounds = [sum(tile_sizes(n, k)[: j + 1]) for j in range(k - 1)]
+        inner = [b - n_null if nulls_first else b for b in bounds]
+        in_block = [j for j, p in enumerate(inner) if 1 <= p <= nn]
+        fractions = [((nn - inner[j] + 1) if descending else inner[j]) / nn for j in in_block]
+        plans.append((metric, name, descending, nulls_first, nn, bounds, inner, in_block))
+        if in_block:
+            wanted.append(F.percentile_approx(F.col(metric), fractions, accuracy).alias(name))
+    found = df.agg(*wanted).first().asDict() if wanted else {}
+    out = df
+    for metric, name, descending, nulls_first, nn, bounds, inner, in_block in plans:
+        cuts = dict(zip(in_block, found.get(name) or []))
+        value = F.col(metric)
+        tile = F.lit(1)
+        for j, p in enumerate(inner):
+            if p < 1:
+                tile = tile + 1
+            elif j in cuts:
+                past_cut = value < F.lit(cuts[j]) if descending else value > F.lit(cuts[j])
+                tile = tile + F.when(past_cut, 1).otherwise(0)
         null_position = 1 if nulls_first else nn + 1
         null_tile = 1 + sum(1 for b in bounds if null_position > b)
-    else:
-        null_tile = 1
-    return df.withColumn(name, F.when(metric_col.isNull(), F.lit(null_tile)).otherwise(tile).cast("int"))
+        out = out.withColumn(name, F.when(value.isNull(), F.lit(null_tile)).otherwise(tile).cast("int"))
+    return out

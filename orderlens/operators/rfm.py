@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import money_sum
 from orderlens.operators.lines import customer_order_totals, customer_totals
-from orderlens.operators.ranking import approx_value_tiles, global_ntile
+from orderlens.operators.ranking import approx_tiles, global_ntile
 from orderlens.sources.tables import OrderTables
 
 AT_RISK = "At Risk Customers"
@@ -98,7 +98,9 @@ def score_orders() -> dict[str, list[Column]]:
 
 def add_scores(base: DataFrame, partition_by=()) -> DataFrame:
     """Add r_score, f_score, m_score quartiles (within ``partition_by`` groups)."""
-    scored = base
+    # Range partitioning samples its input before the real pass; freeze the
+    # (per-customer) input once so it is not computed twice.
+    scored = base.checkpoint(eager=True)
     for name, order in score_orders().items():
         scored = global_ntile(scored, 4, order, name, partition_by=partition_by)
     return scored
@@ -156,10 +158,17 @@ def approx_rfm_scores(t: OrderTables, as_of=None, accuracy: int = 10000) -> Data
     score; a score can differ from the exact one by at most one, near a
     quartile boundary.  No sort of the customer base is needed.
     """
-    base = rfm_base(t, as_of)
-    scored = approx_value_tiles(base, 4, "recency", "r_score", descending=False, nulls_first=True, accuracy=accuracy)
-    scored = approx_value_tiles(scored, 4, "frequency", "f_score", descending=True, nulls_first=False, accuracy=accuracy)
-    scored = approx_value_tiles(scored, 4, "monetary", "m_score", descending=True, nulls_first=False, accuracy=accuracy)
+    base = rfm_base(t, as_of).checkpoint(eager=True)
+    scored = approx_tiles(
+        base,
+        4,
+        [
+            ("recency", "r_score", False, True),
+            ("frequency", "f_score", True, False),
+            ("monetary", "m_score", True, False),
+        ],
+        accuracy,
+    )
     return scored.select(*RFM_COLUMNS, *SCORE_COLUMNS)
 
 
