@@ -13,7 +13,7 @@ recency ascending (NULL first), frequency descending, monetary descending
 (NULL last), ties broken by ``customer_id``.  They are exact ``NTILE(4)``
 tiles computed by ``global_ntile`` across range partitions.
 
-Two label rule sets are offered.  ``literal`` keeps the original rules,
+Two label rule sets are offered.  ``literal`` applies the rules as written,
 which read a score of 4 as best for frequency and spend although 4 is the
 worst; ``aligned`` reads 1 as best throughout.  The at-risk rule is the same
 in both.

@@ -1,4 +1,4 @@
--- batch_key_violations: reference result of the batch_key_violations check, in DuckDB SQL.
+-- batch_key_violations: the expected result of the batch_key_violations check, in DuckDB SQL.
 WITH t AS (SELECT DISTINCT batch_id, received_at, target, seq, fields FROM insert_batches),
 k AS (
   SELECT batch_id, target, TRY_CAST(fields[1] AS BIGINT) AS key_value

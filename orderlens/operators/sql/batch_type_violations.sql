@@ -1,4 +1,4 @@
--- batch_type_violations: reference result of the batch_type_violations check, in DuckDB SQL.
+-- batch_type_violations: the expected result of the batch_type_violations check, in DuckDB SQL.
 WITH t AS (SELECT DISTINCT batch_id, received_at, target, seq, fields FROM insert_batches)
 SELECT * FROM (
 SELECT batch_id, seq, target, CAST(NULL AS VARCHAR) AS column_name, 'arity' AS reason

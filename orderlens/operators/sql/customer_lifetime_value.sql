@@ -1,4 +1,4 @@
--- customer_lifetime_value: reference result of the customer_lifetime_value report, in DuckDB SQL.
+-- customer_lifetime_value: the expected result of the customer_lifetime_value report, in DuckDB SQL.
 WITH items AS (SELECT DISTINCT order_item_id, order_id, product_id, quantity FROM order_items),
 orders AS (SELECT DISTINCT order_id, customer_id, order_date FROM order_headers),
 prods AS (SELECT DISTINCT product_id, product_name, category, price FROM products),

@@ -1,4 +1,4 @@
--- foreign_key_violations: reference result of the foreign_key_violations report, in DuckDB SQL.
+-- foreign_key_violations: the expected result of the foreign_key_violations report, in DuckDB SQL.
 SELECT 'order_headers.customer_id' AS relation, c.order_id AS child_key, c.customer_id AS fk_value, COUNT(*) AS n_rows
 FROM order_headers c
 WHERE c.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customers p WHERE p.customer_id = c.customer_id)

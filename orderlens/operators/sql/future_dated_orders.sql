@@ -1,4 +1,4 @@
--- future_dated_orders: reference result of the future_dated_orders report, in DuckDB SQL.
+-- future_dated_orders: the expected result of the future_dated_orders report, in DuckDB SQL.
 WITH fut AS (
   SELECT DISTINCT order_id, customer_id, order_date FROM order_headers
   WHERE order_date > DATE '2025-01-01'

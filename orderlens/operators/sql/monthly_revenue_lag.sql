@@ -1,4 +1,4 @@
--- monthly_revenue_lag: reference result of the monthly_revenue_lag report, in DuckDB SQL.
+-- monthly_revenue_lag: the expected result of the monthly_revenue_lag report, in DuckDB SQL.
 WITH items AS (SELECT DISTINCT order_item_id, order_id, product_id, quantity FROM order_items),
 orders AS (SELECT DISTINCT order_id, customer_id, order_date FROM order_headers),
 prods AS (SELECT DISTINCT product_id, product_name, category, price FROM products),

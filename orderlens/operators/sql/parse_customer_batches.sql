@@ -1,4 +1,4 @@
--- parse_customer_batches: reference result of the parse_customer_batches check, in DuckDB SQL.
+-- parse_customer_batches: the expected result of the parse_customer_batches check, in DuckDB SQL.
 WITH t AS (SELECT DISTINCT batch_id, received_at, target, seq, fields FROM insert_batches)
 SELECT batch_id, seq, received_at,
   CASE WHEN len(fields) = 5 AND (CASE WHEN fields[1] IS NULL THEN NULL WHEN NOT regexp_full_match(fields[1], '-?[0-9]+') THEN 'unparsable' WHEN TRY_CAST(fields[1] AS BIGINT) IS NULL THEN 'out_of_range' END) IS NULL THEN TRY_CAST(fields[1] AS BIGINT) END AS customer_id,

@@ -1,4 +1,4 @@
--- primary_key_violations: reference result of the primary_key_violations report, in DuckDB SQL.
+-- primary_key_violations: the expected result of the primary_key_violations report, in DuckDB SQL.
 SELECT table_name, key_value, CAST(n_rows AS BIGINT) AS n_rows, n_distinct_rows FROM (
 SELECT 'customers' AS table_name, customer_id AS key_value, SUM(c) AS n_rows, COUNT(*) AS n_distinct_rows
 FROM (SELECT *, COUNT(*) AS c FROM customers GROUP BY ALL) x

@@ -1,4 +1,4 @@
--- revenue_reconciliation: reference result of the revenue_reconciliation report, in DuckDB SQL.
+-- revenue_reconciliation: the expected result of the revenue_reconciliation report, in DuckDB SQL.
 WITH items AS (SELECT DISTINCT order_item_id, order_id, product_id, quantity FROM order_items),
 orders AS (SELECT DISTINCT order_id, customer_id, order_date FROM order_headers),
 prods AS (SELECT DISTINCT product_id, product_name, category, price FROM products),

@@ -1,4 +1,4 @@
--- shared_customer_names: reference result of the shared_customer_names report, in DuckDB SQL.
+-- shared_customer_names: the expected result of the shared_customer_names report, in DuckDB SQL.
 SELECT customer_name, COUNT(*) AS n_customers
 FROM customers
 WHERE customer_name IS NOT NULL

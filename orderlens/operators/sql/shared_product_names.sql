@@ -1,4 +1,4 @@
--- shared_product_names: reference result of the shared_product_names report, in DuckDB SQL.
+-- shared_product_names: the expected result of the shared_product_names report, in DuckDB SQL.
 SELECT product_name, category,
        COUNT(DISTINCT product_id) AS n_products,
        MIN(price) AS min_price, MAX(price) AS max_price

@@ -1,4 +1,4 @@
--- table_type_violations: reference result of the table_type_violations report, in DuckDB SQL.
+-- table_type_violations: the expected result of the table_type_violations report, in DuckDB SQL.
 SELECT DISTINCT * FROM (
 SELECT 'customers' AS table_name, customer_id AS key_value, 'customer_name' AS column_name, 'too_long' AS reason,
        CAST(length(customer_name) AS INTEGER) AS n_chars

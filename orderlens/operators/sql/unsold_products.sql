@@ -1,4 +1,4 @@
--- unsold_products: reference result of the unsold_products report, in DuckDB SQL.
+-- unsold_products: the expected result of the unsold_products report, in DuckDB SQL.
 SELECT p.product_id, p.product_name, p.category, p.price
 FROM products p
 WHERE NOT EXISTS (

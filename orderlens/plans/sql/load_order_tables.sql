@@ -1,4 +1,4 @@
--- load_order_tables: reference result of the load_order_tables job, in DuckDB SQL.
+-- load_order_tables: the expected result of the load_order_tables job, in DuckDB SQL.
 WITH c_d AS (SELECT DISTINCT * FROM customers),
 c_j AS (
   SELECT *, CASE

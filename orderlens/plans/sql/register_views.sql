@@ -1,4 +1,4 @@
--- register_views: reference result of the register_views job, in DuckDB SQL.
+-- register_views: the expected result of the register_views job, in DuckDB SQL.
 SELECT 'customers' AS name, COUNT(*) AS n_rows FROM (
   SELECT * FROM customers
 ) v_customers

@@ -1,4 +1,4 @@
--- sales_report_job: reference result of the sales_report_job job, in DuckDB SQL.
+-- sales_report_job: the expected result of the sales_report_job job, in DuckDB SQL.
 SELECT 'monthly_revenue' AS report_name, COUNT(*) AS n_rows FROM (
   WITH items AS (SELECT DISTINCT order_item_id, order_id, product_id, quantity FROM order_items),
   orders AS (SELECT DISTINCT order_id, customer_id, order_date FROM order_headers),
