@@ -21,25 +21,44 @@ def money_sum(amount: Column) -> Column:
     return F.sum(amount).cast(MONEY)
 
 
+def _divide_half_away(units: Column, den: Column) -> Column:
+    """Integer ``units / den`` rounded half away from zero (DECIMAL(38,0)).
+
+    Splits the quotient into a truncated part and a remainder and moves one
+    unit away from zero when twice the remainder reaches the divisor: no
+    intermediate rounding step, unlike a decimal division rounded to a fixed
+    scale first.  NULL when ``den`` is zero or either side is NULL.
+    """
+    den = F.when(den != 0, den)
+    rem = units % den
+    trunc = ((units - rem) / den).cast(_CENTS)
+    away = F.when(F.abs(rem) * 2 >= F.abs(den), F.signum(units) * F.signum(den)).otherwise(0)
+    return trunc + away.cast(_CENTS)
+
+
 def growth_percent(current: Column, previous: Column) -> Column:
     """(current - previous) x 100 / previous, rounded once to 2 decimals.
 
-    Computed exactly in integer hundredths of a percent: with ``d`` the change
-    and ``p`` the previous value, both in cents, the quotient ``d * 10000 / p``
-    is split into a truncated part and a remainder, and the result moves one
-    hundredth away from zero when twice the remainder reaches ``p``.  This is
-    half-away-from-zero rounding with no intermediate rounding step, which a
-    plain decimal division (rounded to a fixed scale first) cannot promise.
-    NULL when either side is NULL or ``previous`` is zero.
+    Computed exactly in integer hundredths of a percent from the change and
+    the previous value in cents, rounded half away from zero.  NULL when
+    either side is NULL or ``previous`` is zero.
     """
     d = ((current - previous) * 100).cast(_CENTS) * 10000
     p = (previous * 100).cast(_CENTS)
-    p_safe = F.when(p != 0, p)
-    rem = d % p_safe
-    trunc = ((d - rem) / p_safe).cast(_CENTS)
-    away = F.when(F.abs(rem) * 2 >= F.abs(p_safe), F.signum(d) * F.signum(p_safe)).otherwise(0)
-    hundredths = trunc + away.cast(_CENTS)
-    return (hundredths / 100).cast(PERCENT)
+    return (_divide_half_away(d, p) / 100).cast(PERCENT)
+
+
+def exact_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
+    """numerator / denominator rounded once to ``scale`` decimals, half away
+    from zero, computed in integers.
+
+    ``numerator`` is a decimal with at most ``scale`` decimals and
+    ``denominator`` an integer count; NULL when either is NULL or the
+    denominator is zero.  Returns DECIMAL(38, scale).
+    """
+    units = (numerator * (10**scale)).cast(_CENTS)
+    den = denominator.cast(_CENTS)
+    return (_divide_half_away(units, den) / (10**scale)).cast(T.DecimalType(38, scale))
 
 
 def month_label(date: Column) -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import money_sum, month_label
+from orderlens.functions.money import exact_ratio, money_sum, month_label
 from orderlens.operators.lines import buyer_totals, customer_order_totals, customer_totals
 from orderlens.operators.ranking import approx_tiles, global_ntile, top_n_per_group
 from orderlens.sources.tables import OrderTables
@@ -182,3 +182,38 @@ def top_customers_by_month(t: OrderTables, n: int = 3) -> DataFrame:
     return ranked.select(
         month_label(F.col("_month_start")).alias("month"), "customer_id", "customer_name", "spend", "top_rnk"
     )
+
+
+def customer_cohort_retention(t: OrderTables) -> DataFrame:
+    """How each first-purchase cohort keeps buying.
+
+    A customer's cohort is the month of its first dated customer line.  One
+    row per cohort and month offset (0 = the cohort month) in which at least
+    one cohort member bought: cohort_month, months_since, cohort_size,
+    n_active, retention_percent (n_active x 100 / cohort_size, exact, two
+    decimals).  Lines with NULL dates are left out.
+
+    Works on one row per customer and month (the monthly roll-up), so the
+    cohort of each customer is a per-customer minimum and the counts are
+    plain aggregations; no customer's history meets in one task.
+    """
+    active = (
+        _customer_month_spend(t)
+        .where(F.col("_month_start").isNotNull())
+        .select("customer_id", "_month_start")
+    )
+    first = active.groupBy("customer_id").agg(F.min("_month_start").alias("_cohort"))
+    months = F.year("_month_start") * 12 + F.month("_month_start") - (F.year("_cohort") * 12 + F.month("_cohort"))
+    per_offset = (
+        active.join(first, "customer_id")
+        .groupBy("_cohort", months.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("n_active"))
+    )
+    sizes = first.groupBy("_cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return per_offset.join(sizes, "_cohort").select(
+        month_label(F.col("_cohort")).alias("cohort_month"),
+        F.col("months_since").cast("int").alias("months_since"),
+        "cohort_size",
+        "n_active",
+        exact_ratio(F.col("n_active") * 100, F.col("cohort_size")).alias("retention_percent"),
+    )

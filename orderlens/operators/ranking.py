@@ -62,6 +62,7 @@ def global_ntile(
     name: str,
     partition_by: Sequence[str] = (),
     num_ranges: int | None = None,
+    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add column ``name`` = ``NTILE(k) OVER (PARTITION BY partition_by ORDER BY order)``.
 
@@ -97,6 +98,12 @@ def global_ntile(
     if not group:
         # One row per range: bounded by num_ranges, safe to broadcast.
         offsets = F.broadcast(offsets)
+    else:
+        # At most one row per range plus one per group; broadcast it only
+        # when its measured row count is small, else join by shuffle.
+        offsets = offsets.checkpoint(eager=True)
+        if offsets.count() <= max_broadcast_rows:
+            offsets = F.broadcast(offsets)
     joined = ranged.join(offsets, [*group, "_range"])
     position = F.col("_offset") + F.col("_idx") - F.col("_first") + 1
     return joined.withColumn(name, tile_of_position(position, F.col("_n"), k)).drop(

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import growth_percent, money_sum, month_label
+from orderlens.functions.money import exact_ratio, growth_percent, money_sum, month_label
 from orderlens.operators.lines import counted_lines, order_totals
 from orderlens.sources.tables import OrderTables
 
@@ -139,3 +139,23 @@ def approx_monthly_buyers(t: OrderTables, rsd: float = 0.01, exact_below: int =
         month_label(F.col("_month_start")).alias("month"),
         F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("n_buyers_estimate"),
     )
+
+
+def average_order_value_by_month(t: OrderTables) -> DataFrame:
+    """Basket size against order volume, per month with counted lines.
+
+    month, n_orders, n_buyers, revenue, avg_order_value (revenue per order)
+    and revenue_per_buyer (revenue per distinct non-NULL buyer; NULL when
+    every order is anonymous).  Both ratios are exact, rounded once to two
+    decimals half away from zero.  Separates "bigger baskets" from "more
+    orders" when revenue moves.
+    """
+    stats = monthly_order_stats(t)
+    return stats.select(
+        "month",
+        "n_orders",
+        "n_buyers",
+        "revenue",
+        exact_ratio(F.col("revenue"), F.col("n_orders")).alias("avg_order_value"),
+        exact_ratio(F.col("revenue"), F.col("n_buyers")).alias("revenue_per_buyer"),
+    )

@@ -46,6 +46,14 @@ def monthly_order_stats(spark: SparkSession, path: str) -> DataFrame:
     return revenue.monthly_order_stats(read_tables(spark, path))
 
 
+def average_order_value_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return revenue.average_order_value_by_month(read_tables(spark, path))
+
+
+def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_cohort_retention(read_tables(spark, path))
+
+
 def approx_monthly_buyers(spark: SparkSession, path: str) -> DataFrame:
     return revenue.approx_monthly_buyers(read_tables(spark, path))
 
