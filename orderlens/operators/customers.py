@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import exact_ratio, money_sum, month_label
-from orderlens.operators.lines import buyer_totals, customer_order_totals, customer_totals
+from orderlens.operators.lines import buyer_totals, customer_month_totals, customer_totals
 from orderlens.operators.ranking import approx_tiles, global_ntile, top_n_per_group
 from orderlens.sources.tables import OrderTables
 
@@ -160,11 +160,12 @@ def non_buying_customers(t: OrderTables) -> DataFrame:
 
 
 def _customer_month_spend(t: OrderTables) -> DataFrame:
-    return customer_order_totals(t).groupBy(
-        "customer_id", "customer_name", F.trunc("order_date", "month").alias("_month_start")
-    ).agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        money_sum(F.col("amount")).alias("spend"),
+    return customer_month_totals(t).select(
+        "customer_id",
+        "customer_name",
+        F.col("month_start").alias("_month_start"),
+        "n_orders",
+        F.col("amount").alias("spend"),
     )
 
 

@@ -6,17 +6,17 @@ amount is the product's current price times the quantity, exact, NULL when
 either is NULL.  A *customer line* is a counted line whose order names a
 registered customer.
 
-Plan shape: the line table and the order headers are both hash-partitioned on
-``order_id`` once (the distinct that collapses exact repeats reuses that
-partitioning), so the line-to-order join is a shuffle-free merge of
-co-partitioned inputs.  The catalogue join is left to the planner: adaptive
-execution broadcasts the catalogue when its measured size is under the
-broadcast threshold and otherwise falls back to a sort-merge join whose
-skewed partitions (a bestseller on a tenth of all lines) it splits.
-Per-customer figures are rolled up per order first, on the ``order_id``
-partitioning the join already produced, so the shuffle to customers moves
-one row per order instead of one per line, and the customers table is joined
-to one row per buying customer rather than to every line.
+Plan shape: each table is deduplicated with a plain distinct (copies
+collapse in the partial aggregate before any shuffle), then lines join the
+order headers on ``order_id``.  The catalogue join is left to the planner:
+adaptive execution broadcasts the catalogue when its measured size is under
+the broadcast threshold and otherwise keeps a sort-merge join whose skewed
+partitions (a bestseller on a tenth of all lines) it splits.  Per-customer
+figures are rolled up per order first, on the ``order_id`` partitioning the
+join produced, then per customer (or customer and month) with partial
+aggregation before the shuffle, and only the rolled-up rows meet the
+customers table: a wholesale account with a large share of all orders never
+puts its orders into one join task.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import line_amount, money_sum, month_label
-from orderlens.sources.tables import OrderTables, unique_rows
+from orderlens.sources.tables import OrderTables
 
 LINE_COLUMNS = [
     "order_item_id",
@@ -100,7 +100,7 @@ def customer_names(t: OrderTables) -> DataFrame:
     Projected before the distinct so only the two columns are read and
     shuffled; with unique customer ids this equals deduplicating whole rows.
     """
-    return unique_rows(t.customers.select("customer_id", "customer_name"), "customer_id")
+    return t.customers.select("customer_id", "customer_name").distinct()
 
 
 def customer_totals(t: OrderTables) -> DataFrame:
@@ -113,10 +113,22 @@ def customer_totals(t: OrderTables) -> DataFrame:
     )
 
 
-def customer_order_totals(t: OrderTables) -> DataFrame:
-    """Per-order totals restricted to orders of registered customers, with
-    the customer's name: order_id, customer_id, customer_name, order_date,
-    n_lines, units, amount."""
-    return order_totals(t).join(customer_names(t), "customer_id").select(
-        "order_id", "customer_id", "customer_name", "order_date", "n_lines", "units", "amount"
+def customer_month_totals(t: OrderTables) -> DataFrame:
+    """One row per registered customer and order month with customer lines.
+
+    Columns: customer_id, customer_name, month_start (first day of the
+    month, NULL for undated orders), last_order_date, n_orders, amount.
+    """
+    per_month = (
+        order_totals(t)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("month_start"))
+        .agg(
+            F.max("order_date").alias("last_order_date"),
+            F.count(F.lit(1)).alias("n_orders"),
+            money_sum(F.col("amount")).alias("amount"),
+        )
+    )
+    return per_month.join(customer_names(t), "customer_id").select(
+        "customer_id", "customer_name", "month_start", "last_order_date", "n_orders", "amount"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.functions.money import money_sum
-from orderlens.operators.lines import counted_lines, order_totals
+from orderlens.operators.lines import buyer_totals, counted_lines, order_totals
 from orderlens.sources.tables import OrderTables
 
 
@@ -26,10 +26,11 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
     """key_value, n_rows, n_distinct_rows for keys that are NULL or held by
     two or more stored rows.
 
-    The table is hash-partitioned on the key once; counting distinct rows
-    and then keys both reuse that partitioning.
+    Two aggregations, each partially aggregated before its shuffle: copies
+    of a row collapse first, then the distinct rows of a key, so neither a
+    much-repeated row nor a much-shared (or NULL) key lands in one task.
     """
-    per_row = df.repartition(key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         per_row.groupBy(F.col(key).alias("key_value"))
         .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
@@ -151,8 +152,13 @@ def revenue_reconciliation(t: OrderTables) -> DataFrame:
     from orderlens.operators.revenue import monthly_revenue
     from orderlens.operators.rfm import rfm_base
 
-    customers = t.customers.select("customer_id")
-    anonymous = order_totals(t).join(customers, "customer_id", "left_anti").select("amount")
+    # Guest orders (NULL customer) are taken by a filter; unregistered ids are
+    # found on per-buyer totals, so no join sees one row per order.
+    guests = order_totals(t).where(F.col("customer_id").isNull()).select("amount")
+    unknown = buyer_totals(t).join(t.customers.select("customer_id"), "customer_id", "left_anti").select(
+        F.col("monetary").alias("amount")
+    )
+    anonymous = guests.unionByName(unknown)
     parts = [
         ("total_monthly", monthly_revenue(t).select(F.col("revenue").alias("v"))),
         ("total_by_category", top_categories(t).select(F.col("revenue").alias("v"))),
@@ -161,6 +167,7 @@ def revenue_reconciliation(t: OrderTables) -> DataFrame:
         ("anonymous_revenue", anonymous.select(F.col("amount").alias("v"))),
     ]
     long = _union_all([df.select(F.lit(name).alias("k"), "v") for name, df in parts])
+    zero = F.lit(0).cast("decimal(24,2)")
     return long.agg(
-        *[F.coalesce(money_sum(F.when(F.col("k") == name, F.col("v"))), F.lit(0).cast("decimal(24,2)")).alias(name) for name, _ in parts]
+        *[F.coalesce(money_sum(F.when(F.col("k") == name, F.col("v"))), zero).alias(name) for name, _ in parts]
     )

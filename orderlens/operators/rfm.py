@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import money_sum
-from orderlens.operators.lines import customer_order_totals, customer_totals
+from orderlens.operators.lines import customer_month_totals, customer_totals
 from orderlens.operators.ranking import approx_tiles, global_ntile
 from orderlens.sources.tables import OrderTables
 
@@ -194,14 +194,14 @@ def rfm_monthly_snapshots(
     first_month, last_month = _month_ends(first, last)
     lo = F.lit(first_month.isoformat()).cast("date")
     hi = F.lit(last_month.isoformat()).cast("date")
-    orders = customer_order_totals(t).where(F.col("order_date").isNotNull())
+    months = customer_month_totals(t).where(F.col("month_start").isNotNull())
     monthly = (
-        orders.withColumn("_m", F.greatest(F.trunc("order_date", "month"), lo))
+        months.withColumn("_m", F.greatest(F.col("month_start"), lo))
         .where(F.col("_m") <= hi)
         .groupBy("customer_id", "customer_name", "_m")
         .agg(
-            F.max("order_date").alias("_last"),
-            F.count(F.lit(1)).alias("_orders"),
+            F.max("last_order_date").alias("_last"),
+            F.sum("n_orders").alias("_orders"),
             money_sum(F.col("amount")).alias("_spend"),
         )
     )

@@ -55,7 +55,7 @@ def load_order_tables(spark: SparkSession, path: str, out: str | None = None) ->
         key = schemas.PRIMARY_KEYS[name]
         file_name = schemas.TABLE_FILES[name]
         raw = _read_checked(spark, path, name)
-        rows = raw.repartition(key).distinct()
+        rows = raw.distinct()
         holders = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_holders"))
         checked = rows.join(holders, key, "left")
         too_long = F.lit(False)

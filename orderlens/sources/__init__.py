@@ -8,7 +8,6 @@ from orderlens.sources.tables import (
     read_table,
     read_tables,
     tables_from_rows,
-    unique_rows,
 )
 
 __all__ = [
@@ -19,5 +18,4 @@ __all__ = [
     "read_table",
     "read_tables",
     "tables_from_rows",
-    "unique_rows",
 ]

@@ -34,24 +34,19 @@ class OrderTables:
     def unique(self) -> "OrderTables":
         """Collapse exact repeated rows of every table.
 
-        Each table is hash-partitioned on its join key before the distinct,
-        so the distinct needs no further shuffle and the joins that follow
-        (lines to orders on ``order_id``, customers on ``customer_id``)
-        reuse the same partitioning.
+        A plain distinct: the partial aggregate before the shuffle collapses
+        copies within each task, so even a row repeated across a third of the
+        input reaches the shuffle once per task, and the distinct rows are
+        then spread by a hash of all their columns.
         """
         return OrderTables(
-            customers=unique_rows(self.customers, "customer_id"),
-            products=unique_rows(self.products, "product_id"),
-            orders=unique_rows(self.orders, "order_id"),
-            order_items=unique_rows(self.order_items, "order_id"),
+            customers=self.customers.distinct(),
+            products=self.products.distinct(),
+            orders=self.orders.distinct(),
+            order_items=self.order_items.distinct(),
         )
 
 
-def unique_rows(df: DataFrame, partition_key: str) -> DataFrame:
-    """``df.distinct()`` planned as one shuffle on ``partition_key``."""
-    return df.repartition(partition_key).distinct()
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns from ``df`` in order, cast to their types."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
