@@ -13,23 +13,25 @@ Applying batches one after another would run one job per batch.  Instead:
 1. Every per-tuple rule that does not depend on other batches (field count
    and types, NULL or repeated keys, keys already in the tables, references
    already satisfied by the tables) is evaluated in one distributed pass.
-2. What remains are dependencies on *earlier* batches only: a key that an
-   earlier batch also inserts (a collision if that batch is accepted) and a
-   parent that only an earlier batch supplies (satisfied if one of those is
-   accepted).  These form a graph whose edges point backwards in arrival
-   order.
+2. What remains depends on *earlier* batches only: a key that an earlier
+   batch also inserts (a collision if that batch is accepted) and a parent
+   that only an earlier batch supplies (satisfied if one that inserts it is
+   accepted).  Both are "key events": per key, ordered by batch arrival, a
+   running maximum over the earlier inserts tells whether an accepted batch
+   already inserted the key -- a single pass per key, never one row per pair
+   of batches sharing it.
 3. The batch-status table (one row per batch) is resolved as a fixpoint:
-   each round decides every batch whose dependencies are decided.  The
-   earliest undecided batch is always decidable, so the loop ends; in
-   practice the rounds equal the longest chain of dependent batches.  Each
-   round's status table is checkpointed to cut its lineage.
+   each round decides every batch whose events are settled.  The earliest
+   undecided batch is always decidable, so the loop ends; a rejection is
+   final as soon as one event is bad, so rounds stay few.  Each round's
+   status table is checkpointed to cut its lineage.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens import schemas
@@ -134,72 +136,80 @@ def _references(t: OrderTables, facts: DataFrame) -> DataFrame:
     return refs.join(in_tables, ["parent", "value"], "left_anti")
 
 
-def _dependencies(facts: DataFrame, unresolved: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Backward edges: (collisions, providers).
+def _key_events(facts: DataFrame, unresolved: DataFrame) -> DataFrame:
+    """Every use of a key that depends on earlier batches, one row each.
 
-    collisions: batch_id, seq, dep -- an earlier batch inserting the same key.
-    providers: batch_id, seq, parent, value, dep -- an earlier batch
-    inserting a missing parent.  Only tuples fine on their own take part, as
-    a batch holding any other tuple is rejected whatever happens.
+    'occ' rows: a tuple, fine on its own, inserting ``key`` into table
+    ``space`` (it collides if an earlier accepted batch inserted the key).
+    'req' rows: a reference to parent ``key`` of table ``space`` that the
+    tables do not hold (satisfied if an earlier accepted batch inserted it).
+    Tuples that break a rule on their own do not insert anything, because
+    their batch is rejected whatever happens.
     """
-    keyed = facts.where(~F.col("bad_alone")).select(
-        "batch_id", "seq", "target", "key", "_at"
+    occ = facts.where(~F.col("bad_alone")).select(
+        F.col("target").alias("space"), "key", "_at", "batch_id", "seq", F.lit("occ").alias("kind")
     )
-    other = keyed.select(
-        F.col("batch_id").alias("dep"),
-        F.col("target").alias("_t"),
-        F.col("key").alias("_k"),
-        F.col("_at").alias("_dep_at"),
+    req = unresolved.select(
+        F.col("parent").alias("space"), F.col("value").alias("key"), "_at", "batch_id", "seq", F.lit("req").alias("kind")
     )
-    earlier = _order_key(F.col("_dep_at"), F.col("dep")) < _order_key(F.col("_at"), F.col("batch_id"))
-    collisions = keyed.join(
-        other, (keyed["target"] == other["_t"]) & (keyed["key"] == other["_k"])
-    ).where(earlier).select("batch_id", "seq", "dep")
-    providers = unresolved.join(
-        other, (unresolved["parent"] == other["_t"]) & (unresolved["value"] == other["_k"])
-    ).where(earlier).select("batch_id", "seq", "parent", "value", "dep")
-    return collisions, providers
+    return occ.unionByName(req)
 
 
-def _resolve(statuses: DataFrame, collisions: DataFrame, providers: DataFrame) -> DataFrame:
+def _event_states(events: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Judge each key event against the earlier inserts of the same key.
+
+    Adds ``_hit`` (an earlier accepted batch inserted the key), ``_known``
+    (every earlier insert of the key belongs to a decided batch).  Events of
+    one key are ordered by batch arrival; a running maximum over the earlier
+    'occ' rows answers both questions, so a key shared by many batches costs
+    one pass over its events rather than one pair per two batches.
+    """
+    own = statuses.select("batch_id", F.col("accepted").alias("_own"))
+    ev = events.join(own, "batch_id", "left")
+    earlier = (
+        Window.partitionBy("space", "key")
+        .orderBy("_at", "batch_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    is_occ = F.col("kind") == "occ"
+    hit = F.max(F.when(is_occ, F.coalesce(F.col("_own"), F.lit(False)))).over(earlier)
+    pending = F.max(F.when(is_occ, F.col("_own").isNull())).over(earlier)
+    return ev.select(
+        "space",
+        "key",
+        "batch_id",
+        "seq",
+        "kind",
+        F.coalesce(hit, F.lit(False)).alias("_hit"),
+        (~F.coalesce(pending, F.lit(False))).alias("_known"),
+    )
+
+
+def _bad_events(states: DataFrame) -> Column:
+    """An 'occ' event collides with an accepted insert; a 'req' event has none."""
+    return F.when(F.col("kind") == "occ", F.col("_hit")).otherwise(~F.col("_hit") & F.col("_known"))
+
+
+def _resolve(statuses: DataFrame, events: DataFrame) -> DataFrame:
     """Decide batches round by round until none is undecided.
 
-    statuses: batch_id, accepted (NULL = undecided).
+    statuses: batch_id, accepted (NULL = undecided).  A batch is rejected as
+    soon as one of its events is bad, and accepted once all its events are
+    known to be fine.
     """
     checkpoint_dir_of(statuses)
     statuses = statuses.checkpoint(eager=True)
     while not statuses.where(F.col("accepted").isNull()).isEmpty():
-        decided = statuses.select(F.col("batch_id").alias("dep"), F.col("accepted").alias("_dep_ok"))
-        coll = (
-            collisions.join(decided, "dep", "left")
-            .groupBy("batch_id")
-            .agg(
-                F.max(F.coalesce(F.col("_dep_ok"), F.lit(False))).alias("_hit"),
-                F.max(F.col("_dep_ok").isNull()).alias("_wait_c"),
-            )
-        )
-        req = (
-            providers.join(decided, "dep", "left")
-            .groupBy("batch_id", "seq", "parent", "value")
-            .agg(
-                F.max(F.coalesce(F.col("_dep_ok"), F.lit(False))).alias("_sat"),
-                F.max(F.col("dep").isNotNull() & F.col("_dep_ok").isNull()).alias("_pend"),
-            )
-            .groupBy("batch_id")
-            .agg(
-                F.max(~F.col("_sat") & ~F.col("_pend")).alias("_fail"),
-                F.max(~F.col("_sat") & F.col("_pend")).alias("_wait_r"),
-            )
+        states = _event_states(events, statuses)
+        per_batch = states.groupBy("batch_id").agg(
+            F.max(_bad_events(states)).alias("_bad"),
+            F.min(F.col("_hit") | F.col("_known")).alias("_settled"),
         )
         open_ = statuses.where(F.col("accepted").isNull()).select("batch_id")
-        step = open_.join(coll, "batch_id", "left").join(req, "batch_id", "left")
-        hit = F.coalesce(F.col("_hit"), F.lit(False))
-        fail = F.coalesce(F.col("_fail"), F.lit(False))
-        wait = F.coalesce(F.col("_wait_c"), F.lit(False)) | F.coalesce(F.col("_wait_r"), F.lit(False))
-        new = step.select(
-            "batch_id",
-            F.when(hit | fail, F.lit(False)).when(~wait, F.lit(True)).alias("accepted"),
-        )
+        step = open_.join(per_batch, "batch_id", "left")
+        bad = F.coalesce(F.col("_bad"), F.lit(False))
+        settled = F.coalesce(F.col("_settled"), F.lit(True))
+        new = step.select("batch_id", F.when(bad, F.lit(False)).when(settled, F.lit(True)).alias("accepted"))
         statuses = statuses.where(F.col("accepted").isNotNull()).unionByName(new).checkpoint(eager=True)
     return statuses
 
@@ -212,52 +222,21 @@ def judge_batches(t: OrderTables, batches: DataFrame) -> tuple[DataFrame, DataFr
     Runs eagerly (the fixpoint loop checkpoints the status table).
     """
     checkpoint_dir_of(batches)
-    # The tuple facts and the dependency edges are read in every round of
-    # the fixpoint; freeze them once so no round recomputes the scans.
+    # The tuple facts and the key events are read in every round of the
+    # fixpoint; freeze them once so no round recomputes the scans.
     facts = judged_tuples(t, batches).checkpoint(eager=True)
-    unresolved = _references(t, facts).checkpoint(eager=True)
-    collisions, providers = _dependencies(facts, unresolved)
-    collisions = collisions.checkpoint(eager=True)
-    providers = providers.checkpoint(eager=True)
-    # References no earlier batch can supply: their batch is rejected at once.
-    orphan = unresolved.join(
-        providers.select("batch_id", "seq", "parent", "value").distinct(),
-        ["batch_id", "seq", "parent", "value"],
-        "left_anti",
-    )
+    unresolved = _references(t, facts)
+    events = _key_events(facts, unresolved).checkpoint(eager=True)
 
-    per_batch = facts.groupBy("batch_id").agg(
-        F.first("target").alias("target"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.max(F.col("bad_alone")).alias("_bad"),
+    init = facts.groupBy("batch_id").agg(F.max(F.col("bad_alone")).alias("_bad")).select(
+        "batch_id", F.when(F.col("_bad"), F.lit(False)).alias("accepted")
     )
-    hopeless = orphan.select("batch_id").distinct().select("batch_id", F.lit(True).alias("_orphan"))
-    has_deps = (
-        collisions.select("batch_id").unionByName(providers.select("batch_id")).distinct()
-        .select("batch_id", F.lit(True).alias("_deps"))
-    )
-    init = per_batch.join(hopeless, "batch_id", "left").join(has_deps, "batch_id", "left").select(
-        "batch_id",
-        F.when(F.col("_bad") | F.coalesce(F.col("_orphan"), F.lit(False)), F.lit(False))
-        .when(~F.coalesce(F.col("_deps"), F.lit(False)), F.lit(True))
-        .alias("accepted"),
-    )
-    statuses = _resolve(init, collisions, providers)
+    statuses = _resolve(init, events)
 
-    accepted_dep = statuses.select(F.col("batch_id").alias("dep"), F.col("accepted").alias("_dep_ok"))
-    collided = (
-        collisions.join(accepted_dep, "dep").where(F.col("_dep_ok")).select("batch_id", "seq").distinct()
-    )
-    satisfied = providers.join(accepted_dep, "dep").where(F.col("_dep_ok")).select(
-        "batch_id", "seq", "parent", "value"
-    ).distinct()
-    missing = (
-        unresolved.select("batch_id", "seq", "parent", "value")
-        .join(satisfied, ["batch_id", "seq", "parent", "value"], "left_anti")
-        .select("batch_id", "seq")
-        .distinct()
+    states = _event_states(events, statuses)
+    late_bad = states.where(_bad_events(states)).select("batch_id", "seq").distinct().select(
+        "batch_id", "seq", F.lit(True).alias("_late")
     )
-    late_bad = collided.unionByName(missing).distinct().select("batch_id", "seq", F.lit(True).alias("_late"))
     tuples = facts.join(late_bad, ["batch_id", "seq"], "left").withColumn(
         "_tuple_bad", F.col("bad_alone") | F.coalesce(F.col("_late"), F.lit(False))
     )
