@@ -35,16 +35,20 @@ def _tier_label(tile: str) -> F.Column:
     return expr
 
 
-def customer_lifetime_value(t: OrderTables) -> DataFrame:
-    """customer_name, lifetime_value: all-time spend per name, highest first."""
+def customer_lifetime_value_of(totals: DataFrame) -> DataFrame:
+    """customer_lifetime_value from per-customer totals."""
     return (
-        customer_totals(t)
-        .groupBy("customer_name")
+        totals.groupBy("customer_name")
         .agg(money_sum(F.col("monetary")).alias("lifetime_value"))
         .orderBy(F.col("lifetime_value").desc_nulls_last())
     )
 
 
+def customer_lifetime_value(t: OrderTables) -> DataFrame:
+    """customer_name, lifetime_value: all-time spend per name, highest first."""
+    return customer_lifetime_value_of(customer_totals(t))
+
+
 def customer_lifetime_value_by_id(t: OrderTables) -> DataFrame:
     """customer_id, customer_name, lifetime_value per registered customer, highest first."""
     return (
@@ -57,11 +61,12 @@ def customer_lifetime_value_by_id(t: OrderTables) -> DataFrame:
 def customer_value_tiers(t: OrderTables) -> DataFrame:
     """customer_name, total_spent, customer_category: three equal-count tiers
     of name groups by spend (descending, NULL last, ties by name)."""
-    spend = (
-        customer_totals(t)
-        .groupBy("customer_name")
-        .agg(money_sum(F.col("monetary")).alias("total_spent"))
-    )
+    return customer_value_tiers_of(customer_totals(t))
+
+
+def customer_value_tiers_of(totals: DataFrame) -> DataFrame:
+    """customer_value_tiers from per-customer totals."""
+    spend = totals.groupBy("customer_name").agg(money_sum(F.col("monetary")).alias("total_spent"))
     tiled = global_ntile(
         spend.checkpoint(eager=True),
         len(VALUE_TIER_LABELS),

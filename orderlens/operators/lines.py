@@ -79,6 +79,67 @@ def order_totals(t: OrderTables) -> DataFrame:
     )
 
 
+CUBE_KEYS = ["_month_start", "category", "product_name"]
+ORDER_KEYS = ["order_id", "customer_id", "order_date"]
+
+
+def revenue_cube(t: OrderTables) -> DataFrame:
+    """Revenue per (month start, category, product_name) of counted lines.
+
+    Small by construction (months x catalogue names): every product and
+    monthly revenue report can be rolled up from it.
+    """
+    return (
+        counted_lines(t)
+        .groupBy(F.trunc("order_date", "month").alias("_month_start"), "category", "product_name")
+        .agg(money_sum(F.col("amount")).alias("revenue"))
+    )
+
+
+def sales_facts(t: OrderTables) -> tuple[DataFrame, DataFrame]:
+    """(revenue cube, order totals) from a single pass over the counted lines.
+
+    One GROUPING SETS aggregation (Spark expands each line into one row per
+    set, partially aggregates, and shuffles once) yields both the revenue
+    cube and the per-order totals, so a job that needs both reads every
+    input once.  The result is checkpointed, so every report derived from
+    it sees the same rows; it is orders plus months x names in size, never a
+    copy of the line table.
+    """
+    lines = counted_lines(t).withColumn("_month_start", F.trunc("order_date", "month"))
+    keys = CUBE_KEYS + ORDER_KEYS
+    facts = (
+        lines.groupingSets([CUBE_KEYS, ORDER_KEYS], *keys)
+        .agg(
+            money_sum(F.col("amount")).alias("amount"),
+            F.count(F.lit(1)).alias("n_lines"),
+            F.sum("quantity").alias("units"),
+            F.grouping_id().alias("_set"),
+        )
+        .checkpoint(eager=True)
+    )
+    # grouping_id sets a bit for every key left out of the set (first key
+    # highest), so the cube set leaves out the three order keys.
+    cube_id = (1 << len(ORDER_KEYS)) - 1
+    cube = facts.where(F.col("_set") == cube_id).select(*CUBE_KEYS, F.col("amount").alias("revenue"))
+    orders = facts.where(F.col("_set") != cube_id).select(*ORDER_KEYS, "n_lines", "units", "amount")
+    return cube, orders
+
+
+def buyer_totals_of(orders: DataFrame) -> DataFrame:
+    """Per non-NULL customer_id of per-order totals: last_order_date,
+    frequency (orders), monetary (summed amount)."""
+    return (
+        orders.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.max("order_date").alias("last_order_date"),
+            F.count(F.lit(1)).alias("frequency"),
+            money_sum(F.col("amount")).alias("monetary"),
+        )
+    )
+
+
 def buyer_totals(t: OrderTables) -> DataFrame:
     """Per non-NULL ``customer_id`` of counted orders, registered or not:
     last_order_date, frequency (distinct orders), monetary (summed amount)."""
@@ -103,14 +164,20 @@ def customer_names(t: OrderTables) -> DataFrame:
     return t.customers.select("customer_id", "customer_name").distinct()
 
 
+def customer_totals_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per-customer totals from per-order totals and the customers table."""
+    names = customers.select("customer_id", "customer_name").distinct()
+    return buyer_totals_of(orders).join(names, "customer_id").select(
+        "customer_id", "customer_name", "last_order_date", "frequency", "monetary"
+    )
+
+
 def customer_totals(t: OrderTables) -> DataFrame:
     """One row per registered customer with at least one customer line.
 
     Columns: customer_id, customer_name, last_order_date, frequency, monetary.
     """
-    return buyer_totals(t).join(customer_names(t), "customer_id").select(
-        "customer_id", "customer_name", "last_order_date", "frequency", "monetary"
-    )
+    return customer_totals_of(order_totals(t), t.customers)
 
 
 def customer_month_totals(t: OrderTables) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import money_sum, month_label
-from orderlens.operators.lines import counted_lines
+from orderlens.operators.lines import counted_lines, revenue_cube
 from orderlens.operators.ranking import top_n_per_group
 from orderlens.sources.tables import OrderTables
 
@@ -21,16 +21,20 @@ def _revenue_by(t: OrderTables, *keys) -> DataFrame:
     return counted_lines(t).groupBy(*keys).agg(money_sum(F.col("amount")).alias("revenue"))
 
 
-def top_products_by_month(t: OrderTables, n: int = 3) -> DataFrame:
-    """month, category, product_name, revenue, top_rnk: each month's products
-    at the ``n`` highest revenues, ranked across categories, ties kept."""
-    monthly = _revenue_by(t, F.trunc("order_date", "month").alias("_month_start"), "category", "product_name")
-    ranked = top_n_per_group(monthly, ["_month_start"], "revenue", n)
+def top_products_by_month_of_cube(cube: DataFrame, n: int = 3) -> DataFrame:
+    """top_products_by_month from a revenue cube (one row per month and name)."""
+    ranked = top_n_per_group(cube, ["_month_start"], "revenue", n)
     return ranked.select(
         month_label(F.col("_month_start")).alias("month"), "category", "product_name", "revenue", "top_rnk"
     )
 
 
+def top_products_by_month(t: OrderTables, n: int = 3) -> DataFrame:
+    """month, category, product_name, revenue, top_rnk: each month's products
+    at the ``n`` highest revenues, ranked across categories, ties kept."""
+    return top_products_by_month_of_cube(revenue_cube(t), n)
+
+
 def top_products_by_month_by_id(t: OrderTables, n: int = 3) -> DataFrame:
     """month, product_id, product_name, category, revenue, top_rnk: the
     monthly top ``n`` with products told apart by id."""
@@ -48,6 +52,17 @@ def top_products_by_month_by_id(t: OrderTables, n: int = 3) -> DataFrame:
     )
 
 
+def _all_time_of_cube(cube: DataFrame, *keys) -> DataFrame:
+    return cube.groupBy(*keys).agg(money_sum(F.col("revenue")).alias("revenue"))
+
+
+def top_products_of_cube(cube: DataFrame, n: int = 3) -> DataFrame:
+    """top_products rolled up from a revenue cube."""
+    return top_n_per_group(_all_time_of_cube(cube, "category", "product_name"), [], "revenue", n).select(
+        "category", "product_name", "revenue", "top_rnk"
+    )
+
+
 def top_products(t: OrderTables, n: int = 3) -> DataFrame:
     """category, product_name, revenue, top_rnk: all-time top ``n`` revenue levels."""
     return top_n_per_group(_revenue_by(t, "category", "product_name"), [], "revenue", n).select(
@@ -62,15 +77,23 @@ def top_products_by_category(t: OrderTables, n: int = 3) -> DataFrame:
     )
 
 
+def _rank_categories(by_category: DataFrame) -> DataFrame:
+    w = Window.orderBy(F.col("revenue").desc_nulls_last())
+    return by_category.select("category", "revenue", F.dense_rank().over(w).alias("top_rnk"))
+
+
+def top_categories_of_cube(cube: DataFrame) -> DataFrame:
+    """top_categories rolled up from a revenue cube."""
+    return _rank_categories(_all_time_of_cube(cube, "category"))
+
+
 def top_categories(t: OrderTables) -> DataFrame:
     """category, revenue, top_rnk: every category ranked by revenue.
 
     The rank runs over one row per category (a catalogue attribute with a
     handful of values), so the single-task window is bounded.
     """
-    by_category = _revenue_by(t, "category")
-    w = Window.orderBy(F.col("revenue").desc_nulls_last())
-    return by_category.select("category", "revenue", F.dense_rank().over(w).alias("top_rnk"))
+    return _rank_categories(_revenue_by(t, "category"))
 
 
 def shared_product_names(t: OrderTables) -> DataFrame:

@@ -37,6 +37,28 @@ def monthly_revenue(t: OrderTables) -> DataFrame:
     )
 
 
+def monthly_revenue_of_cube(cube: DataFrame) -> DataFrame:
+    """monthly_revenue rolled up from a revenue cube (see ``revenue_cube``)."""
+    return (
+        cube.groupBy("_month_start")
+        .agg(money_sum(F.col("revenue")).alias("revenue"))
+        .orderBy(F.col("_month_start").asc_nulls_first())
+        .select(month_label(F.col("_month_start")).alias("month"), "revenue")
+    )
+
+
+def lag_of(monthly: DataFrame) -> DataFrame:
+    """Add prev_month_revenue to a monthly revenue table."""
+    return with_previous(monthly, [], "month", "revenue", "prev_month_revenue").orderBy(
+        F.col("month").asc_nulls_first()
+    )
+
+
+def growth_of(lagged: DataFrame) -> DataFrame:
+    """Add mom_growth_percent to a lagged monthly revenue table."""
+    return lagged.withColumn("mom_growth_percent", growth_percent(F.col("revenue"), F.col("prev_month_revenue")))
+
+
 def with_previous(df: DataFrame, partition_by: list[str], order_col: str, value: str, prev: str) -> DataFrame:
     """Add ``prev``: ``value`` of the previous row by ``order_col`` (NULL first)."""
     order = F.col(order_col).asc_nulls_first()
@@ -46,9 +68,7 @@ def with_previous(df: DataFrame, partition_by: list[str], order_col: str, value:
 
 def monthly_revenue_lag(t: OrderTables) -> DataFrame:
     """month, revenue, prev_month_revenue (revenue of the previous row)."""
-    return with_previous(monthly_revenue(t), [], "month", "revenue", "prev_month_revenue").orderBy(
-        F.col("month").asc_nulls_first()
-    )
+    return lag_of(monthly_revenue(t))
 
 
 def mom_growth(t: OrderTables) -> DataFrame:
@@ -57,9 +77,7 @@ def mom_growth(t: OrderTables) -> DataFrame:
     mom_growth_percent = (revenue - prev) x 100 / prev, exact, rounded once
     to 2 decimals half away from zero; NULL when prev is NULL or zero.
     """
-    return monthly_revenue_lag(t).withColumn(
-        "mom_growth_percent", growth_percent(F.col("revenue"), F.col("prev_month_revenue"))
-    )
+    return growth_of(monthly_revenue_lag(t))
 
 
 def monthly_category_revenue(t: OrderTables) -> DataFrame:

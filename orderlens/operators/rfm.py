@@ -78,7 +78,12 @@ def segment_label(r: Column, f: Column, m: Column, rules: str = "literal") -> Co
 def rfm_base(t: OrderTables, as_of=None) -> DataFrame:
     """customer_id, customer_name, recency, frequency, monetary as of ``as_of``
     (a date, 'yyyy-MM-dd' text, or None for today)."""
-    return customer_totals(t).select(
+    return rfm_base_of(customer_totals(t), as_of)
+
+
+def rfm_base_of(totals: DataFrame, as_of=None) -> DataFrame:
+    """rfm_base from per-customer totals."""
+    return totals.select(
         "customer_id",
         "customer_name",
         F.datediff(_as_of_column(as_of), F.col("last_order_date")).alias("recency"),
@@ -108,12 +113,21 @@ def add_scores(base: DataFrame, partition_by=()) -> DataFrame:
 
 def rfm_scores(t: OrderTables, as_of=None) -> DataFrame:
     """rfm_base columns plus r_score, f_score, m_score (1 best on all three)."""
-    return add_scores(rfm_base(t, as_of)).select(*RFM_COLUMNS, *SCORE_COLUMNS)
+    return rfm_scores_of(rfm_base(t, as_of))
+
+
+def rfm_scores_of(base: DataFrame) -> DataFrame:
+    """rfm_scores from rfm_base rows."""
+    return add_scores(base).select(*RFM_COLUMNS, *SCORE_COLUMNS)
 
 
 def rfm_segments(t: OrderTables, as_of=None, rules: str = "literal") -> DataFrame:
     """rfm_scores columns plus customer_segment under ``rules``."""
-    scores = rfm_scores(t, as_of)
+    return rfm_segments_of(rfm_scores(t, as_of), rules)
+
+
+def rfm_segments_of(scores: DataFrame, rules: str = "literal") -> DataFrame:
+    """rfm_segments from rfm_scores rows."""
     return scores.withColumn(
         "customer_segment", segment_label(F.col("r_score"), F.col("f_score"), F.col("m_score"), rules)
     )
@@ -126,11 +140,12 @@ def rfm_segments_aligned(t: OrderTables, as_of=None) -> DataFrame:
 
 def churn_risk_customers(t: OrderTables, as_of=None) -> DataFrame:
     """Customers labelled at risk, highest spend first (same under both rule sets)."""
-    return (
-        rfm_segments(t, as_of)
-        .where(F.col("customer_segment") == AT_RISK)
-        .orderBy(F.col("monetary").desc_nulls_last())
-    )
+    return churn_risk_of(rfm_segments(t, as_of))
+
+
+def churn_risk_of(segments: DataFrame) -> DataFrame:
+    """At-risk rows of rfm_segments, highest spend first."""
+    return segments.where(F.col("customer_segment") == AT_RISK).orderBy(F.col("monetary").desc_nulls_last())
 
 
 def rfm_segment_summary(t: OrderTables, as_of=None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.functions.fields import TARGETS
-from orderlens.operators import append, customers, products, revenue, rfm
+from orderlens.operators import append, customers, lines, products, revenue, rfm
 from orderlens.plans import store
 from orderlens.plans.reports import REPORT_DATE
 from orderlens.sources.tables import OrderTables, conform, read_insert_batches, read_tables, table_path
@@ -145,39 +145,47 @@ def append_insert_batches(spark: SparkSession, path: str, out: str | None = None
     return store.read_log(spark, root).select(*append.OUTCOME_COLUMNS)
 
 
-def frozen_tables(t: OrderTables) -> OrderTables:
-    """Checkpoint every table so all reports of a run see the same rows."""
-    return OrderTables(*(t.table(name).checkpoint(eager=True) for name in schemas.TABLE_SCHEMAS))
-
-
 def report_set(t: OrderTables, as_of: str) -> dict[str, DataFrame]:
-    """The reports of the full sales analysis, by name."""
+    """The reports of the full sales analysis, by name, over one read.
+
+    The order lines, headers and catalogue are read once, in the single
+    aggregation that yields the revenue cube and the per-order totals
+    (checkpointed); the customers table is read once to name the per-customer
+    totals (checkpointed).  Every report is derived from those two frozen,
+    small tables, so all reports see the same rows and no input is copied.
+    """
+    cube, orders = lines.sales_facts(t)
+    totals = lines.customer_totals_of(orders, t.customers).checkpoint(eager=True)
+    monthly = revenue.monthly_revenue_of_cube(cube)
+    lagged = revenue.lag_of(monthly)
+    base = rfm.rfm_base_of(totals, as_of)
+    scores = rfm.rfm_scores_of(base)
+    segments = rfm.rfm_segments_of(scores)
     return {
-        "monthly_revenue": revenue.monthly_revenue(t),
-        "monthly_revenue_lag": revenue.monthly_revenue_lag(t),
-        "mom_growth": revenue.mom_growth(t),
-        "top_products_by_month": products.top_products_by_month(t),
-        "customer_lifetime_value": customers.customer_lifetime_value(t),
-        "customer_value_tiers": customers.customer_value_tiers(t),
-        "rfm_base": rfm.rfm_base(t, as_of),
-        "rfm_scores": rfm.rfm_scores(t, as_of),
-        "rfm_segments": rfm.rfm_segments(t, as_of),
-        "top_products": products.top_products(t),
-        "top_categories": products.top_categories(t),
-        "churn_risk_customers": rfm.churn_risk_customers(t, as_of),
+        "monthly_revenue": monthly,
+        "monthly_revenue_lag": lagged,
+        "mom_growth": revenue.growth_of(lagged),
+        "top_products_by_month": products.top_products_by_month_of_cube(cube),
+        "customer_lifetime_value": customers.customer_lifetime_value_of(totals),
+        "customer_value_tiers": customers.customer_value_tiers_of(totals),
+        "rfm_base": base,
+        "rfm_scores": scores,
+        "rfm_segments": segments,
+        "top_products": products.top_products_of_cube(cube),
+        "top_categories": products.top_categories_of_cube(cube),
+        "churn_risk_customers": rfm.churn_risk_of(segments),
     }
 
 
 def sales_report_job(spark: SparkSession, path: str, out: str | None = None, as_of: str = REPORT_DATE) -> DataFrame:
-    """Run every report over one frozen read of the tables and write each to
+    """Run every report over one read of the tables and write each to
     ``out/<report_name>`` (replacing an earlier run).
 
     Returns report_name, n_rows, counted from the written reports.
     """
     out = out or store.default_root(spark, "sales_report_job", path)
-    t = frozen_tables(read_tables(spark, path))
     counts = []
-    for name, df in report_set(t, as_of).items():
+    for name, df in report_set(read_tables(spark, path), as_of).items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
         counts.append(
             spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from orderlens import schemas
 from orderlens.functions.fields import TARGETS, tuple_is_valid, typed_fields
 from orderlens.functions.money import money_sum, month_label
-from orderlens.operators import append, lines, rfm
+from orderlens.operators import append, rfm
+from orderlens.operators.lines import CUBE_KEYS, revenue_cube
 from orderlens.operators.batches import batch_type_violations
 from orderlens.operators.ranking import top_n_per_group
 from orderlens.plans import jobs, store
@@ -36,7 +37,6 @@ from orderlens.plans.reports import REPORT_DATE
 from orderlens.sources.tables import OrderTables
 
 FEED_FILES = "insert_batches*.parquet"
-CUBE_KEYS = ["_month_start", "category", "product_name"]
 
 
 def read_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,15 +47,6 @@ def read_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | Non
     return reader.parquet(folder)
 
 
-def revenue_cube(t: OrderTables) -> DataFrame:
-    """Revenue per (month start, category, product_name) of counted lines."""
-    return (
-        lines.counted_lines(t)
-        .groupBy(F.trunc("order_date", "month").alias("_month_start"), "category", "product_name")
-        .agg(money_sum(F.col("amount")).alias("revenue"))
-    )
-
-
 def cube_delta(before: OrderTables, added: OrderTables) -> DataFrame:
     """Revenue cube of the lines that become counted when ``added`` is appended.
 

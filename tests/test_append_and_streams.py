@@ -6,7 +6,7 @@ from collections import Counter
 
 import pandas as pd
 
-from conftest import make_tables
+from builders import make_tables
 from sequential import judge, judge_folder
 from orderlens.operators import append, products, revenue, rfm
 from orderlens.operators.batches import batch_type_violations

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import make_tables
+from builders import make_tables
 from orderlens.operators import customers, lines, products, quality, revenue, rfm
 from orderlens.operators.ranking import global_ntile, window_ntile
 
