@@ -6,17 +6,17 @@ amount is the product's current price times the quantity, exact, NULL when
 either is NULL.  A *customer line* is a counted line whose order names a
 registered customer.
 
-Plan shape: each table is deduplicated with a plain distinct (copies
-collapse in the partial aggregate before any shuffle), then lines join the
-order headers on ``order_id``.  The catalogue join is left to the planner:
-adaptive execution broadcasts the catalogue when its measured size is under
-the broadcast threshold and otherwise keeps a sort-merge join whose skewed
-partitions (a bestseller on a tenth of all lines) it splits.  Per-customer
-figures are rolled up per order first, on the ``order_id`` partitioning the
-join produced, then per customer (or customer and month) with partial
-aggregation before the shuffle, and only the rolled-up rows meet the
-customers table: a wholesale account with a large share of all orders never
-puts its orders into one join task.
+Plan shape: order lines are deduplicated with a full distinct (copies
+collapse in the partial aggregate before the shuffle); the keyed tables are
+deduplicated on their key, which is the partitioning their join needs.  Lines
+join the catalogue first -- adaptive execution broadcasts it when its
+measured size is under the broadcast threshold, else a sort-merge join whose
+skewed partitions (a bestseller on a tenth of all lines) it splits -- and the
+order headers last, so the lines come out partitioned on ``order_id`` and the
+per-order roll-up needs no further shuffle.  Per-customer figures are then
+aggregated from per-order rows (partial aggregation before the shuffle) and
+only the rolled-up rows meet the customers table: a wholesale account with a
+large share of all orders never puts its orders into one join task.
 """
 
 from __future__ import annotations
@@ -44,7 +44,9 @@ LINE_COLUMNS = [
 def counted_lines(t: OrderTables) -> DataFrame:
     """Distinct order lines with their order, product and exact amount."""
     u = t.unique()
-    lines = u.order_items.join(u.orders, "order_id").join(u.products, "product_id")
+    # Products first, orders last: the lines leave the join partitioned on
+    # order_id, which the per-order roll-ups reuse without another shuffle.
+    lines = u.order_items.join(u.products, "product_id").join(u.orders, "order_id")
     return lines.select(
         "order_item_id",
         "order_id",
@@ -158,15 +160,16 @@ def buyer_totals(t: OrderTables) -> DataFrame:
 def customer_names(t: OrderTables) -> DataFrame:
     """Distinct (customer_id, customer_name) of registered customers.
 
-    Projected before the distinct so only the two columns are read and
-    shuffled; with unique customer ids this equals deduplicating whole rows.
+    Projected first so only the two columns are read, and deduplicated on
+    the key (rows equal in customer_id are copies), which is the
+    partitioning the join on customer_id needs anyway.
     """
-    return t.customers.select("customer_id", "customer_name").distinct()
+    return t.customers.select("customer_id", "customer_name").dropDuplicates(["customer_id"])
 
 
 def customer_totals_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per-customer totals from per-order totals and the customers table."""
-    names = customers.select("customer_id", "customer_name").distinct()
+    names = customers.select("customer_id", "customer_name").dropDuplicates(["customer_id"])
     return buyer_totals_of(orders).join(names, "customer_id").select(
         "customer_id", "customer_name", "last_order_date", "frequency", "monetary"
     )

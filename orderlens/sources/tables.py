@@ -34,15 +34,20 @@ class OrderTables:
     def unique(self) -> "OrderTables":
         """Collapse exact repeated rows of every table.
 
-        A plain distinct: the partial aggregate before the shuffle collapses
-        copies within each task, so even a row repeated across a third of the
-        input reaches the shuffle once per task, and the distinct rows are
-        then spread by a hash of all their columns.
+        Order lines have no unique key, so they get a full distinct: the
+        partial aggregate before the shuffle collapses copies within each
+        task, so even a row repeated across a third of the input reaches the
+        shuffle once per task.  The order headers, customers and products are
+        keyed tables whose rows equal in the key are copies, so one row per
+        key is kept; that distinct is partitioned on the key, which is the
+        partitioning the following join needs anyway, so it adds no shuffle.
+        (A key held by different rows breaks that promise;
+        ``primary_key_violations`` reports it.)
         """
         return OrderTables(
-            customers=self.customers.distinct(),
-            products=self.products.distinct(),
-            orders=self.orders.distinct(),
+            customers=self.customers.dropDuplicates(["customer_id"]),
+            products=self.products.dropDuplicates(["product_id"]),
+            orders=self.orders.dropDuplicates(["order_id"]),
             order_items=self.order_items.distinct(),
         )
 
