@@ -116,7 +116,7 @@ def future_dated_orders(t: OrderTables, as_of) -> DataFrame:
     those orders' lines are counted.
     """
     day = F.lit(str(as_of)).cast("date")
-    future = t.orders.where(F.col("order_date") > day).distinct()
+    future = t.orders.where(F.col("order_date") > day).dropDuplicates(["order_id"])
     lines = (
         t.order_items.join(future.select("order_id"), "order_id", "left_semi")
         .join(t.products.select("product_id"), "product_id", "left_semi")
@@ -136,7 +136,7 @@ def future_dated_orders(t: OrderTables, as_of) -> DataFrame:
 def orders_without_lines(t: OrderTables) -> DataFrame:
     """order_id, customer_id, order_date of distinct orders with no line at all."""
     with_lines = t.order_items.select("order_id").distinct()
-    return t.orders.distinct().join(with_lines, "order_id", "left_anti")
+    return t.orders.dropDuplicates(["order_id"]).join(with_lines, "order_id", "left_anti")
 
 
 def revenue_reconciliation(t: OrderTables) -> DataFrame:

@@ -16,8 +16,9 @@ versioned per run next to the log:
 * ``revenue_cube``: revenue per (month, category, product_name), updated
   incrementally from the rows a run adds (see ``cube_delta``) and the source
   of the streaming monthly revenue and monthly top products;
-* ``rfm_segments``: recomputed per run that accepts rows, because every
-  customer's score is relative to all others.
+* ``buyer_totals`` and ``rfm_segments``: per-buyer totals updated
+  incrementally the same way, then re-tiled over all customers per run,
+  because every customer's score is relative to all others.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from orderlens import schemas
 from orderlens.functions.fields import TARGETS, tuple_is_valid, typed_fields
 from orderlens.functions.money import money_sum, month_label
 from orderlens.operators import append, rfm
-from orderlens.operators.lines import CUBE_KEYS, revenue_cube
+from orderlens.operators.lines import CUBE_KEYS, buyer_totals, counted_lines, revenue_cube
 from orderlens.operators.batches import batch_type_violations
 from orderlens.operators.ranking import top_n_per_group
 from orderlens.plans import jobs, store
@@ -39,16 +40,17 @@ from orderlens.sources.tables import OrderTables
 FEED_FILES = "insert_batches*.parquet"
 
 
-def read_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the insert-batch files of ``folder`` in arrival order."""
+def read_feed(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the insert-batch files of ``folder`` in arrival order, at most
+    ``files_per_trigger`` files per micro-batch when given."""
     reader = spark.readStream.schema(schemas.INSERT_BATCHES).option("pathGlobFilter", FEED_FILES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
 
 
-def cube_delta(before: OrderTables, added: OrderTables) -> DataFrame:
-    """Revenue cube of the lines that become counted when ``added`` is appended.
+def delta_lines(before: OrderTables, added: OrderTables) -> DataFrame:
+    """Counted lines that appear when ``added`` is appended to ``before``.
 
     Accepted rows carry new keys, so the new counted lines split into three
     disjoint sets: new lines (any order and product), old lines of new
@@ -71,19 +73,68 @@ def cube_delta(before: OrderTables, added: OrderTables) -> DataFrame:
         OrderTables(before.customers, products, added.orders, old_lines_new_orders),
         OrderTables(before.customers, added.products, before.orders, old_lines_new_products),
     ]
-    cubes = [revenue_cube(p) for p in parts]
-    merged = cubes[0].unionByName(cubes[1]).unionByName(cubes[2])
-    return merged.groupBy(*CUBE_KEYS).agg(money_sum(F.col("revenue")).alias("revenue"))
+    found = [counted_lines(p) for p in parts]
+    return found[0].unionByName(found[1]).unionByName(found[2])
 
 
-def _run_stream(spark: SparkSession, path: str, root: str, derive=None) -> None:
+def cube_delta(new_lines: DataFrame) -> DataFrame:
+    """Revenue cube of newly counted lines."""
+    return new_lines.groupBy(F.trunc("order_date", "month").alias("_month_start"), "category", "product_name").agg(
+        money_sum(F.col("amount")).alias("revenue")
+    )
+
+
+def buyer_delta(before: OrderTables, new_lines: DataFrame) -> DataFrame:
+    """Per-buyer change from newly counted lines: customer_id,
+    last_order_date, frequency (orders counted for the first time), monetary.
+
+    An order already counted before the run (an old order whose new line is
+    the only change) adds spend but not frequency; those orders are found by
+    narrowing the old lines to the run's order ids first.
+    """
+    orders = new_lines.groupBy("order_id", "customer_id", "order_date").agg(money_sum(F.col("amount")).alias("amount"))
+    touched = orders.select("order_id").distinct()
+    old_lines = before.order_items.join(touched, "order_id", "left_semi")
+    counted_before = (
+        old_lines.join(before.products.select("product_id"), "product_id", "left_semi")
+        .join(before.orders.select("order_id"), "order_id", "left_semi")
+        .select("order_id")
+        .distinct()
+        .select("order_id", F.lit(True).alias("_seen"))
+    )
+    flagged = orders.join(counted_before, "order_id", "left")
+    return (
+        flagged.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.max("order_date").alias("last_order_date"),
+            F.sum(F.when(F.col("_seen").isNull(), 1).otherwise(0)).cast("bigint").alias("frequency"),
+            money_sum(F.col("amount")).alias("monetary"),
+        )
+    )
+
+
+def merge_buyers(previous: DataFrame, delta: DataFrame) -> DataFrame:
+    """Add per-buyer changes to per-buyer totals."""
+    return (
+        previous.unionByName(delta)
+        .groupBy("customer_id")
+        .agg(
+            F.max("last_order_date").alias("last_order_date"),
+            F.sum("frequency").cast("bigint").alias("frequency"),
+            money_sum(F.col("monetary")).alias("monetary"),
+        )
+    )
+
+
+def _run_stream(spark: SparkSession, path: str, root: str, derive=None, files_per_trigger=None) -> None:
     store.seed_tables(spark, path, root)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         jobs.apply_batches(spark, root, batch, f"epoch-{epoch_id:012d}", derive)
 
     query = (
-        read_feed(spark, path)
+        read_feed(spark, path, files_per_trigger)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
@@ -92,35 +143,39 @@ def _run_stream(spark: SparkSession, path: str, root: str, derive=None) -> None:
     query.awaitTermination()
 
 
-def stream_insert_batches(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def stream_insert_batches(
+    spark: SparkSession, path: str, out: str | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
     """Apply the feed under ``path`` to a copy of its tables as a stream.
 
     Returns the batch log: batch_id, target, n_rows, accepted, n_bad_rows.
     """
     root = out or store.default_root(spark, "stream_insert_batches", path)
-    _run_stream(spark, path, root)
+    _run_stream(spark, path, root, files_per_trigger=files_per_trigger)
     return store.read_log(spark, root).select(*append.OUTCOME_COLUMNS)
 
 
-def _cube_stream(spark: SparkSession, path: str, root: str) -> DataFrame:
+def _cube_stream(spark: SparkSession, path: str, root: str, files_per_trigger=None) -> DataFrame:
     store.seed_tables(spark, path, root)
     store.seed_derived(spark, root, "revenue_cube", revenue_cube(store.read_store(spark, root)))
 
     def derive(before: OrderTables, added: OrderTables) -> dict[str, DataFrame]:
         previous = store.read_derived(spark, root, "revenue_cube")
-        cube = previous.unionByName(cube_delta(before, added)).groupBy(*CUBE_KEYS).agg(
+        cube = previous.unionByName(cube_delta(delta_lines(before, added))).groupBy(*CUBE_KEYS).agg(
             money_sum(F.col("revenue")).alias("revenue")
         )
         return {"revenue_cube": cube}
 
-    _run_stream(spark, path, root, derive)
+    _run_stream(spark, path, root, derive, files_per_trigger)
     return store.read_derived(spark, root, "revenue_cube")
 
 
-def stream_monthly_revenue(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def stream_monthly_revenue(
+    spark: SparkSession, path: str, out: str | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
     """Monthly revenue kept current while the feed streams in: month, revenue."""
     root = out or store.default_root(spark, "stream_monthly_revenue", path)
-    cube = _cube_stream(spark, path, root)
+    cube = _cube_stream(spark, path, root, files_per_trigger)
     return (
         cube.groupBy("_month_start")
         .agg(money_sum(F.col("revenue")).alias("revenue"))
@@ -129,27 +184,55 @@ def stream_monthly_revenue(spark: SparkSession, path: str, out: str | None = Non
     )
 
 
-def stream_top_products_by_month(spark: SparkSession, path: str, out: str | None = None, n: int = 3) -> DataFrame:
+def stream_top_products_by_month(
+    spark: SparkSession, path: str, out: str | None = None, n: int = 3, files_per_trigger: int | None = None
+) -> DataFrame:
     """Each month's top products kept current while the feed streams in."""
     root = out or store.default_root(spark, "stream_top_products_by_month", path)
-    cube = _cube_stream(spark, path, root)
+    cube = _cube_stream(spark, path, root, files_per_trigger)
     ranked = top_n_per_group(cube, ["_month_start"], "revenue", n)
     return ranked.select(
         month_label(F.col("_month_start")).alias("month"), "category", "product_name", "revenue", "top_rnk"
     )
 
 
-def stream_rfm_segments(spark: SparkSession, path: str, out: str | None = None, as_of: str = REPORT_DATE) -> DataFrame:
-    """RFM segments refreshed after every run that accepts rows."""
+def stream_rfm_segments(
+    spark: SparkSession,
+    path: str,
+    out: str | None = None,
+    as_of: str = REPORT_DATE,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """RFM segments refreshed after every run that accepts rows.
+
+    Per-buyer totals are kept incrementally (a run adds the change its newly
+    counted lines bring, see ``buyer_delta``), so a run never re-joins the
+    line history; the scores are then re-tiled over the customers, because
+    each customer's score is relative to all others.
+    """
     root = out or store.default_root(spark, "stream_rfm_segments", path)
     store.seed_tables(spark, path, root)
-    store.seed_derived(spark, root, "rfm_segments", rfm.rfm_segments(store.read_store(spark, root), as_of))
+
+    def segments(buyers: DataFrame, customers: DataFrame) -> DataFrame:
+        names = customers.select("customer_id", "customer_name").dropDuplicates(["customer_id"])
+        totals = buyers.join(names, "customer_id").select(
+            "customer_id", "customer_name", "last_order_date", "frequency", "monetary"
+        )
+        return rfm.rfm_segments_of(rfm.rfm_scores_of(rfm.rfm_base_of(totals, as_of)))
+
+    start = store.read_store(spark, root)
+    store.seed_derived(spark, root, "buyer_totals", buyer_totals(start))
+    store.seed_derived(
+        spark, root, "rfm_segments", segments(store.read_derived(spark, root, "buyer_totals"), start.customers)
+    )
 
     def derive(before: OrderTables, added: OrderTables) -> dict[str, DataFrame]:
-        after = OrderTables(*(before.table(n).unionByName(added.table(n)) for n in schemas.TABLE_SCHEMAS))
-        return {"rfm_segments": rfm.rfm_segments(after, as_of)}
+        previous = store.read_derived(spark, root, "buyer_totals")
+        buyers = merge_buyers(previous, buyer_delta(before, delta_lines(before, added))).checkpoint(eager=True)
+        customers = before.customers.unionByName(added.customers)
+        return {"buyer_totals": buyers, "rfm_segments": segments(buyers, customers)}
 
-    _run_stream(spark, path, root, derive)
+    _run_stream(spark, path, root, derive, files_per_trigger)
     return store.read_derived(spark, root, "rfm_segments")
 
 

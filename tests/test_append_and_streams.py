@@ -2,6 +2,7 @@
 as a stream, and survives reruns."""
 
 import datetime
+import os
 from collections import Counter
 
 import pandas as pd
@@ -88,3 +89,44 @@ def test_streams_equal_batch_results(spark, small_dir, scratch):
         out = f"{scratch}/s{i}"
         assert rows(job(spark, small_dir, out)) == rows(want), job.__name__
         assert rows(job(spark, small_dir, out)) == rows(want), job.__name__ + " rerun"
+
+
+def split_feed(spark, source, folder, parts=4):
+    """Copy the tables of ``source`` and its feed, split into ``parts`` files
+    in arrival order, into ``folder``; file modification times follow the
+    arrival order so the stream picks them up in that order."""
+    import time
+
+    import pyarrow.parquet as pq
+
+    for name in ("customers", "products", "order_headers", "order_items"):
+        pq.write_table(pq.read_table(f"{source}/{name}.parquet"), f"{folder}/{name}.parquet")
+    feed = pq.read_table(f"{source}/insert_batches.parquet").to_pandas()
+    order = feed.groupby("batch_id").received_at.min().sort_values(kind="stable")
+    batch_ids = list(order.index)
+    size = -(-len(batch_ids) // parts)
+    for i in range(parts):
+        chunk = feed[feed.batch_id.isin(batch_ids[i * size : (i + 1) * size])]
+        path = f"{folder}/insert_batches-{i:03d}.parquet"
+        chunk.to_parquet(path, index=False)
+        stamp = time.time() - 1000 + i * 10
+        os.utime(path, (stamp, stamp))
+
+
+def test_streams_over_several_runs(spark, small_dir, scratch):
+    folder = f"{scratch}/tables"
+    os.makedirs(folder)
+    split_feed(spark, small_dir, folder)
+    t = read_tables(spark, folder)
+    feed = spark.read.parquet(f"{folder}/insert_batches-*.parquet")
+    applied = append.applied_tables(t, feed)
+    got = outcomes(streams.stream_insert_batches(spark, folder, f"{scratch}/apply", files_per_trigger=1))
+    assert got == outcomes(append.batch_outcomes(t, feed))
+    log = spark.read.parquet(f"{scratch}/apply/batch_log").select("_run").distinct().count()
+    assert log > 1
+    assert rows(streams.stream_monthly_revenue(spark, folder, f"{scratch}/rev", files_per_trigger=1)) == rows(
+        revenue.monthly_revenue(applied)
+    )
+    assert rows(streams.stream_rfm_segments(spark, folder, f"{scratch}/rfm", files_per_trigger=1)) == rows(
+        rfm.rfm_segments(applied, "2025-01-01")
+    )
