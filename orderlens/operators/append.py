@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens import schemas
-from orderlens.functions.fields import TARGETS, target_columns, tuple_is_valid, typed_fields
+from orderlens.functions.fields import TARGETS, tuple_is_valid, typed_fields
 from orderlens.operators.batches import unique_tuples
 from orderlens.operators.ranking import checkpoint_dir_of
 from orderlens.sources.tables import OrderTables
@@ -150,7 +150,12 @@ def _key_events(facts: DataFrame, unresolved: DataFrame) -> DataFrame:
         F.col("target").alias("space"), "key", "_at", "batch_id", "seq", F.lit("occ").alias("kind")
     )
     req = unresolved.select(
-        F.col("parent").alias("space"), F.col("value").alias("key"), "_at", "batch_id", "seq", F.lit("req").alias("kind")
+        F.col("parent").alias("space"),
+        F.col("value").alias("key"),
+        "_at",
+        "batch_id",
+        "seq",
+        F.lit("req").alias("kind"),
     )
     return occ.unionByName(req)
 
@@ -274,14 +279,3 @@ def applied_tables(t: OrderTables, batches: DataFrame) -> OrderTables:
     for target in TARGETS:
         out = out.with_table(target, t.table(target).unionByName(typed_rows(accepted, target)))
     return out
-
-
-__all__ = [
-    "OUTCOME_COLUMNS",
-    "applied_tables",
-    "batch_outcomes",
-    "judge_batches",
-    "judged_tuples",
-    "target_columns",
-    "typed_rows",
-]

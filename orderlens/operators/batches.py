@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens import schemas
-from orderlens.functions.fields import TARGETS, field_reason, target_columns, tuple_is_valid, tuple_violations, typed_fields
+from orderlens.functions.fields import (
+    TARGETS,
+    field_reason,
+    target_columns,
+    tuple_is_valid,
+    tuple_violations,
+    typed_fields,
+)
 from orderlens.sources.tables import OrderTables
 
 

@@ -111,7 +111,9 @@ def global_ntile(
     )
 
 
-def window_ntile(df: DataFrame, k: int, order: Sequence[Column], name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def window_ntile(
+    df: DataFrame, k: int, order: Sequence[Column], name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """The same tiles through Spark's own ``ntile`` window.
 
     Lazy, but without ``partition_by`` every row goes through one task: use

@@ -17,7 +17,7 @@ from orderlens.functions.fields import TARGETS
 from orderlens.operators import append, customers, lines, products, revenue, rfm
 from orderlens.plans import store
 from orderlens.plans.reports import REPORT_DATE
-from orderlens.sources.tables import OrderTables, conform, read_insert_batches, read_tables, table_path
+from orderlens.sources.tables import OrderTables, read_insert_batches, read_tables, table_path
 
 LOAD_ORDER = ["customers", "products", "orders", "order_items"]
 # Parent of each reference checked when loading: (child column, parent table).
@@ -250,7 +250,8 @@ def register_views(spark: SparkSession, path: str, as_of: str = REPORT_DATE) ->
     counts = []
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-        counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("name"), "n_rows"))
+        n_rows = spark.table(name).agg(F.count(F.lit(1)).alias("n_rows"))
+        counts.append(n_rows.select(F.lit(name).alias("name"), "n_rows"))
     result = counts[0]
     for more in counts[1:]:
         result = result.unionByName(more)
@@ -261,7 +262,6 @@ __all__ = [
     "append_insert_batches",
     "apply_batches",
     "churn_risk_export",
-    "conform",
     "load_order_tables",
     "register_views",
     "rfm_segmentation_job",

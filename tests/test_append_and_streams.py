@@ -44,8 +44,11 @@ def feed_rows():
 
 
 def test_dependent_batches_against_sequential_reference(spark):
-    t = make_tables(spark, [(1, "Old", None, None, None)], [(10, "P", "C", 5)], [(400, 1, "2024-01-01")], [(1, 400, 10, 1)])
-    feed = spark.createDataFrame(feed_rows(), "batch_id long, received_at timestamp, target string, seq int, fields array<string>")
+    t = make_tables(
+        spark, [(1, "Old", None, None, None)], [(10, "P", "C", 5)], [(400, 1, "2024-01-01")], [(1, 400, 10, 1)]
+    )
+    schema = "batch_id long, received_at timestamp, target string, seq int, fields array<string>"
+    feed = spark.createDataFrame(feed_rows(), schema)
     expected = judge(
         {"customers": {1}, "products": {10}, "orders": {400}, "order_items": {1}},
         pd.DataFrame(feed_rows(), columns=["batch_id", "received_at", "target", "seq", "fields"]),

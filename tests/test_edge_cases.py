@@ -161,7 +161,8 @@ def test_null_price_gives_null_monetary_last_in_spend_order(spark):
 
 def test_names_compare_exactly(spark):
     custs = [(1, "Zoe", None, None, None), (2, "zoe", None, None, None)]
-    t = make_tables(spark, custs, one_product(), [(1, 1, "2023-01-05"), (2, 2, "2023-01-05")], [(1, 1, 10, 1), (2, 2, 10, 1)])
+    orders = [(1, 1, "2023-01-05"), (2, 2, "2023-01-05")]
+    t = make_tables(spark, custs, one_product(), orders, [(1, 1, 10, 1), (2, 2, 10, 1)])
     assert customers.customer_lifetime_value(t).count() == 2
 
 
