@@ -17,7 +17,7 @@ from orderlens.functions.fields import TARGETS
 from orderlens.operators import append, customers, lines, products, revenue, rfm
 from orderlens.plans import store
 from orderlens.plans.reports import REPORT_DATE
-from orderlens.sources.tables import OrderTables, read_insert_batches, read_tables, table_path
+from orderlens.sources.tables import OrderTables, conform, read_insert_batches, read_tables, table_path
 
 LOAD_ORDER = ["customers", "products", "orders", "order_items"]
 # Parent of each reference checked when loading: (child column, parent table).
@@ -37,6 +37,34 @@ def _read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df
 
 
+def read_loaded(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """A table loaded by ``load_order_tables``, under its fixed schema."""
+    written = spark.read.parquet(f"{out}/{schemas.TABLE_FILES[table]}")
+    return conform(written.where(F.col("_dest") == "loaded"), schemas.TABLE_SCHEMAS[table])
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Rows quarantined by ``load_order_tables``: table_name, key_value,
+    reason and the row itself as JSON."""
+    frames = []
+    for name in LOAD_ORDER:
+        file_name = schemas.TABLE_FILES[name]
+        written = spark.read.parquet(f"{out}/{file_name}").where(F.col("_dest") == "quarantine")
+        columns = [f.name for f in schemas.TABLE_SCHEMAS[name].fields]
+        frames.append(
+            written.select(
+                F.lit(file_name).alias("table_name"),
+                F.col(schemas.PRIMARY_KEYS[name]).alias("key_value"),
+                F.col("_reason").alias("reason"),
+                F.to_json(F.struct(*columns)).alias("row"),
+            )
+        )
+    result = frames[0]
+    for more in frames[1:]:
+        result = result.unionByName(more)
+    return result
+
+
 def load_order_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Load the four tables with keys, text lengths and references enforced.
 
@@ -44,13 +72,18 @@ def load_order_tables(spark: SparkSession, path: str, out: str | None = None) ->
     for the first failing reason ('null_key', 'duplicate_key' -- every row
     sharing the key goes --, 'too_long', 'orphan' against the parent's
     loaded rows) and the rest are loaded.  Tables load in dependency order so
-    a line of a quarantined order is an orphan.  Writes ``out/<table>`` and
-    ``out/quarantine`` (replacing an earlier load) and returns table_name,
-    rows_read, repeats_dropped, rows_quarantined, rows_loaded.
+    a line of a quarantined order is an orphan.
+
+    Each table is judged and written in one pass, partitioned by
+    destination and reason: ``<out>/<table>/_dest=loaded`` holds the loaded
+    rows under the fixed schema and ``_dest=quarantine/_reason=<reason>``
+    the rejected ones (see ``read_loaded`` and ``read_quarantine``).  No
+    table is copied or cached on the way.  A rerun replaces the previous
+    load.  Returns table_name, rows_read, repeats_dropped, rows_quarantined,
+    rows_loaded, counted from what was written.
     """
     out = out or store.default_root(spark, "load_order_tables", path)
     summaries = []
-    quarantined = []
     for name in LOAD_ORDER:
         key = schemas.PRIMARY_KEYS[name]
         file_name = schemas.TABLE_FILES[name]
@@ -63,7 +96,7 @@ def load_order_tables(spark: SparkSession, path: str, out: str | None = None) ->
             too_long = too_long | F.coalesce(F.length(c) > schemas.MAX_TEXT_CHARS, F.lit(False))
         orphan = F.lit(False)
         for col, parent in LOAD_REFERENCES.get(name, []):
-            parent_keys = spark.read.parquet(f"{out}/{schemas.TABLE_FILES[parent]}").select(
+            parent_keys = read_loaded(spark, out, parent).select(
                 F.col(schemas.PRIMARY_KEYS[parent]).alias(col), F.lit(True).alias(f"_has_{col}")
             )
             checked = checked.join(parent_keys, col, "left")
@@ -74,36 +107,26 @@ def load_order_tables(spark: SparkSession, path: str, out: str | None = None) ->
             .when(too_long, "too_long")
             .when(orphan, "orphan")
         )
-        judged = checked.withColumn("_reason", reason).select(*raw.columns, "_reason").checkpoint(eager=True)
-        judged.where(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(
-            f"{out}/{file_name}"
-        )
-        bad = judged.where(F.col("_reason").isNotNull())
-        quarantined.append(
-            bad.select(
-                F.lit(file_name).alias("table_name"),
-                F.col(key).alias("key_value"),
-                F.col("_reason").alias("reason"),
-                F.to_json(F.struct(*raw.columns)).alias("row"),
-            )
-        )
-        tags = raw.select(F.lit("read").alias("_k")).unionByName(
-            judged.select(F.when(F.col("_reason").isNull(), "loaded").otherwise("quarantined").alias("_k"))
+        judged = checked.select(
+            *raw.columns,
+            F.when(reason.isNull(), "loaded").otherwise("quarantine").alias("_dest"),
+            reason.alias("_reason"),
         )
-        n = {k: F.sum((F.col("_k") == k).cast("long")) for k in ("read", "loaded", "quarantined")}
+        # One pass writes both destinations.  Destination and reason are
+        # folder names, so every data file holds exactly the table's columns.
+        judged.write.mode("overwrite").partitionBy("_dest", "_reason").parquet(f"{out}/{file_name}")
+        written = spark.read.parquet(f"{out}/{file_name}")
+        tags = raw.select(F.lit("read").alias("_k")).unionByName(written.select(F.col("_dest").alias("_k")))
+        n = {k: F.coalesce(F.sum((F.col("_k") == k).cast("long")), F.lit(0)) for k in ("read", "loaded", "quarantine")}
         summaries.append(
             tags.agg(
                 F.lit(file_name).alias("table_name"),
-                F.coalesce(n["read"], F.lit(0)).alias("rows_read"),
-                F.coalesce(n["read"] - n["loaded"] - n["quarantined"], F.lit(0)).alias("repeats_dropped"),
-                F.coalesce(n["quarantined"], F.lit(0)).alias("rows_quarantined"),
-                F.coalesce(n["loaded"], F.lit(0)).alias("rows_loaded"),
+                n["read"].alias("rows_read"),
+                (n["read"] - n["loaded"] - n["quarantine"]).alias("repeats_dropped"),
+                n["quarantine"].alias("rows_quarantined"),
+                n["loaded"].alias("rows_loaded"),
             )
         )
-    q = quarantined[0]
-    for more in quarantined[1:]:
-        q = q.unionByName(more)
-    q.write.mode("overwrite").parquet(f"{out}/quarantine")
     summary = summaries[0]
     for more in summaries[1:]:
         summary = summary.unionByName(more)

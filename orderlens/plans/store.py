@@ -6,13 +6,14 @@ root is a folder under the session's ``spark.sql.warehouse.dir`` named after
 the job and the input folder, so a rerun over the same input finds its own
 earlier output (and can resume) while different inputs never mix.
 
-Appendable tables (used by the batch-append job and the streams) are stored
-as Parquet datasets partitioned by ``_run``: the original rows sit in
-``_run=base`` and each run of accepted batches adds ``_run=<run id>``.  The
-batch log, partitioned the same way, is written last and is the commit
-record: readers only see the runs that appear in the log, so a run that
-stopped half-way is invisible and is simply redone (its partitions are
-overwritten) when the same run id is replayed.
+Appendable tables (used by the batch-append job and the streams) are the
+source tables plus appended runs.  The source folder is never copied: the
+root records its path, and each run of accepted batches writes only its own
+rows, as Parquet partitioned by ``_run``.  The batch log, partitioned the
+same way, is written last and is the commit record: readers only see the
+runs that appear in the log, so a run that stopped half-way is invisible
+and is simply redone (its partitions are overwritten) when the same run id
+is replayed.
 """
 
 from __future__ import annotations
@@ -54,14 +55,16 @@ def log_dir(root: str) -> str:
 
 
 def seed_tables(spark: SparkSession, source: str, root: str) -> None:
-    """Copy the source tables into ``_run=base`` once; a rerun leaves them."""
-    marker = f"{root}/_seeded"
+    """Record ``source`` as the root's base tables (once; nothing is copied)."""
+    marker = f"{root}/_source"
     if path_exists(spark, marker):
         return
-    t = read_tables(spark, source)
-    for name in schemas.TABLE_SCHEMAS:
-        t.table(name).write.mode("overwrite").parquet(f"{table_dir(root, name)}/_run={BASE_RUN}")
-    spark.createDataFrame([(source,)], "source string").write.mode("overwrite").parquet(marker)
+    spark.createDataFrame([(source,)], "source string").coalesce(1).write.mode("overwrite").parquet(marker)
+
+
+def source_of(spark: SparkSession, root: str) -> str:
+    """The source folder recorded for ``root``."""
+    return spark.read.parquet(f"{root}/_source").first()["source"]
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
@@ -72,13 +75,16 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_store(spark: SparkSession, root: str) -> OrderTables:
-    """The appendable tables: base rows plus every committed run."""
+    """The appendable tables: the source tables plus every committed run."""
+    base = read_tables(spark, source_of(spark, root))
     committed = read_log(spark, root).select("_run").distinct()
     frames = []
     for name, schema in schemas.TABLE_SCHEMAS.items():
-        df = spark.read.parquet(table_dir(root, name))
-        visible = df.where(F.col("_run") == BASE_RUN).unionByName(df.join(committed, "_run", "left_semi"))
-        frames.append(conform(visible, schema))
+        table = base.table(name)
+        if path_exists(spark, table_dir(root, name)):
+            added = spark.read.parquet(table_dir(root, name)).join(committed, "_run", "left_semi")
+            table = table.unionByName(conform(added, schema))
+        frames.append(table)
     return OrderTables(*frames)
 
 

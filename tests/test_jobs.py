@@ -47,7 +47,13 @@ def test_load_order_tables_law(spark, data_dir, scratch):
     summary = {r.table_name: r for r in jobs.load_order_tables(spark, folder, scratch).collect()}
     for name, s in summary.items():
         assert s.rows_read == s.repeats_dropped + s.rows_quarantined + s.rows_loaded
-    loaded = {name: spark.read.parquet(f"{scratch}/{schemas.TABLE_FILES[name]}") for name in schemas.TABLE_SCHEMAS}
+    loaded = {name: jobs.read_loaded(spark, scratch, name) for name in schemas.TABLE_SCHEMAS}
+    for name, df in loaded.items():
+        assert df.schema == schemas.TABLE_SCHEMAS[name]
+    raw_loaded = spark.read.parquet(f"{scratch}/order_items/_dest=loaded")
+    assert [f.name for f in raw_loaded.schema.fields if not f.name.startswith("_")] == [
+        f.name for f in schemas.ORDER_ITEMS.fields
+    ]
     for name, df in loaded.items():
         key = schemas.PRIMARY_KEYS[name]
         assert df.where(F.col(key).isNull()).count() == 0
@@ -57,8 +63,10 @@ def test_load_order_tables_law(spark, data_dir, scratch):
             loaded[parent].select(F.col(pk).alias(fk)), fk, "left_anti"
         )
         assert orphans.count() == 0
-    reasons = {r.reason for r in spark.read.parquet(f"{scratch}/quarantine").select("reason").distinct().collect()}
+    quarantine = jobs.read_quarantine(spark, scratch)
+    reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
     assert reasons <= {"null_key", "duplicate_key", "too_long", "orphan"}
+    assert quarantine.count() == sum(s.rows_quarantined for s in summary.values())
 
 
 def test_segmentation_job_replaces_only_its_date(spark, small_dir, scratch):
