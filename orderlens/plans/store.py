@@ -32,9 +32,11 @@ LOG_SCHEMA = "batch_id bigint, target string, n_rows int, accepted boolean, n_ba
 
 
 def default_root(spark: SparkSession, job: str, source: str) -> str:
-    """``<warehouse>/orderlens/<job>/<digest of source>``."""
+    """``<warehouse>/orderlens/<job>/<digest of source and layout version>``."""
+    from orderlens import __version__
+
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(f"{os.path.abspath(source)}|{__version__}".encode()).hexdigest()[:12]
     return f"{warehouse.rstrip('/')}/orderlens/{job}/{digest}"
 
 
