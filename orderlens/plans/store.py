@@ -36,7 +36,8 @@ def default_root(spark: SparkSession, job: str, source: str) -> str:
     from orderlens import __version__
 
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    digest = hashlib.sha1(f"{os.path.abspath(source)}|{__version__}".encode()).hexdigest()[:12]
+    where = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(f"{where}|{__version__}".encode()).hexdigest()[:12]
     return f"{warehouse.rstrip('/')}/orderlens/{job}/{digest}"
 
 
