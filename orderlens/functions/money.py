@@ -61,6 +61,14 @@ def exact_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Colum
     return (_divide_half_away(units, den) / (10**scale)).cast(T.DecimalType(38, scale))
 
 
+def percent_of(part: Column, whole: Column) -> Column:
+    """part x 100 / whole for money amounts, rounded once to 2 decimals half
+    away from zero; NULL when either is NULL or ``whole`` is zero."""
+    units = (part * 100).cast(_CENTS) * 10000
+    den = (whole * 100).cast(_CENTS)
+    return (_divide_half_away(units, den) / 100).cast(PERCENT)
+
+
 def month_label(date: Column) -> Column:
     """Calendar month of a date as 'yyyy-MM' text; NULL for a NULL date."""
     return F.date_format(date, "yyyy-MM")

@@ -26,8 +26,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import money_sum
-from orderlens.operators.lines import customer_month_totals, customer_totals
+from orderlens.functions.money import money_sum, percent_of
+from orderlens.operators.lines import customer_month_totals, customer_totals, order_totals
 from orderlens.operators.ranking import approx_tiles, global_ntile
 from orderlens.sources.tables import OrderTables
 
@@ -279,3 +279,43 @@ def rfm_segment_transitions(t: OrderTables, start: str = "2024-06-30", end: str
         .groupBy("from_segment", "to_segment")
         .agg(F.count(F.lit(1)).alias("n_customers"))
     )
+
+
+def segment_revenue_share(t: OrderTables, as_of, months: int = 12, rules: str = "literal") -> DataFrame:
+    """What each RFM segment is worth: its customers' share of recent revenue.
+
+    Segments are rfm_segments as of ``as_of``.  Recent revenue is the spend
+    of customer lines dated after ``as_of`` minus ``months`` months and on or
+    before ``as_of``.  One row per segment present: customer_segment,
+    n_customers, recent_revenue (0 when its customers bought nothing in the
+    window; NULL amounts skipped), share_percent (recent_revenue x 100 / the
+    total over all segments, exact, two decimals; NULL when the total is 0).
+
+    Recent spend is rolled up per customer from per-order totals before it
+    meets the segment table, and the share's total is a window over the
+    handful of segment rows.
+    """
+    day = _as_of_column(as_of)
+    start = F.add_months(day, -months)
+    recent = (
+        order_totals(t)
+        .where(F.col("customer_id").isNotNull() & (F.col("order_date") > start) & (F.col("order_date") <= day))
+        .groupBy("customer_id")
+        .agg(money_sum(F.col("amount")).alias("_recent"))
+    )
+    segments = rfm_segments(t, as_of, rules).select("customer_id", "customer_segment")
+    per_segment = (
+        segments.join(recent, "customer_id", "left")
+        .groupBy("customer_segment")
+        .agg(
+            F.count(F.lit(1)).alias("n_customers"),
+            F.coalesce(money_sum(F.col("_recent")), F.lit(0).cast("decimal(24,2)")).alias("recent_revenue"),
+        )
+    )
+    total = F.sum("recent_revenue").over(Window.partitionBy())
+    return per_segment.select(
+        "customer_segment",
+        "n_customers",
+        "recent_revenue",
+        percent_of(F.col("recent_revenue"), total).alias("share_percent"),
+    )

@@ -162,6 +162,10 @@ def rfm_score_grid(spark: SparkSession, path: str, as_of: str = REPORT_DATE) ->
     return rfm.rfm_score_grid(read_tables(spark, path), as_of)
 
 
+def segment_revenue_share(spark: SparkSession, path: str, as_of: str = REPORT_DATE) -> DataFrame:
+    return rfm.segment_revenue_share(read_tables(spark, path), as_of)
+
+
 def approx_rfm_scores(spark: SparkSession, path: str, as_of: str = REPORT_DATE) -> DataFrame:
     return rfm.approx_rfm_scores(read_tables(spark, path), as_of)
 
