@@ -72,7 +72,8 @@ def global_ntile(
     checkpoint_dir_of(df)
     spark = df.sparkSession
     if num_ranges is None:
-        num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        setting = spark.conf.get("spark.sql.shuffle.partitions")
+        num_ranges = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
     keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
     ranged = (
         df.repartitionByRange(num_ranges, *keys)
