@@ -96,3 +96,21 @@ def test_register_views(spark, small_dir):
     }
     got = spark.sql("SELECT customer_segment, COUNT(*) AS n FROM customer_rfm_segments GROUP BY 1").collect()
     assert sum(r.n for r in got) == counts["customer_rfm_segments"]
+
+
+def test_load_refuses_mismatched_files(spark, small_dir, scratch):
+    import shutil
+
+    import pytest
+
+    folder = f"{scratch}/tables"
+    shutil.copytree(small_dir, folder)
+    spark.read.parquet(f"{small_dir}/products.parquet").withColumnRenamed("price", "unit_price").write.mode(
+        "overwrite"
+    ).parquet(f"{folder}/products_renamed")
+    # Swap in a catalogue file whose price column has another name.
+    os.remove(f"{folder}/products.parquet")
+    part = next(p for p in os.listdir(f"{folder}/products_renamed") if p.endswith(".parquet"))
+    shutil.copy(f"{folder}/products_renamed/{part}", f"{folder}/products.parquet")
+    with pytest.raises(ValueError, match="expected"):
+        jobs.load_order_tables(spark, folder, f"{scratch}/out")
