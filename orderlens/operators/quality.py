@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens import schemas
+from orderlens.functions.fields import field_reason
 from orderlens.functions.money import money_sum
 from orderlens.operators.lines import buyer_totals, counted_lines, order_totals
 from orderlens.sources.tables import OrderTables
@@ -92,6 +94,56 @@ def table_type_violations(t: OrderTables) -> DataFrame:
     return _union_all(frames).distinct()
 
 
+def value_reason(value: Column, source: T.DataType, target: T.DataType) -> Column:
+    """NULL when ``value`` (of type ``source``) fits a ``target`` column, else
+    'unparsable', 'out_of_range' or 'too_long'.
+
+    Text follows the insert-batch field rules.  Any other value must survive
+    a round trip through the target type: a cast that changes it (the double
+    1.5 into INT 1) or fails is a violation -- 'out_of_range' when the value
+    already has the target's scale (a whole number for integers, at most two
+    decimals for prices) and only its size is wrong, else 'unparsable'.
+    """
+    if isinstance(source, T.StringType):
+        return field_reason(value, target)
+    if isinstance(target, T.StringType):
+        return F.when(F.length(value.cast("string")) > schemas.MAX_TEXT_CHARS, "too_long")
+    cast = value.try_cast(target)
+    kept = cast.isNotNull() & (cast.cast(source) == value)
+    if isinstance(source, T.NumericType) and isinstance(target, T.NumericType):
+        scale = target.scale if isinstance(target, T.DecimalType) else 0
+        in_scale = value.try_cast(T.DecimalType(38, scale)).cast(source) == value
+        return F.when(value.isNull() | kept, F.lit(None)).when(in_scale, "out_of_range").otherwise("unparsable")
+    return F.when(value.isNull() | kept, F.lit(None)).otherwise("unparsable")
+
+
+def type_violations(df: DataFrame, table: str) -> DataFrame:
+    """key_value, column_name, reason for values of ``df`` that do not fit
+    the columns of ``table`` (``df`` may hold text or other types, e.g. a
+    file read without the fixed schema).  One pass, no shuffle: every
+    column is checked by an expression and the failures are unpivoted."""
+    schema = schemas.TABLE_SCHEMAS[table]
+    key = schema.fields[0]
+    sources = {f.name: f.dataType for f in df.schema.fields}
+    checks = F.array(
+        *[
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                value_reason(F.col(f.name), sources[f.name], f.dataType).alias("reason"),
+            )
+            for f in schema.fields
+        ]
+    )
+    key_value = F.col(key.name).try_cast("bigint")
+    if isinstance(sources[key.name], T.StringType):
+        key_value = F.when(field_reason(F.col(key.name), key.dataType).isNull(), key_value)
+    return (
+        df.select(key_value.alias("key_value"), F.explode(checks).alias("_c"))
+        .where(F.col("_c.reason").isNotNull())
+        .select("key_value", F.col("_c.column_name").alias("column_name"), F.col("_c.reason").alias("reason"))
+    )
+
+
 def unpriced_lines(t: OrderTables) -> DataFrame:
     """order_item_id, order_id, product_id, price, quantity, reason for counted
     lines whose amount is unknown or zero, or whose quantity is negative."""

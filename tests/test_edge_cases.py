@@ -176,3 +176,19 @@ def test_no_data_keeps_schemas(spark):
         lines.sales_lines(t),
     ]:
         assert df.count() == 0 and len(df.columns) > 0
+
+
+def test_type_violations_of_loosely_typed_rows(spark):
+    # Made-up rows as a file without the fixed schema would deliver them.
+    items = spark.createDataFrame(
+        [(1.0, 10.0, 5.0, 1.5), (2.0, 10.0, 5.0, 2147483648.0), (3.0, 10.0, 5.0, 2.0)],
+        "order_item_id double, order_id double, product_id double, quantity double",
+    )
+    got = sorted(tuple(r) for r in quality.type_violations(items, "order_items").collect())
+    assert got == [(1, "quantity", "unparsable"), (2, "quantity", "out_of_range")]
+    customers = spark.createDataFrame(
+        [("1", "n" * 51, None, None, "2023-01-10"), ("2", "Ann", None, None, "2023-02-30")],
+        "customer_id string, customer_name string, city string, state string, signup_date string",
+    )
+    got = sorted(tuple(r) for r in quality.type_violations(customers, "customers").collect())
+    assert got == [(1, "customer_name", "too_long"), (2, "signup_date", "unparsable")]
