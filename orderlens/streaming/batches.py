@@ -272,6 +272,7 @@ def stream_batch_validation(
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(
-        "batch_id bigint, seq int, target string, column_name string, reason string, _epoch string"
-    ).parquet(f"{root}/quarantine").drop("_epoch")
+    schema = "batch_id bigint, seq int, target string, column_name string, reason string, _epoch string"
+    if not store.path_exists(spark, f"{root}/quarantine"):
+        return spark.createDataFrame([], schema).drop("_epoch")
+    return spark.read.schema(schema).parquet(f"{root}/quarantine").drop("_epoch")
