@@ -1,6 +1,6 @@
 """Run one report or job over a folder of order tables.
 
-    spark-submit --py-files orderlens.zip -m orderlens mom_growth \\
+    spark-submit --py-files orderlens.zip orderlens/__main__.py mom_growth \\
         --tables s3://bucket/exports/2025-01-01 --out s3://bucket/reports/mom_growth
 
 or ``python -m orderlens ...`` on a machine with PySpark.  Reports are
