@@ -156,11 +156,13 @@ def apply_batches(spark: SparkSession, root: str, batches: DataFrame, run_id: st
 
 
 def append_insert_batches(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Apply the insert batches under ``path`` to a copy of its order tables.
+    """Apply the insert batches under ``path`` to its order tables.
 
-    The tables are copied once into the output root; each call applies the
-    batches not yet in the batch log, all-or-nothing, in arrival order, and
-    returns the whole log: batch_id, target, n_rows, accepted, n_bad_rows.
+    The output root records ``path`` as its base tables (nothing is copied)
+    and holds the appended rows of every run; ``orderlens.plans.store.read_store``
+    reads the tables as they stand.  Each call applies the batches not yet in
+    the batch log, all-or-nothing, in arrival order, and returns the whole
+    log: batch_id, target, n_rows, accepted, n_bad_rows.
     """
     root = out or store.default_root(spark, "append_insert_batches", path)
     store.seed_tables(spark, path, root)
