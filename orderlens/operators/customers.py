@@ -44,8 +44,13 @@ def customer_lifetime_value_of(totals: DataFrame) -> DataFrame:
     )
 
 
-def customer_lifetime_value(t: OrderTables) -> DataFrame:
-    """customer_name, lifetime_value: all-time spend per name, highest first."""
+def customer_lifetime_value(t: OrderTables, by: str = "name") -> DataFrame:
+    """customer_name, lifetime_value: all-time spend per name, highest first.
+
+    ``by="id"`` keeps namesakes apart (see ``customer_lifetime_value_by_id``).
+    """
+    if by == "id":
+        return customer_lifetime_value_by_id(t)
     return customer_lifetime_value_of(customer_totals(t))
 
 
@@ -58,9 +63,14 @@ def customer_lifetime_value_by_id(t: OrderTables) -> DataFrame:
     )
 
 
-def customer_value_tiers(t: OrderTables) -> DataFrame:
+def customer_value_tiers(t: OrderTables, by: str = "name") -> DataFrame:
     """customer_name, total_spent, customer_category: three equal-count tiers
-    of name groups by spend (descending, NULL last, ties by name)."""
+    of name groups by spend (descending, NULL last, ties by name).
+
+    ``by="id"`` tiers customer ids instead (see ``customer_value_tiers_by_id``).
+    """
+    if by == "id":
+        return customer_value_tiers_by_id(t)
     return customer_value_tiers_of(customer_totals(t))
 
 

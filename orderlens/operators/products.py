@@ -29,9 +29,14 @@ def top_products_by_month_of_cube(cube: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def top_products_by_month(t: OrderTables, n: int = 3) -> DataFrame:
+def top_products_by_month(t: OrderTables, n: int = 3, by: str = "name") -> DataFrame:
     """month, category, product_name, revenue, top_rnk: each month's products
-    at the ``n`` highest revenues, ranked across categories, ties kept."""
+    at the ``n`` highest revenues, ranked across categories, ties kept.
+
+    ``by="id"`` tells catalogue ids apart (see ``top_products_by_month_by_id``).
+    """
+    if by == "id":
+        return top_products_by_month_by_id(t, n)
     return top_products_by_month_of_cube(revenue_cube(t), n)
 
 

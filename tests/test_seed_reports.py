@@ -71,3 +71,12 @@ def test_all_time_rankings_and_churn(seed):
         ("Mobile", Decimal("260000.00"), 1),
     ]
     assert [r.customer_id for r in rfm.churn_risk_customers(seed, AS_OF).collect()] == [2]
+
+
+def test_by_id_variants_match_their_functions(seed):
+    assert rows(customers.customer_lifetime_value(seed, by="id")) == rows(
+        customers.customer_lifetime_value_by_id(seed)
+    )
+    assert sorted(rows(products.top_products_by_month(seed, by="id"))) == sorted(
+        rows(products.top_products_by_month_by_id(seed))
+    )
