@@ -133,3 +133,82 @@ def test_streams_over_several_runs(spark, small_dir, scratch):
     assert rows(streams.stream_rfm_segments(spark, folder, f"{scratch}/rfm", files_per_trigger=1)) == rows(
         rfm.rfm_segments(applied, "2025-01-01")
     )
+
+
+def test_validation_stream_resumes_without_repeats(spark, scratch):
+    import datetime as dt
+
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = f"{scratch}/feed"
+    os.makedirs(folder)
+    at = dt.datetime(2024, 10, 1, 12, 0, 0)
+    # Made-up feed: batch 1 arrives in the first file, and the second file
+    # redelivers one of its tuples next to a new batch.
+    first = [
+        (1, at, "order_items", 1, ["10", "20", "30", "2"]),
+        (1, at, "order_items", 2, ["11", "20", "30", "two"]),
+    ]
+    second = [
+        (1, at, "order_items", 2, ["11", "20", "30", "two"]),
+        (2, at + dt.timedelta(hours=1), "customers", 1, ["5", "Ann", None, None, "2024-02-30"]),
+    ]
+    columns = ["batch_id", "received_at", "target", "seq", "fields"]
+
+    schema = pa.schema(
+        [
+            ("batch_id", pa.int64()),
+            ("received_at", pa.timestamp("us")),
+            ("target", pa.string()),
+            ("seq", pa.int32()),
+            ("fields", pa.list_(pa.string())),
+        ]
+    )
+
+    def land(rows, name):
+        table = pa.Table.from_pandas(pd.DataFrame(rows, columns=columns), schema=schema, preserve_index=False)
+        pq.write_table(table, f"{folder}/{name}")
+
+    out = f"{scratch}/validation"
+    land(first, "insert_batches-001.parquet")
+    after_first = rows(streams.stream_batch_validation(spark, folder, out))
+    assert after_first == Counter({(1, 2, "order_items", "quantity", "unparsable"): 1})
+    land(second, "insert_batches-002.parquet")
+    after_second = rows(streams.stream_batch_validation(spark, folder, out))
+    assert after_second == Counter(
+        {
+            (1, 2, "order_items", "quantity", "unparsable"): 1,
+            (2, 1, "customers", "signup_date", "unparsable"): 1,
+        }
+    )
+    valid = spark.read.parquet(f"{out}/valid/order_items")
+    assert [tuple(r) for r in valid.select("batch_id", "seq", "quantity").collect()] == [(1, 1, 2)]
+
+
+def test_apply_stream_restarts_between_files(spark, small_dir, scratch):
+    import shutil
+    import time
+
+    folder = f"{scratch}/tables"
+    os.makedirs(folder)
+    os.makedirs(f"{scratch}/parts")
+    split_feed(spark, small_dir, f"{scratch}/parts", parts=2)
+    for name in ("customers", "products", "order_headers", "order_items"):
+        shutil.copy(f"{scratch}/parts/{name}.parquet", f"{folder}/{name}.parquet")
+    out = f"{scratch}/apply"
+    shutil.copy(f"{scratch}/parts/insert_batches-000.parquet", f"{folder}/insert_batches-000.parquet")
+    streams.stream_insert_batches(spark, folder, out)
+    time.sleep(1)
+    shutil.copy(f"{scratch}/parts/insert_batches-001.parquet", f"{folder}/insert_batches-001.parquet")
+    got = outcomes(streams.stream_insert_batches(spark, folder, out))
+    t = read_tables(spark, folder)
+    feed = spark.read.parquet(f"{folder}/insert_batches-*.parquet")
+    assert got == outcomes(append.batch_outcomes(t, feed))
+    from orderlens.plans import store
+
+    stored = store.read_store(spark, out)
+    applied = append.applied_tables(t, feed)
+    for name in ("customers", "orders", "order_items"):
+        assert rows(stored.table(name)) == rows(applied.table(name))
