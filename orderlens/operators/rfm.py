@@ -255,12 +255,42 @@ def rfm_monthly_snapshots(
     )
 
 
-def rfm_snapshot(t: OrderTables, as_of, rules: str = "literal") -> DataFrame:
-    """rfm_segments as of ``as_of`` from customer lines dated on or before it."""
-    day = _as_of_column(as_of)
-    dated = t.with_table("orders", t.orders.where(F.col("order_date") <= day))
-    scored = add_scores(rfm_base(dated, day))
+def rfm_snapshots_at(t: OrderTables, dates, rules: str = "literal") -> DataFrame:
+    """rfm_segments as they stood on each of a few ``dates``.
+
+    For date d only customer lines dated on or before d count (NULL dates
+    never do) and recency is measured to d.  Each per-order total is
+    repeated once for every listed date on or after its order date -- at
+    most ``len(dates)`` copies -- then rolled up per date and customer, and
+    the quartiles are tiled within each date in one grouped pass.  Columns:
+    snapshot_date, then the rfm_segments columns.  For a long, regular
+    series of month ends, ``rfm_monthly_snapshots`` is cheaper.
+    """
+    days = F.array(*[F.lit(str(d)).cast("date") for d in sorted({str(d) for d in dates})])
+    orders = order_totals(t).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    dated = orders.select(
+        "customer_id",
+        "order_date",
+        "amount",
+        F.explode(F.filter(days, lambda d: d >= F.col("order_date"))).alias("snapshot_date"),
+    )
+    per_customer = dated.groupBy("snapshot_date", "customer_id").agg(
+        F.max("order_date").alias("_last"),
+        F.count(F.lit(1)).alias("frequency"),
+        money_sum(F.col("amount")).alias("monetary"),
+    )
+    names = t.customers.select("customer_id", "customer_name").dropDuplicates(["customer_id"])
+    base = per_customer.join(names, "customer_id").select(
+        "snapshot_date",
+        "customer_id",
+        "customer_name",
+        F.datediff(F.col("snapshot_date"), F.col("_last")).alias("recency"),
+        "frequency",
+        "monetary",
+    )
+    scored = add_scores(base, partition_by=["snapshot_date"])
     return scored.select(
+        "snapshot_date",
         *RFM_COLUMNS,
         *SCORE_COLUMNS,
         segment_label(F.col("r_score"), F.col("f_score"), F.col("m_score"), rules).alias("customer_segment"),
@@ -270,10 +300,17 @@ def rfm_snapshot(t: OrderTables, as_of, rules: str = "literal") -> DataFrame:
 def rfm_segment_transitions(t: OrderTables, start: str = "2024-06-30", end: str = "2024-12-31") -> DataFrame:
     """from_segment, to_segment, n_customers: segment moves from ``start`` to ``end``.
 
-    A customer absent at ``start`` has a NULL from_segment.
+    Both snapshots come from one pass (``rfm_snapshots_at``).  A customer
+    absent at ``start`` has a NULL from_segment.
     """
-    before = rfm_snapshot(t, start).select("customer_id", F.col("customer_segment").alias("from_segment"))
-    after = rfm_snapshot(t, end).select("customer_id", F.col("customer_segment").alias("to_segment"))
+    both = rfm_snapshots_at(t, [start, end])
+    day = F.col("snapshot_date")
+    before = both.where(day == F.lit(start).cast("date")).select(
+        "customer_id", F.col("customer_segment").alias("from_segment")
+    )
+    after = both.where(day == F.lit(end).cast("date")).select(
+        "customer_id", F.col("customer_segment").alias("to_segment")
+    )
     return (
         after.join(before, "customer_id", "left")
         .groupBy("from_segment", "to_segment")

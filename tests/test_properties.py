@@ -95,3 +95,10 @@ def test_scores_do_not_depend_on_report_date(spark, small_dir):
     a = rows(rfm.rfm_scores(t, "2025-01-01").select("customer_id", "r_score", "f_score", "m_score"))
     b = rows(rfm.rfm_scores(t, "2030-06-30").select("customer_id", "r_score", "f_score", "m_score"))
     assert a == b
+
+
+def test_snapshots_at_dates_equal_monthly_snapshots(spark, small_dir):
+    t = read_tables(spark, small_dir)
+    monthly = rfm.rfm_monthly_snapshots(t, "2024-05-31", "2024-06-30")
+    at = rfm.rfm_snapshots_at(t, ["2024-05-31", "2024-06-30"])
+    assert rows(at) == rows(monthly)
