@@ -114,3 +114,14 @@ def test_load_refuses_mismatched_files(spark, small_dir, scratch):
     shutil.copy(f"{folder}/products_renamed/{part}", f"{folder}/products.parquet")
     with pytest.raises(ValueError, match="expected"):
         jobs.load_order_tables(spark, folder, f"{scratch}/out")
+
+
+def test_command_line_runner(spark, small_dir, scratch):
+    from orderlens.__main__ import main
+
+    assert main(["mom_growth", "--tables", small_dir, "--out", f"{scratch}/mom"]) == 0
+    written = spark.read.parquet(f"{scratch}/mom")
+    assert rows(written) == rows(revenue.mom_growth(read_tables(spark, small_dir)))
+    assert main(["rfm_segmentation_job", "--tables", small_dir, "--out", f"{scratch}/seg", "--as-of", "2024-12-31"]) == 0
+    stored = spark.read.parquet(f"{scratch}/seg/rfm_segments")
+    assert [r.as_of.isoformat() for r in stored.select("as_of").distinct().collect()] == ["2024-12-31"]
