@@ -237,23 +237,30 @@ def stream_rfm_segments(
 
 
 def stream_batch_validation(
-    spark: SparkSession, path: str, out: str | None = None, redelivery_window: str = "7 days"
+    spark: SparkSession, path: str, out: str | None = None, redelivery_window: str | None = None
 ) -> DataFrame:
     """Validate feed tuples as they arrive.
 
-    Redelivered (batch_id, seq) copies are dropped with streaming state kept
-    for ``redelivery_window`` of arrival time.  Each micro-batch writes its
-    valid tuples, typed, to ``out/valid/<target>`` and its bad tuples with
-    reasons to ``out/quarantine``, both under the epoch's own folder so a
-    replayed epoch rewrites rather than repeats.  Returns the quarantine:
-    batch_id, seq, target, column_name, reason.
+    A redelivered (batch_id, seq) counts once.  By default the stream keeps
+    every (batch_id, seq) it has seen in its state store, so no tuple is
+    lost however late it arrives (the state grows with the number of
+    tuples; use a disk-backed state store at scale).  With
+    ``redelivery_window`` (e.g. "7 days") the state is bounded by a
+    watermark on arrival time instead, at the price that a tuple arriving
+    later than the window behind the newest one is dropped.  Each
+    micro-batch writes its valid tuples, typed, to ``out/valid/<target>``
+    and its bad tuples with reasons to ``out/quarantine``, both under the
+    epoch's own folder so a replayed epoch rewrites rather than repeats.
+    Returns the quarantine: batch_id, seq, target, column_name, reason.
     """
     root = out or store.default_root(spark, "stream_batch_validation", path)
-    tuples = (
-        read_feed(spark, path)
-        .withWatermark("received_at", redelivery_window)
-        .dropDuplicatesWithinWatermark(["batch_id", "seq"])
-    )
+    feed = read_feed(spark, path)
+    if redelivery_window:
+        tuples = feed.withWatermark("received_at", redelivery_window).dropDuplicatesWithinWatermark(
+            ["batch_id", "seq"]
+        )
+    else:
+        tuples = feed.dropDuplicates(["batch_id", "seq"])
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.checkpoint(eager=True)

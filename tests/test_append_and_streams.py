@@ -185,6 +185,11 @@ def test_validation_stream_resumes_without_repeats(spark, scratch):
     )
     valid = spark.read.parquet(f"{out}/valid/order_items")
     assert [tuple(r) for r in valid.select("batch_id", "seq", "quantity").collect()] == [(1, 1, 2)]
+    # A tuple that arrives a month behind the newest one is still validated.
+    land([(3, at - dt.timedelta(days=30), "orders", 1, ["7", "5", "31/10/2024"])], "insert_batches-003.parquet")
+    after_late = rows(streams.stream_batch_validation(spark, folder, out))
+    assert after_late[(3, 1, "orders", "order_date", "unparsable")] == 1
+    assert sum(after_late.values()) == 3
 
 
 def test_apply_stream_restarts_between_files(spark, small_dir, scratch):
