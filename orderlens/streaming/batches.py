@@ -42,8 +42,17 @@ FEED_FILES = "insert_batches*.parquet"
 
 def read_feed(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream the insert-batch files of ``folder`` in arrival order, at most
-    ``files_per_trigger`` files per micro-batch when given."""
-    reader = spark.readStream.schema(schemas.INSERT_BATCHES).option("pathGlobFilter", FEED_FILES)
+    ``files_per_trigger`` files per micro-batch when given.
+
+    The file source normally skips files much older than the newest one it
+    has seen; here no file is too old, so a file that lands late with an
+    old timestamp is still read.
+    """
+    reader = (
+        spark.readStream.schema(schemas.INSERT_BATCHES)
+        .option("pathGlobFilter", FEED_FILES)
+        .option("maxFileAge", "36500d")
+    )
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)

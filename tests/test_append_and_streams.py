@@ -217,3 +217,32 @@ def test_apply_stream_restarts_between_files(spark, small_dir, scratch):
     applied = append.applied_tables(t, feed)
     for name in ("customers", "orders", "order_items"):
         assert rows(stored.table(name)) == rows(applied.table(name))
+
+
+def test_old_feed_file_landing_late_is_read(spark, scratch):
+    import datetime as dt
+    import shutil
+    import time
+
+    folder = f"{scratch}/feed"
+    os.makedirs(folder)
+    at = dt.datetime(2024, 10, 1, 12, 0, 0)
+    # Made-up feed files; the second lands later but carries an old timestamp.
+    schema = "batch_id long, received_at timestamp, target string, seq int, fields array<string>"
+    first = spark.createDataFrame([(1, at, "order_items", 1, ["1", "2", "3", "x"])], schema)
+    second = spark.createDataFrame([(2, at, "order_items", 1, ["4", "5", "6", "y"])], schema)
+
+    def land(df, name, age_days):
+        tmp = f"{scratch}/tmp-{name}"
+        df.coalesce(1).write.parquet(tmp)
+        part = next(p for p in os.listdir(tmp) if p.endswith(".parquet"))
+        path = f"{folder}/{name}"
+        shutil.copy(f"{tmp}/{part}", path)
+        stamp = time.time() - age_days * 86400
+        os.utime(path, (stamp, stamp))
+
+    out = f"{scratch}/validation"
+    land(first, "insert_batches-001.parquet", 0)
+    assert streams.stream_batch_validation(spark, folder, out).count() == 1
+    land(second, "insert_batches-002.parquet", 30)
+    assert streams.stream_batch_validation(spark, folder, out).count() == 2
