@@ -149,13 +149,13 @@ def _key_events(facts: DataFrame, unresolved: DataFrame) -> DataFrame:
     occ = facts.where(~F.col("bad_alone")).select(
         F.col("target").alias("space"), "key", "_at", "batch_id", "seq", F.lit("occ").alias("kind")
     )
-    req = unresolved.select(
-        F.col("parent").alias("space"),
-        F.col("value").alias("key"),
-        "_at",
-        "batch_id",
-        "seq",
-        F.lit("req").alias("kind"),
+    # All tuples of one batch see the same earlier inserts, so references to
+    # one parent from one batch collapse to a single event (seq NULL); many
+    # lines naming the same new product stay one row per batch.
+    req = (
+        unresolved.select(F.col("parent").alias("space"), F.col("value").alias("key"), "_at", "batch_id")
+        .distinct()
+        .select("space", "key", "_at", "batch_id", F.lit(None).cast("int").alias("seq"), F.lit("req").alias("kind"))
     )
     return occ.unionByName(req)
 
@@ -190,9 +190,9 @@ def _event_states(events: DataFrame, statuses: DataFrame) -> DataFrame:
     )
 
 
-def _bad_events(states: DataFrame) -> Column:
+def _bad_events(kind: Column) -> Column:
     """An 'occ' event collides with an accepted insert; a 'req' event has none."""
-    return F.when(F.col("kind") == "occ", F.col("_hit")).otherwise(~F.col("_hit") & F.col("_known"))
+    return F.when(kind == "occ", F.col("_hit")).otherwise(~F.col("_hit") & F.col("_known"))
 
 
 def _resolve(statuses: DataFrame, events: DataFrame) -> DataFrame:
@@ -207,7 +207,7 @@ def _resolve(statuses: DataFrame, events: DataFrame) -> DataFrame:
     while not statuses.where(F.col("accepted").isNull()).isEmpty():
         states = _event_states(events, statuses)
         per_batch = states.groupBy("batch_id").agg(
-            F.max(_bad_events(states)).alias("_bad"),
+            F.max(_bad_events(F.col("kind"))).alias("_bad"),
             F.min(F.col("_hit") | F.col("_known")).alias("_settled"),
         )
         open_ = statuses.where(F.col("accepted").isNull()).select("batch_id")
@@ -230,7 +230,7 @@ def judge_batches(t: OrderTables, batches: DataFrame) -> tuple[DataFrame, DataFr
     # The tuple facts and the key events are read in every round of the
     # fixpoint; freeze them once so no round recomputes the scans.
     facts = judged_tuples(t, batches).checkpoint(eager=True)
-    unresolved = _references(t, facts)
+    unresolved = _references(t, facts).checkpoint(eager=True)
     events = _key_events(facts, unresolved).checkpoint(eager=True)
 
     init = facts.groupBy("batch_id").agg(F.max(F.col("bad_alone")).alias("_bad")).select(
@@ -238,10 +238,15 @@ def judge_batches(t: OrderTables, batches: DataFrame) -> tuple[DataFrame, DataFr
     )
     statuses = _resolve(init, events)
 
-    states = _event_states(events, statuses)
-    late_bad = states.where(_bad_events(states)).select("batch_id", "seq").distinct().select(
-        "batch_id", "seq", F.lit(True).alias("_late")
+    states = _event_states(events, statuses).where(_bad_events(F.col("kind")))
+    collided = states.where(F.col("kind") == "occ").select("batch_id", "seq")
+    unmet = (
+        states.where(F.col("kind") == "req")
+        .select("batch_id", F.col("space").alias("parent"), F.col("key").alias("value"))
+        .join(unresolved, ["batch_id", "parent", "value"])
+        .select("batch_id", "seq")
     )
+    late_bad = collided.unionByName(unmet).distinct().select("batch_id", "seq", F.lit(True).alias("_late"))
     tuples = facts.join(late_bad, ["batch_id", "seq"], "left").withColumn(
         "_tuple_bad", F.col("bad_alone") | F.coalesce(F.col("_late"), F.lit(False))
     )
