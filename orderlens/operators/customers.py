@@ -14,7 +14,7 @@ are broken by the grouping key so results are reproducible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import exact_ratio, money_sum, month_label
@@ -209,27 +209,27 @@ def customer_cohort_retention(t: OrderTables) -> DataFrame:
     n_active, retention_percent (n_active x 100 / cohort_size, exact, two
     decimals).  Lines with NULL dates are left out.
 
-    Works on one row per customer and month (the monthly roll-up), so the
-    cohort of each customer is a per-customer minimum and the counts are
-    plain aggregations; no customer's history meets in one task.
+    Works on one row per customer and month: the cohort is a minimum over
+    the customer's own months (a window holding at most one row per month,
+    on rows already partitioned by customer), the counts are an aggregation
+    with a partial step before its shuffle, and a cohort's size is its
+    offset-0 count, read with a window over the few rows of each cohort.
     """
     active = (
         _customer_month_spend(t)
         .where(F.col("_month_start").isNotNull())
         .select("customer_id", "_month_start")
+        .withColumn("_cohort", F.min("_month_start").over(Window.partitionBy("customer_id")))
     )
-    first = active.groupBy("customer_id").agg(F.min("_month_start").alias("_cohort"))
     months = F.year("_month_start") * 12 + F.month("_month_start") - (F.year("_cohort") * 12 + F.month("_cohort"))
-    per_offset = (
-        active.join(first, "customer_id")
-        .groupBy("_cohort", months.alias("months_since"))
-        .agg(F.count(F.lit(1)).alias("n_active"))
+    per_offset = active.groupBy("_cohort", months.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("n_active")
     )
-    sizes = first.groupBy("_cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return per_offset.join(sizes, "_cohort").select(
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(Window.partitionBy("_cohort"))
+    return per_offset.select(
         month_label(F.col("_cohort")).alias("cohort_month"),
-        F.col("months_since").cast("int").alias("months_since"),
-        "cohort_size",
+        "months_since",
+        size.alias("cohort_size"),
         "n_active",
-        exact_ratio(F.col("n_active") * 100, F.col("cohort_size")).alias("retention_percent"),
+        exact_ratio(F.col("n_active") * 100, size).alias("retention_percent"),
     )

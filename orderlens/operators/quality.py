@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from orderlens import schemas
 from orderlens.functions.fields import field_reason
 from orderlens.functions.money import money_sum
-from orderlens.operators.lines import buyer_totals, counted_lines, order_totals
+from orderlens.operators.lines import counted_lines
 from orderlens.sources.tables import OrderTables
 
 
@@ -192,31 +192,36 @@ def orders_without_lines(t: OrderTables) -> DataFrame:
 
 
 def revenue_reconciliation(t: OrderTables) -> DataFrame:
-    """One row of revenue totals taken from four reports, plus the revenue of
+    """One row of revenue totals from four reports, plus the revenue of
     orders with no registered customer.
 
     Laws: total_monthly = total_by_category = total_by_id + anonymous_revenue
-    and total_by_name = total_by_id.  Each total is read from its own report
-    so the check exercises the reports themselves.
+    and total_by_name = total_by_id.  The inputs are read once (the
+    single-pass sales facts: revenue cube and per-order totals) and each
+    total is taken from its report's own roll-up of those facts -- monthly
+    revenue and category ranking from the cube, lifetime value by name and
+    RFM monetary from the per-customer totals.
     """
-    from orderlens.operators.customers import customer_lifetime_value
-    from orderlens.operators.products import top_categories
-    from orderlens.operators.revenue import monthly_revenue
-    from orderlens.operators.rfm import rfm_base
-
+    from orderlens.operators.customers import customer_lifetime_value_of
+    from orderlens.operators.lines import buyer_totals_of, customer_totals_of, sales_facts
+    from orderlens.operators.products import top_categories_of_cube
+    from orderlens.operators.revenue import monthly_revenue_of_cube
+    from orderlens.operators.rfm import rfm_base_of
+
+    cube, orders = sales_facts(t)
+    totals = customer_totals_of(orders, t.customers)
     # Guest orders (NULL customer) are taken by a filter; unregistered ids are
     # found on per-buyer totals, so no join sees one row per order.
-    guests = order_totals(t).where(F.col("customer_id").isNull()).select("amount")
-    unknown = buyer_totals(t).join(t.customers.select("customer_id"), "customer_id", "left_anti").select(
+    guests = orders.where(F.col("customer_id").isNull()).select("amount")
+    unknown = buyer_totals_of(orders).join(t.customers.select("customer_id"), "customer_id", "left_anti").select(
         F.col("monetary").alias("amount")
     )
-    anonymous = guests.unionByName(unknown)
     parts = [
-        ("total_monthly", monthly_revenue(t).select(F.col("revenue").alias("v"))),
-        ("total_by_category", top_categories(t).select(F.col("revenue").alias("v"))),
-        ("total_by_name", customer_lifetime_value(t).select(F.col("lifetime_value").alias("v"))),
-        ("total_by_id", rfm_base(t).select(F.col("monetary").alias("v"))),
-        ("anonymous_revenue", anonymous.select(F.col("amount").alias("v"))),
+        ("total_monthly", monthly_revenue_of_cube(cube).select(F.col("revenue").alias("v"))),
+        ("total_by_category", top_categories_of_cube(cube).select(F.col("revenue").alias("v"))),
+        ("total_by_name", customer_lifetime_value_of(totals).select(F.col("lifetime_value").alias("v"))),
+        ("total_by_id", rfm_base_of(totals).select(F.col("monetary").alias("v"))),
+        ("anonymous_revenue", guests.unionByName(unknown).select(F.col("amount").alias("v"))),
     ]
     long = _union_all([df.select(F.lit(name).alias("k"), "v") for name, df in parts])
     zero = F.lit(0).cast("decimal(24,2)")
