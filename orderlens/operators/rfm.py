@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import money_sum, percent_of
-from orderlens.operators.lines import customer_month_totals, customer_totals, order_totals
+from orderlens.operators.lines import customer_month_totals, customer_names, customer_totals, order_totals
 from orderlens.operators.ranking import approx_tiles, global_ntile
 from orderlens.sources.tables import OrderTables
 
@@ -213,40 +213,29 @@ def rfm_monthly_snapshots(
     monthly = (
         months.withColumn("_m", F.greatest(F.col("month_start"), lo))
         .where(F.col("_m") <= hi)
-        .groupBy("customer_id", "customer_name", "_m")
+        .groupBy("customer_id", "_m")
         .agg(
             F.max("last_order_date").alias("_last"),
             F.sum("n_orders").alias("_orders"),
             money_sum(F.col("amount")).alias("_spend"),
         )
     )
-    starts = monthly.groupBy("customer_id", "customer_name").agg(F.min("_m").alias("_from"))
-    grid = starts.select(
-        "customer_id",
-        "customer_name",
-        F.explode(F.sequence(F.col("_from"), hi, F.expr("INTERVAL 1 MONTH"))).alias("_m"),
-    )
-    # customer_name may be NULL, so it is matched null-safely.
-    series = grid.join(
-        monthly,
-        (grid["customer_id"] == monthly["customer_id"])
-        & grid["customer_name"].eqNullSafe(monthly["customer_name"])
-        & (grid["_m"] == monthly["_m"]),
-        "left",
-    ).select(grid["customer_id"], grid["customer_name"], grid["_m"], "_last", "_orders", "_spend")
-    upto = Window.partitionBy("customer_id", "customer_name").orderBy("_m").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    starts = monthly.groupBy("customer_id").agg(F.min("_m").alias("_from"))
+    every_month = F.sequence(F.col("_from"), hi, F.expr("INTERVAL 1 MONTH"))
+    grid = starts.select("customer_id", F.explode(every_month).alias("_m"))
+    series = grid.join(monthly, ["customer_id", "_m"], "left")
+    upto = Window.partitionBy("customer_id").orderBy("_m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     snapshot = F.last_day(F.col("_m"))
     base = series.select(
         snapshot.alias("snapshot_date"),
         "customer_id",
-        "customer_name",
         F.datediff(snapshot, F.max("_last").over(upto)).alias("recency"),
         F.sum("_orders").over(upto).alias("frequency"),
         F.sum("_spend").over(upto).cast("decimal(24,2)").alias("monetary"),
     )
-    scored = add_scores(base, partition_by=["snapshot_date"])
+    # Names are attached once, after tiling: the three range sorts and their
+    # checkpoints carry only ids and metrics.
+    scored = add_scores(base, partition_by=["snapshot_date"]).join(customer_names(t), "customer_id")
     return scored.select(
         "snapshot_date",
         *RFM_COLUMNS,
