@@ -49,18 +49,22 @@ def parse_batches(batches: DataFrame, target: str) -> DataFrame:
 
 
 def parse_customer_batches(batches: DataFrame) -> DataFrame:
+    """Customer tuples as typed customer rows (see ``parse_batches``)."""
     return parse_batches(batches, "customers")
 
 
 def parse_product_batches(batches: DataFrame) -> DataFrame:
+    """Product tuples as typed catalogue rows (see ``parse_batches``)."""
     return parse_batches(batches, "products")
 
 
 def parse_order_batches(batches: DataFrame) -> DataFrame:
+    """Order tuples as typed order header rows (see ``parse_batches``)."""
     return parse_batches(batches, "orders")
 
 
 def parse_order_item_batches(batches: DataFrame) -> DataFrame:
+    """Order-line tuples as typed order_items rows (see ``parse_batches``)."""
     return parse_batches(batches, "order_items")
 
 
