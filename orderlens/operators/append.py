@@ -51,13 +51,37 @@ REFERENCES = {
 OUTCOME_COLUMNS = ["batch_id", "target", "n_rows", "accepted", "n_bad_rows"]
 
 
+class StoredKeys:
+    """Answers "which of these (table, key) pairs are stored?" by semi-joining
+    each table's key column with the asked keys."""
+
+    def __init__(self, t: OrderTables):
+        self.t = t
+
+    def present(self, pairs: DataFrame) -> DataFrame:
+        """table, key: the pairs of ``pairs`` (table, key) held by a stored row."""
+        found = []
+        for table in TARGETS:
+            pk = schemas.PRIMARY_KEYS[table]
+            wanted = pairs.where(F.col("table") == table).select(F.col("key").alias(pk)).distinct()
+            found.append(
+                self.t.table(table).select(pk).join(wanted, pk, "left_semi").distinct().select(
+                    F.lit(table).alias("table"), F.col(pk).alias("key")
+                )
+            )
+        return reduce(DataFrame.unionByName, found)
+
+
 def _order_key(at: Column, batch_id: Column) -> Column:
     return F.struct(at.alias("at"), batch_id.alias("id"))
 
 
-def judged_tuples(t: OrderTables, batches: DataFrame) -> DataFrame:
+def judged_tuples(keys, batches: DataFrame) -> DataFrame:
     """One row per unique tuple with its per-tuple facts.
 
+    ``keys`` answers which keys the tables already hold (``StoredKeys`` or
+    an index with the same ``present`` method).
+
     Columns: batch_id, seq, target, fields, _at (batch arrival time), valid,
     key, bad_alone (breaks a rule no matter what earlier batches do).
     """
@@ -93,18 +117,10 @@ def judged_tuples(t: OrderTables, batches: DataFrame) -> DataFrame:
         .where(F.col("_n") > 1)
         .select("batch_id", "key", F.lit(True).alias("_repeated"))
     )
-    stored = []
-    for target in TARGETS:
-        pk = schemas.PRIMARY_KEYS[target]
-        wanted = facts.where((F.col("target") == target) & F.col("key").isNotNull()).select(
-            F.col("key").alias(pk)
-        ).distinct()
-        stored.append(
-            t.table(target).select(pk).join(wanted, pk, "left_semi").distinct().select(
-                F.lit(target).alias("target"), F.col(pk).alias("key"), F.lit(True).alias("_stored")
-            )
-        )
-    present = reduce(DataFrame.unionByName, stored)
+    asked = facts.where(F.col("key").isNotNull()).select(F.col("target").alias("table"), "key").distinct()
+    present = keys.present(asked).select(
+        F.col("table").alias("target"), "key", F.lit(True).alias("_stored")
+    )
     facts = facts.join(repeated, ["batch_id", "key"], "left").join(present, ["target", "key"], "left")
     bad_alone = (
         ~F.col("valid")
@@ -117,22 +133,14 @@ def judged_tuples(t: OrderTables, batches: DataFrame) -> DataFrame:
     )
 
 
-def _references(t: OrderTables, facts: DataFrame) -> DataFrame:
+def _references(keys, facts: DataFrame) -> DataFrame:
     """Per tuple reference not satisfied by the tables: batch_id, seq, _at, parent, value."""
     refs = facts.where(F.col("valid")).select(
         "batch_id", "seq", "_at", F.explode("refs").alias("_r")
     ).select("batch_id", "seq", "_at", F.col("_r.parent").alias("parent"), F.col("_r.value").alias("value"))
     refs = refs.where(F.col("value").isNotNull())
-    found = []
-    for parent in ("customers", "orders", "products"):
-        pk = schemas.PRIMARY_KEYS[parent]
-        wanted = refs.where(F.col("parent") == parent).select(F.col("value").alias(pk)).distinct()
-        found.append(
-            t.table(parent).select(pk).join(wanted, pk, "left_semi").distinct().select(
-                F.lit(parent).alias("parent"), F.col(pk).alias("value")
-            )
-        )
-    in_tables = reduce(DataFrame.unionByName, found)
+    asked = refs.select(F.col("parent").alias("table"), F.col("value").alias("key")).distinct()
+    in_tables = keys.present(asked).select(F.col("table").alias("parent"), F.col("key").alias("value"))
     return refs.join(in_tables, ["parent", "value"], "left_anti")
 
 
@@ -219,18 +227,20 @@ def _resolve(statuses: DataFrame, events: DataFrame) -> DataFrame:
     return statuses
 
 
-def judge_batches(t: OrderTables, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+def judge_batches(t: OrderTables, batches: DataFrame, keys=None) -> tuple[DataFrame, DataFrame]:
     """Judge every batch; return (outcomes, accepted tuples).
 
     outcomes: batch_id, target, n_rows, accepted, n_bad_rows (one per batch).
     accepted tuples: batch_id, seq, target, fields, _at of accepted batches.
+    ``keys`` looks up stored keys (default: the tables ``t`` themselves).
     Runs eagerly (the fixpoint loop checkpoints the status table).
     """
     checkpoint_dir_of(batches)
+    keys = keys or StoredKeys(t)
     # The tuple facts and the key events are read in every round of the
     # fixpoint; freeze them once so no round recomputes the scans.
-    facts = judged_tuples(t, batches).checkpoint(eager=True)
-    unresolved = _references(t, facts).checkpoint(eager=True)
+    facts = judged_tuples(keys, batches).checkpoint(eager=True)
+    unresolved = _references(keys, facts).checkpoint(eager=True)
     events = _key_events(facts, unresolved).checkpoint(eager=True)
 
     init = facts.groupBy("batch_id").agg(F.max(F.col("bad_alone")).alias("_bad")).select(

@@ -148,7 +148,7 @@ def apply_batches(spark: SparkSession, root: str, batches: DataFrame, run_id: st
     done = store.read_log(spark, root).select("batch_id")
     pending = batches.join(done, "batch_id", "left_anti")
     current = store.read_store(spark, root)
-    outcomes, accepted = append.judge_batches(current, pending)
+    outcomes, accepted = append.judge_batches(current, pending, store.IndexedKeys(spark, root))
     accepted = accepted.checkpoint(eager=True)
     rows = {target: append.typed_rows(accepted, target) for target in TARGETS}
     derived = derive(current, OrderTables(**rows)) if derive else None

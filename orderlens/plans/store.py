@@ -14,6 +14,13 @@ same way, is written last and is the commit record: readers only see the
 runs that appear in the log, so a run that stopped half-way is invisible
 and is simply redone (its partitions are overwritten) when the same run id
 is replayed.
+
+A key index holds every stored key, (table, key), partitioned by a hash
+bucket of the key: the source keys once, then each run's accepted keys.
+Judging a run looks keys up only in the buckets its own keys fall into --
+a list bounded by the bucket count, which is fixed when the index is built
+(about ``KEYS_PER_BUCKET`` keys per bucket, at most ``MAX_INDEX_BUCKETS``) --
+instead of scanning the key columns of the whole tables.
 """
 
 from __future__ import annotations
@@ -28,6 +35,9 @@ from orderlens import schemas
 from orderlens.sources.tables import OrderTables, conform, read_tables
 
 BASE_RUN = "base"
+# Key-index sizing: about this many keys per bucket, at most this many buckets.
+KEYS_PER_BUCKET = 5_000_000
+MAX_INDEX_BUCKETS = 4096
 LOG_SCHEMA = "batch_id bigint, target string, n_rows int, accepted boolean, n_bad_rows int, _run string"
 
 
@@ -57,14 +67,81 @@ def log_dir(root: str) -> str:
     return f"{root}/batch_log"
 
 
+def key_bucket(key, buckets: int) -> F.Column:
+    """Index bucket of a key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def index_buckets(spark: SparkSession, root: str) -> int:
+    """Bucket count of the root's key index."""
+    return spark.read.parquet(f"{root}/_index").first()["buckets"]
+
+
+def index_dir(root: str) -> str:
+    return f"{root}/key_index"
+
+
+def key_rows(t: OrderTables) -> DataFrame:
+    """table, key for every stored row with a non-NULL key."""
+    frames = []
+    for name in schemas.TABLE_SCHEMAS:
+        pk = schemas.PRIMARY_KEYS[name]
+        frames.append(
+            t.table(name).where(F.col(pk).isNotNull()).select(F.lit(name).alias("table"), F.col(pk).alias("key"))
+        )
+    rows = frames[0]
+    for more in frames[1:]:
+        rows = rows.unionByName(more)
+    return rows
+
+
+def write_index(rows: DataFrame, root: str, run_id: str, buckets: int) -> None:
+    """Write ``rows`` (table, key) as run ``run_id``'s part of the key index,
+    one file per bucket."""
+    bucketed = rows.distinct().withColumn("_bucket", key_bucket(F.col("key"), buckets))
+    bucketed.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(
+        f"{index_dir(root)}/_run={run_id}"
+    )
+
+
 def seed_tables(spark: SparkSession, source: str, root: str) -> None:
-    """Record ``source`` as the root's base tables (once; nothing is copied)."""
+    """Record ``source`` as the root's base tables and index their keys (once;
+    the tables themselves are not copied)."""
+    if not path_exists(spark, f"{root}/_index"):
+        keys = key_rows(read_tables(spark, source))
+        n_keys = keys.count()
+        buckets = max(1, min(MAX_INDEX_BUCKETS, -(-n_keys // KEYS_PER_BUCKET)))
+        write_index(keys, root, BASE_RUN, buckets)
+        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(
+            f"{root}/_index"
+        )
     marker = f"{root}/_source"
     if path_exists(spark, marker):
         return
     spark.createDataFrame([(source,)], "source string").coalesce(1).write.mode("overwrite").parquet(marker)
 
 
+class IndexedKeys:
+    """Stored-key lookups against a root's key index (see the module notes)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def present(self, pairs: DataFrame) -> DataFrame:
+        """table, key: the pairs of ``pairs`` (table, key) that are stored."""
+        count = index_buckets(self.spark, self.root)
+        buckets = [r[0] for r in pairs.select(key_bucket(F.col("key"), count)).distinct().collect()]
+        index = self.spark.read.parquet(index_dir(self.root)).where(F.col("_bucket").isin(buckets))
+        committed = read_log(self.spark, self.root).select("_run").distinct()
+        visible = index.where(F.col("_run") == BASE_RUN).unionByName(index.join(committed, "_run", "left_semi"))
+        return (
+            visible.select("table", "key")
+            .join(pairs.select("table", "key").distinct(), ["table", "key"], "left_semi")
+            .distinct()
+        )
+
+
 def source_of(spark: SparkSession, root: str) -> str:
     """The source folder recorded for ``root``."""
     return spark.read.parquet(f"{root}/_source").first()["source"]
@@ -128,10 +205,20 @@ def write_run(
     outcomes: DataFrame,
     derived: dict[str, DataFrame] | None = None,
 ) -> None:
-    """Write one run: appended rows and derived results first, then its log
-    (the commit record)."""
+    """Write one run: appended rows, derived results and the index of its
+    keys first, then its log (the commit record)."""
     for name, df in rows.items():
         df.write.mode("overwrite").parquet(f"{table_dir(root, name)}/_run={run_id}")
     for name, df in (derived or {}).items():
         df.write.mode("overwrite").parquet(f"{derived_dir(root, name)}/_run={run_id}")
+    keys = [
+        df.where(F.col(schemas.PRIMARY_KEYS[name]).isNotNull()).select(
+            F.lit(name).alias("table"), F.col(schemas.PRIMARY_KEYS[name]).alias("key")
+        )
+        for name, df in rows.items()
+    ]
+    added = keys[0]
+    for more in keys[1:]:
+        added = added.unionByName(more)
+    write_index(added, root, run_id, index_buckets(spark, root))
     outcomes.write.mode("overwrite").parquet(f"{log_dir(root)}/_run={run_id}")

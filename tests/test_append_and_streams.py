@@ -246,3 +246,14 @@ def test_old_feed_file_landing_late_is_read(spark, scratch):
     assert streams.stream_batch_validation(spark, folder, out).count() == 1
     land(second, "insert_batches-002.parquet", 30)
     assert streams.stream_batch_validation(spark, folder, out).count() == 2
+
+
+def test_append_with_many_index_buckets(spark, small_dir, scratch, monkeypatch):
+    from orderlens.plans import store
+
+    # Small buckets so lookups read only some of the index.
+    monkeypatch.setattr(store, "KEYS_PER_BUCKET", 500)
+    assert outcomes(jobs.append_insert_batches(spark, small_dir, scratch)) == judge_folder(small_dir)
+    assert store.index_buckets(spark, scratch) > 8
+    buckets = [p for p in os.listdir(f"{scratch}/key_index/_run=base") if p.startswith("_bucket=")]
+    assert len(buckets) > 8
