@@ -106,12 +106,20 @@ def write_index(rows: DataFrame, root: str, run_id: str, buckets: int) -> None:
 
 def seed_tables(spark: SparkSession, source: str, root: str) -> None:
     """Record ``source`` as the root's base tables and index their keys (once;
-    the tables themselves are not copied)."""
+    the tables themselves are not copied).
+
+    The bucket count follows the number of stored rows (a footer-only count).
+    Tables small enough for a single bucket get no index: looking their key
+    columns up directly costs the same.
+    """
     if not path_exists(spark, f"{root}/_index"):
-        keys = key_rows(read_tables(spark, source))
-        n_keys = keys.count()
-        buckets = max(1, min(MAX_INDEX_BUCKETS, -(-n_keys // KEYS_PER_BUCKET)))
-        write_index(keys, root, BASE_RUN, buckets)
+        base = read_tables(spark, source)
+        n_rows = sum(base.table(name).count() for name in schemas.TABLE_SCHEMAS)
+        buckets = min(MAX_INDEX_BUCKETS, -(-n_rows // KEYS_PER_BUCKET))
+        if buckets > 1:
+            write_index(key_rows(base), root, BASE_RUN, buckets)
+        else:
+            buckets = 0
         spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(
             f"{root}/_index"
         )
@@ -131,6 +139,10 @@ class IndexedKeys:
     def present(self, pairs: DataFrame) -> DataFrame:
         """table, key: the pairs of ``pairs`` (table, key) that are stored."""
         count = index_buckets(self.spark, self.root)
+        if count == 0:
+            from orderlens.operators.append import StoredKeys
+
+            return StoredKeys(read_store(self.spark, self.root)).present(pairs)
         buckets = [r[0] for r in pairs.select(key_bucket(F.col("key"), count)).distinct().collect()]
         index = self.spark.read.parquet(index_dir(self.root)).where(F.col("_bucket").isin(buckets))
         committed = read_log(self.spark, self.root).select("_run").distinct()
@@ -220,5 +232,7 @@ def write_run(
     added = keys[0]
     for more in keys[1:]:
         added = added.unionByName(more)
-    write_index(added, root, run_id, index_buckets(spark, root))
+    buckets = index_buckets(spark, root)
+    if buckets:
+        write_index(added, root, run_id, buckets)
     outcomes.write.mode("overwrite").parquet(f"{log_dir(root)}/_run={run_id}")
