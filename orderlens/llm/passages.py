@@ -74,7 +74,7 @@ def repeated_passages(texts: DataFrame, window: int = WINDOW, kmer: int = KMER)
     """(doc, start, n): runs of windows that also start in a document with a smaller id."""
     edges = repeated_stretches(stretches(texts, word_units, window, kmer))
     first = edges.groupBy("anchor", "span").agg(F.min("doc").alias("first"))
-    sourced = edges.join(first, ["anchor", "span"])
+    sourced = edges.join(written(first, "first-sources"), ["anchor", "span"])
     whole = sourced.where("doc > first").select("doc", "start", "n")
     windows = written(
         _branching_windows(sourced.where("branches and doc = first"), packed(texts), window), "branching-windows"
@@ -85,7 +85,7 @@ def repeated_passages(texts: DataFrame, window: int = WINDOW, kmer: int = KMER)
         .where("first < last")
         .select("anchor", "code", "first")
     )
-    single = windows.join(shared, ["anchor", "code"]).where("doc > first")
+    single = windows.join(written(shared, "shared-windows"), ["anchor", "code"]).where("doc > first")
     return whole.unionByName(single.select("doc", F.col("at").alias("start"), F.lit(1).alias("n")))
 
 

@@ -104,7 +104,7 @@ def repeated_stretches(found: DataFrame) -> DataFrame:
         .where("times > 1")
         .select("anchor", (F.col("low") != F.col("high")).alias("branches"))
     )
-    return written(found.join(kmers, "anchor"), "stretches")
+    return written(found.join(written(kmers, "kmers"), "anchor"), "stretches")
 
 
 def packed(texts: DataFrame) -> DataFrame:

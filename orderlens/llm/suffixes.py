@@ -30,6 +30,7 @@ from orderlens.llm.repeats import (
     stretches,
     unpack,
 )
+from orderlens.llm.storage import written
 
 WINDOW = 100
 KMER = 32
@@ -234,7 +235,7 @@ def repeated_strings(texts: DataFrame, window: int = WINDOW, kmer: int = KMER) -
     with a smaller id or before in the same one."""
     edges = repeated_stretches(stretches(texts, byte_units, window, kmer))
     first = edges.groupBy("anchor", "span").agg(F.min(F.struct("doc", "start")).alias("first"))
-    sourced = edges.join(first, ["anchor", "span"]).withColumn("is_first", F.struct("doc", "start") == F.col("first"))
+    sourced = edges.join(written(first, "first-sources"), ["anchor", "span"]).withColumn("is_first", F.struct("doc", "start") == F.col("first"))
     whole = sourced.where("not is_first").select("doc", "start", "n")
     surroundings = _surroundings(sourced.where("branches and is_first"), texts, window, kmer)
     return whole.unionByName(_repeats_in_shards(surroundings, window))
