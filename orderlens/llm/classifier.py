@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.arrays import Block, Hasher, blocks, hash_words, split_words
 
 SLOTS_BITS = 18
-MAX_TRAINING_ROWS = 40_000
+MAX_TRAINING_ROWS = 20_000
 PASSES = 3
 
 
@@ -49,13 +49,13 @@ def features(block: Block) -> tuple[np.ndarray, np.ndarray]:
 def _shapes(block: Block, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each word with letters and digits levelled, so that rare words share a slot."""
     values = SHAPE_VALUES[block.data]
-    sums = np.concatenate([[0], np.cumsum(values, dtype=np.uint64)])
+    sums = np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))
     kinds = sums[ends] - sums[starts]
     first, last = values[starts] if len(starts) else kinds, values[ends - 1] if len(ends) else kinds
     counts = [(kinds >> np.uint64(16 * k)) & np.uint64(0xFFFF) for k in range(4)]
     code = np.zeros(len(starts), dtype=np.uint64)
     for count in counts:
-        code = code * np.uint64(5) + np.minimum(count, 4)
+        code = code * np.uint64(5) + np.minimum(count, np.uint64(4))
     code = code * np.uint64(31) + np.log2(first.astype(np.float64) + 1).astype(np.uint64)
     code = code * np.uint64(67) + np.log2(last.astype(np.float64) + 1).astype(np.uint64)
     return (code + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
@@ -79,7 +79,7 @@ def _normalised(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct slots with values of unit length, damped for repeated n-grams."""
     slot, times = np.unique(slots, return_counts=True)
     value = np.sqrt(times)
-    return slot, value / np.sqrt(times.sum()) if len(slot) else value
+    return slot.astype(np.int32), (value / np.sqrt(max(len(slots), 1))).astype(np.float32)
 
 
 def train(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings(), passes: int = PASSES) -> np.ndarray:
@@ -106,13 +106,14 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings(),
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = MAX_TRAINING_ROWS) -> np.ndarray:
-    """Learn from the labelled texts, from a random ``max_rows`` of them if there are more.
+    """Learn from the labelled texts; from a random share of them, about ``max_rows``, if there are more.
 
     The bounded sample is trained in one task; rows without a label are left out."""
     rows = labelled.where(F.col(label).isNotNull()).select(
         F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label")
     )
-    sample = rows.withColumn("draw", F.xxhash64("text", "label")).orderBy("draw", "label").limit(max_rows)
+    share = max_rows / max(rows.count(), 1)
+    sample = rows.where(F.pmod(F.xxhash64("text", "label"), F.lit(1_000_000)) < share * 1_000_000)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = list(batches)
@@ -121,7 +122,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", max_rows:
             weights = train(table["text"], table["label"].to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary())], names=["weights"])
 
-    learnt = sample.select("text", "label").coalesce(1).mapInArrow(learn, "weights binary").collect()
+    learnt = sample.repartition(1).mapInArrow(learn, "weights binary").collect()
     if not learnt:
         return np.zeros((1 << SLOTS_BITS) + 1, dtype=np.float32)
     return np.frombuffer(bytes(learnt[0].weights), dtype=np.float32)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, passages, quality, secrets, suffixes
+from orderlens.llm import bpe, classifier, passages, quality, secrets, similar, suffixes
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,23 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secrets.describe(known), 256).alias("base_sha256"),
         secrets.describe(F.col("spans")).alias("spans"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id that it reaches by links of 90 % similarity."""
+    return similar.similar_documents(_table(spark, folder, "documents"))
+
+
+def fold(doc_id: str, folds: int) -> Column:
+    """The fold of a document, by the checksum of its id as text."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learnt from the labelled ones outside the held-out fold."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    labelled = labels.where(fold("doc_id", 3) != 1).select("doc_id", F.col("quality").alias("label"))
+    weights = classifier.fit(documents.select("doc_id", "text").join(labelled, "doc_id"))
+    return classifier.score(documents, weights).select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
