@@ -194,13 +194,14 @@ def similar_documents(
     sets = written(every.where("n > 0").groupBy(*same).agg(F.min("doc").alias("first")), "sets")
     distinct = written(packed(texts).join(sets.select(F.col("first").alias("doc")), "doc"), "distinct-texts")
     keys = written(_keys(distinct, size, percent), "sketch-keys")
-    met = keys.groupBy("key").agg(
-        F.count("*").alias("size"), F.min("doc").alias("first"), F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("who")
-    )
-    # the same documents often meet at many words; one meeting is enough
-    meetings = written(met.where("size > 1").groupBy("size", "first", "who").agg(F.min("key").alias("key")), "meetings")
+    met = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("doc").alias("first")).where("size > 1")
+    # similar documents meet at many words, mostly with the same first document; these
+    # meetings become one, so that a text travels once for all of them
+    guests = keys.join(written(met.select("key", "first"), "meetings"), "key").select("doc", F.col("first").alias("key"))
+    guests = written(guests.distinct(), "guests")
+    sizes = guests.groupBy("key").agg(F.ceil(F.count("*") / MEETING).cast("int").alias("parts"))
     invited = (
-        keys.join(meetings.select("key", F.ceil(F.col("size") / MEETING).cast("int").alias("parts")), "key")
+        guests.join(written(sizes, "meeting-sizes"), "key")
         .groupBy("doc")
         .agg(F.collect_list(F.struct("key", "parts")).alias("invited"))
     )
