@@ -105,15 +105,20 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings(),
     return _weights(z, n, settings).astype(np.float32)
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = MAX_TRAINING_ROWS) -> np.ndarray:
-    """Learn from the labelled texts; from a random share of them, about ``max_rows``, if there are more.
-
-    The bounded sample is trained in one task; rows without a label are left out."""
-    rows = labelled.where(F.col(label).isNotNull()).select(
-        F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label")
-    )
-    share = max_rows / max(rows.count(), 1)
-    sample = rows.where(F.pmod(F.xxhash64("text", "label"), F.lit(1_000_000)) < share * 1_000_000)
+def fit(
+    docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "label",
+    max_rows: int = MAX_TRAINING_ROWS,
+) -> np.ndarray:
+    """Learn from the texts of ``docs`` that ``labels`` (key, label) marks with 0 or 1.
+
+    If there are more than ``max_rows`` labels, a random share of them is used.  This bound
+    lets the labels be sent to the texts, and the sample be trained in one task.  Rows
+    without a key or label are left out."""
+    labels = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).dropna()
+    share = max_rows / max(labels.count(), 1)
+    chosen = labels.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share * 1_000_000).limit(max_rows)
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    sample = texts.join(F.broadcast(chosen), "key")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = list(batches)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, classifier, passages, quality, secrets, similar, suffixes
+from orderlens.llm import bpe, classifier, compression, passages, quality, secrets, similar, suffixes
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,7 +69,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones outside the held-out fold."""
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     labelled = labels.where(fold("doc_id", 3) != 1).select("doc_id", F.col("quality").alias("label"))
-    weights = classifier.fit(documents.select("doc_id", "text").join(labelled, "doc_id"))
+    weights = classifier.fit(documents, labelled)
     return classifier.score(documents, weights).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def compression_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a byte model of those outside the held-out fold."""
+    documents = _table(spark, folder, "documents")
+    scored = compression.score_texts(documents, documents.where(fold("doc_id", 5) != 1))
+    return scored.select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), *scored.columns[1:])
