@@ -24,7 +24,7 @@ from orderlens.llm.repeats import identified, packed, restored_id, unpack
 from orderlens.llm.storage import written
 
 ORDER = 5
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 48 << 20
 #: A symbol takes 9 bits: 0 is the border of a text, others are bytes plus one.
 BITS = 9
 SYMBOLS = 257

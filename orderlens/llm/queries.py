@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, classifier, compression, passages, quality, secrets, similar, suffixes
+from orderlens.llm import bpe, classifier, compression, leaks, lines, passages, quality, secrets, similar, suffixes
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,13 @@ def compression_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     scored = compression.score_texts(documents, documents.where(fold("doc_id", 5) != 1))
     return scored.select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), *scored.columns[1:])
+
+
+def line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier line equals or resembles."""
+    return lines.remove_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "lines_removed", "text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents contain, with the place and the number of changed words."""
+    return leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
