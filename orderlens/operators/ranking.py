@@ -178,13 +178,16 @@ def approx_tiles(df: DataFrame, k: int, specs, accuracy: int = 10000) -> DataFra
     for metric, name, descending, nulls_first, nn, bounds, inner, in_block in plans:
         cuts = dict(zip(in_block, found.get(name) or []))
         value = F.col(metric)
-        tile = F.lit(1)
+        # Tied values may span several tiles; they all get the middle one.
+        passed = reached = F.lit(0)
         for j, p in enumerate(inner):
             if p < 1:
-                tile = tile + 1
+                passed, reached = passed + 1, reached + 1
             elif j in cuts:
-                past_cut = value < F.lit(cuts[j]) if descending else value > F.lit(cuts[j])
-                tile = tile + F.when(past_cut, 1).otherwise(0)
+                cut = F.lit(cuts[j])
+                passed += F.when(value < cut if descending else value > cut, 1).otherwise(0)
+                reached += F.when(value <= cut if descending else value >= cut, 1).otherwise(0)
+        tile = 1 + F.floor((passed + reached) / 2)
         null_position = 1 if nulls_first else nn + 1
         null_tile = 1 + sum(1 for b in bounds if null_position > b)
         out = out.withColumn(name, F.when(value.isNull(), F.lit(null_tile)).otherwise(tile).cast("int"))

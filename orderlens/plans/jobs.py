@@ -49,7 +49,7 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     frames = []
     for name in LOAD_ORDER:
         file_name = schemas.TABLE_FILES[name]
-        written = spark.read.parquet(f"{out}/{file_name}").where(F.col("_dest") == "quarantine")
+        written = spark.read.schema(judged.schema).parquet(f"{out}/{file_name}").where(F.col("_dest") == "quarantine")
         columns = [f.name for f in schemas.TABLE_SCHEMAS[name].fields]
         frames.append(
             written.select(
@@ -115,7 +115,7 @@ def load_order_tables(spark: SparkSession, path: str, out: str | None = None) ->
         # One pass writes both destinations.  Destination and reason are
         # folder names, so every data file holds exactly the table's columns.
         judged.write.mode("overwrite").partitionBy("_dest", "_reason").parquet(f"{out}/{file_name}")
-        written = spark.read.parquet(f"{out}/{file_name}")
+        written = spark.read.schema(judged.schema).parquet(f"{out}/{file_name}")
         tags = raw.select(F.lit("read").alias("_k")).unionByName(written.select(F.col("_dest").alias("_k")))
         n = {k: F.coalesce(F.sum((F.col("_k") == k).cast("long")), F.lit(0)) for k in ("read", "loaded", "quarantine")}
         summaries.append(
@@ -249,7 +249,9 @@ def churn_risk_export(spark: SparkSession, path: str, out: str | None = None, as
     earlier export) and return the exported rows, highest spend first."""
     out = out or store.default_root(spark, "churn_risk_export", path)
     at_risk = rfm.churn_risk_customers(read_tables(spark, path), as_of).checkpoint(eager=True)
-    at_risk.write.mode("overwrite").option("header", True).csv(out)
+    at_risk.write.mode("overwrite").options(
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(out)
     return at_risk.orderBy(F.col("monetary").desc_nulls_last())
 
 

@@ -181,8 +181,9 @@ def read_store(spark: SparkSession, root: str) -> OrderTables:
 
 
 def run_committed(spark: SparkSession, root: str, run_id: str) -> bool:
-    """Whether run ``run_id`` already wrote its log (its commit record)."""
-    return path_exists(spark, f"{log_dir(root)}/_run={run_id}")
+    """Whether run ``run_id`` finished writing its log.  The folder exists
+    before its data is complete; Spark adds the success marker last."""
+    return path_exists(spark, f"{log_dir(root)}/_run={run_id}/_SUCCESS")
 
 
 def derived_dir(root: str, name: str) -> str:
@@ -192,7 +193,7 @@ def derived_dir(root: str, name: str) -> str:
 def seed_derived(spark: SparkSession, root: str, name: str, df: DataFrame) -> None:
     """Write the starting version of a derived result once."""
     path = f"{derived_dir(root, name)}/_run={BASE_RUN}"
-    if not path_exists(spark, path):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         df.write.mode("overwrite").parquet(path)
 
 

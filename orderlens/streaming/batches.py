@@ -50,12 +50,11 @@ def read_feed(spark: SparkSession, folder: str, files_per_trigger: int | None =
     """
     reader = (
         spark.readStream.schema(schemas.INSERT_BATCHES)
-        .option("pathGlobFilter", FEED_FILES)
         .option("maxFileAge", "36500d")
     )
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{FEED_FILES}")
 
 
 def delta_lines(before: OrderTables, added: OrderTables) -> DataFrame:
@@ -245,18 +244,13 @@ def stream_rfm_segments(
     return store.read_derived(spark, root, "rfm_segments")
 
 
-def stream_batch_validation(
-    spark: SparkSession, path: str, out: str | None = None, redelivery_window: str | None = None
-) -> DataFrame:
+def stream_batch_validation(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Validate feed tuples as they arrive.
 
-    A redelivered (batch_id, seq) counts once.  By default the stream keeps
+    A redelivered (batch_id, seq) counts once.  The stream keeps
     every (batch_id, seq) it has seen in its state store, so no tuple is
-    lost however late it arrives (the state grows with the number of
-    tuples; use a disk-backed state store at scale).  With
-    ``redelivery_window`` (e.g. "7 days") the state is bounded by a
-    watermark on arrival time instead, at the price that a tuple arriving
-    later than the window behind the newest one is dropped.  Each
+    lost however late it arrives.  The state grows with the number of
+    tuples and requires a disk-backed state store at scale.  Each
     micro-batch writes its valid tuples, typed, to ``out/valid/<target>``
     and its bad tuples with reasons to ``out/quarantine``, both under the
     epoch's own folder so a replayed epoch rewrites rather than repeats.
@@ -264,12 +258,7 @@ def stream_batch_validation(
     """
     root = out or store.default_root(spark, "stream_batch_validation", path)
     feed = read_feed(spark, path)
-    if redelivery_window:
-        tuples = feed.withWatermark("received_at", redelivery_window).dropDuplicatesWithinWatermark(
-            ["batch_id", "seq"]
-        )
-    else:
-        tuples = feed.dropDuplicates(["batch_id", "seq"])
+    tuples = feed.dropDuplicates(["batch_id", "seq"])
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.checkpoint(eager=True)

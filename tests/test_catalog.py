@@ -17,10 +17,10 @@ def test_save_and_append(spark):
         r.revenue for r in revenue.monthly_revenue(seed).collect()
     ]
     # A repeated key, a NULL key and an orphan order: nothing is written.
-    bad = from_rows(spark, "order_items", [(7, 1005, 101, 1), (None, 1005, 101, 1), (8, 9999, 101, 1)])
+    bad = from_rows(spark, "order_items", [(7, 505, 1, 1), (None, 505, 1, 1), (20, 9999, 1, 1)])
     found = {(r.rule, r.key_value) for r in append_rows(spark, db, "order_items", bad).collect()}
-    assert found == {("duplicate_key", 7), ("null_key", None), ("orphan", 8)}
+    assert found == {("duplicate_key", 7), ("null_key", None), ("orphan", 20)}
     assert spark.table(f"{db}.order_items").count() == len(SEED_ITEMS)
-    good = from_rows(spark, "order_items", [(8, 1005, 102, 2)])
+    good = from_rows(spark, "order_items", [(21, 505, 2, 2)])
     assert append_rows(spark, db, "order_items", good).count() == 0
     assert spark.table(f"{db}.order_items").count() == len(SEED_ITEMS) + 1

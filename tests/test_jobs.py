@@ -104,14 +104,15 @@ def test_load_refuses_mismatched_files(spark, small_dir, scratch):
     import pytest
 
     folder = f"{scratch}/tables"
-    shutil.copytree(small_dir, folder)
+    os.makedirs(folder)
+    for name in ("customers", "order_headers", "order_items"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{folder}/{name}.parquet")
     spark.read.parquet(f"{small_dir}/products.parquet").withColumnRenamed("price", "unit_price").write.mode(
         "overwrite"
     ).parquet(f"{folder}/products_renamed")
     # Swap in a catalogue file whose price column has another name.
-    os.remove(f"{folder}/products.parquet")
     part = next(p for p in os.listdir(f"{folder}/products_renamed") if p.endswith(".parquet"))
-    shutil.copy(f"{folder}/products_renamed/{part}", f"{folder}/products.parquet")
+    shutil.copyfile(f"{folder}/products_renamed/{part}", f"{folder}/products.parquet")
     with pytest.raises(ValueError, match="expected"):
         jobs.load_order_tables(spark, folder, f"{scratch}/out")
 

@@ -1,76 +1,63 @@
-"""Golden results on the original four-customer seed, worked out by hand."""
+"""Results over the small made-up shop, worked out by hand."""
 
-from decimal import Decimal
+from decimal import Decimal as D
 
 from orderlens.operators import customers, products, revenue, rfm
 
-AS_OF = "2023-09-01"
+AS_OF = "2024-05-01"
 
 
 def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_monthly_revenue_and_growth(seed):
+def test_monthly_revenue_and_growth_skip_months_without_sales(seed):
     assert rows(revenue.mom_growth(seed)) == [
-        ("2023-06", Decimal("170000.00"), None, None),
-        ("2023-07", Decimal("165000.00"), Decimal("170000.00"), Decimal("-2.94")),
-        ("2023-08", Decimal("60000.00"), Decimal("165000.00"), Decimal("-63.64")),
+        ("2024-01", D("182.00"), None, None),
+        ("2024-02", D("82.50"), D("182.00"), D("-54.67")),
+        ("2024-04", D("283.00"), D("82.50"), D("243.03")),
     ]
 
 
-def test_top_products_by_month_keeps_ties(seed):
-    got = sorted(rows(products.top_products_by_month(seed)))
-    assert got == [
-        ("2023-06", "Mobile", "P101", Decimal("60000.00"), 1),
-        ("2023-06", "Mobile", "P102", Decimal("50000.00"), 2),
-        ("2023-06", "Mobile", "P103", Decimal("60000.00"), 1),
-        ("2023-07", "Laptop", "P104", Decimal("70000.00"), 1),
-        ("2023-07", "Laptop", "P105", Decimal("65000.00"), 2),
-        ("2023-07", "Mobile", "P103", Decimal("30000.00"), 3),
-        ("2023-08", "Mobile", "P101", Decimal("60000.00"), 1),
+def test_top_products_by_month(seed):
+    assert sorted(rows(products.top_products_by_month(seed))) == [
+        ("2024-01", "Garden", "Spade", D("61.00"), 2),
+        ("2024-01", "Home", "Lamp", D("41.00"), 3),
+        ("2024-01", "Home", "Rug", D("80.00"), 1),
+        ("2024-02", "Garden", "Hose", D("62.00"), 1),
+        ("2024-02", "Home", "Lamp", D("20.50"), 2),
+        ("2024-04", "Garden", "Hose", D("31.00"), 3),
+        ("2024-04", "Home", "Lamp", D("61.50"), 2),
+        ("2024-04", "Home", "Rug", D("160.00"), 1),
     ]
 
 
 def test_lifetime_value_and_tiers(seed):
     assert rows(customers.customer_lifetime_value(seed)) == [
-        ("C1", Decimal("215000.00")),
-        ("C3", Decimal("70000.00")),
-        ("C4", Decimal("60000.00")),
-        ("C2", Decimal("50000.00")),
+        ("Bo", D("383.00")), ("Cy", D("62.00")), ("Di", D("61.50")), ("Ada", D("41.00"))
     ]
-    tiers = dict((n, c) for n, _, c in rows(customers.customer_value_tiers(seed)))
-    assert tiers == {"C1": "High Value", "C3": "High Value", "C4": "Mid Value", "C2": "Low Value"}
+    tiers = {name: tier for name, _, tier in rows(customers.customer_value_tiers(seed))}
+    assert tiers == {"Bo": "High Value", "Cy": "High Value", "Di": "Mid Value", "Ada": "Low Value"}
 
 
 def test_rfm_scores_and_both_rule_sets(seed):
-    literal = {r.customer_id: r for r in rfm.rfm_segments(seed, AS_OF).collect()}
-    aligned = {r.customer_id: r.customer_segment for r in rfm.rfm_segments_aligned(seed, AS_OF).collect()}
-    expected = {
-        1: (43, 2, Decimal("215000.00"), 2, 1, 1, "Regular Customers", "High Value Customers"),
-        2: (78, 1, Decimal("50000.00"), 4, 2, 4, "At Risk Customers", "At Risk Customers"),
-        3: (58, 1, Decimal("70000.00"), 3, 3, 2, "Regular Customers", "Regular Customers"),
-        4: (22, 1, Decimal("60000.00"), 1, 4, 3, "Loyal Customers", "New Customers"),
+    found = {tuple(r)[:1] + tuple(r)[2:] for r in rfm.rfm_segments(seed, AS_OF).collect()}
+    assert found == {
+        (11, 117, 1, D("41.00"), 4, 2, 4, "At Risk Customers"),
+        (12, 22, 3, D("383.00"), 1, 1, 1, "New Customers"),
+        (13, 80, 1, D("62.00"), 3, 3, 2, "Regular Customers"),
+        (14, 29, 1, D("61.50"), 2, 4, 3, "Regular Customers"),
     }
-    for cid, (rec, freq, mon, r, f, m, lit, ali) in expected.items():
-        row = literal[cid]
-        assert (row.recency, row.frequency, row.monetary) == (rec, freq, mon)
-        assert (row.r_score, row.f_score, row.m_score) == (r, f, m)
-        assert row.customer_segment == lit
-        assert aligned[cid] == ali
+    aligned = {r.customer_id: r.customer_segment for r in rfm.rfm_segments_aligned(seed, AS_OF).collect()}
+    assert aligned == {11: "At Risk Customers", 12: "Loyal Customers", 13: "Regular Customers", 14: "Regular Customers"}
 
 
 def test_all_time_rankings_and_churn(seed):
     assert sorted(rows(products.top_products(seed))) == [
-        ("Laptop", "P104", Decimal("70000.00"), 3),
-        ("Mobile", "P101", Decimal("120000.00"), 1),
-        ("Mobile", "P103", Decimal("90000.00"), 2),
-    ]
-    assert sorted(rows(products.top_categories(seed))) == [
-        ("Laptop", Decimal("135000.00"), 2),
-        ("Mobile", Decimal("260000.00"), 1),
+        ("Garden", "Hose", D("93.00"), 3), ("Home", "Lamp", D("123.00"), 2), ("Home", "Rug", D("240.00"), 1)
     ]
-    assert [r.customer_id for r in rfm.churn_risk_customers(seed, AS_OF).collect()] == [2]
+    assert sorted(rows(products.top_categories(seed))) == [("Garden", D("184.50"), 2), ("Home", D("363.00"), 1)]
+    assert [r.customer_id for r in rfm.churn_risk_customers(seed, AS_OF).collect()] == [11]
 
 
 def test_by_id_variants_match_their_functions(seed):
