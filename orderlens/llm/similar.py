@@ -9,7 +9,7 @@ words, in bands of similar size, and are compared there exactly.  No similar pai
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ SIZE = 3
 PERCENT = 90
 BAND_GROWTH = 1.25
 MEETING = 1000
+#: So many texts are turned into sets at a time.
+SLICE = 256
 
 
 def ngram_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,12 +38,16 @@ def ngram_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
     n = np.maximum(words.counts - size + 1, 0)
     at = ranges(words.offsets[:-1], n)
     codes = np.concatenate([hasher.windows(size)[at], hasher.spans(words.offsets[whole], words.offsets[whole + 1])])
-    doc = np.concatenate([np.repeat(np.arange(len(block)), n), whole])
+    return distinct_sets(codes, np.concatenate([np.repeat(np.arange(len(block)), n), whole]), len(block))
+
+
+def distinct_sets(codes: np.ndarray, doc: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes of each of ``n`` texts in order, and where each text's begin."""
     order = np.lexsort((codes, doc))
     codes, doc = codes[order], doc[order]
     new = np.ones(len(codes), dtype=bool)
     new[1:] = (codes[1:] != codes[:-1]) | (doc[1:] != doc[:-1])
-    return codes[new], np.searchsorted(doc[new], np.arange(len(block) + 1))
+    return codes[new], np.searchsorted(doc[new], np.arange(n + 1))
 
 
 def band_edges() -> np.ndarray:
@@ -131,39 +137,66 @@ def _keys(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.select("doc", "packed").mapInArrow(run, "key long, doc long")
 
 
-def _links(meetings: DataFrame, size: int, percent: int) -> DataFrame:
-    """Compare the documents of each meeting (key, i, j), all of which are in one partition."""
+def _compared(seats: DataFrame, sets_of: Callable[[pa.Array], Iterator[np.ndarray]], percent: int) -> DataFrame:
+    """Compare the texts of each meeting (key, i, j), all of which are in one partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
         meeting = None
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("key", "i", "j", "doc", "part")]
-            for *at, doc, part, data in zip(*columns, batch.column("packed")):
-                if at != meeting:
-                    yield from compare(meeting, waiting)
-                    meeting, waiting = at, []
-                waiting.append((doc, part, data.as_py()))
+            for start in range(0, len(batch), SLICE):
+                some = batch.slice(start, SLICE)
+                columns = [some.column(c).to_pylist() for c in ("key", "i", "j", "doc", "part")]
+                for *at, doc, part, codes in zip(*columns, sets_of(some.column("packed"))):
+                    if at != meeting:
+                        yield from compare(meeting, waiting)
+                        meeting, waiting = at, []
+                    waiting.append((part, doc, codes))
         yield from compare(meeting, waiting)
 
     def compare(meeting: list | None, rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         if len(rows) < 2:
             return
         _, i, j = meeting
-        rows.sort(key=lambda r: (r[1], r[0]))
-        sets = []
-        for block in blocks(pa.array(unpack(pa.array([r[2] for r in rows], pa.binary())), pa.binary())):
-            codes, offsets = ngram_sets(block, size)
-            sets += [codes[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-        border = sum(r[1] == i for r in rows)
+        rows.sort(key=lambda r: r[:2])
+        sets = [codes for _, _, codes in rows]
+        border = sum(r[0] == i for r in rows)
         if i != j and border in (0, len(rows)):
             return
-        found = linked(sets, None, percent) if i == j else linked(sets[:border], sets[border:], percent)
+        if len(rows) == 2:
+            found = [(0, 1)] if similar(*sets, percent) else []
+        else:
+            found = linked(sets, None, percent) if i == j else linked(sets[:border], sets[border:], percent)
         if found:
-            a, b = zip(*((rows[x][0], rows[y][0]) for x, y in found))
+            a, b = zip(*((rows[x][1], rows[y][1]) for x, y in found))
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    return meetings.mapInArrow(run, "a long, b long")
+    return seats.mapInArrow(run, "a long, b long")
+
+
+def links_of_meetings(
+    guests: DataFrame, texts: DataFrame, sets_of: Callable[[pa.Array], Iterator[np.ndarray]], percent: int
+) -> DataFrame:
+    """Links (a, b) that connect the similar ones among all texts that meet at a key.
+
+    ``guests`` (doc, key) are distinct and written, ``texts`` holds (doc, packed), and ``sets_of``
+    turns packed texts into sets of hashes.  A meeting of many texts is split into blocks that
+    are compared pairwise in separate tasks; only connecting links leave a task.
+    """
+    sizes = guests.groupBy("key").agg(F.ceil(F.count("*") / MEETING).cast("int").alias("parts"))
+    invited = (
+        guests.join(written(sizes, "meeting-sizes"), "key")
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct("key", "parts")).alias("invited"))
+    )
+    seats = texts.join(invited, "doc").select("doc", "packed", F.explode("invited").alias("at"))
+    part = F.pmod(F.xxhash64("doc"), F.col("at.parts")).cast("int")
+    seats = seats.select("doc", "packed", F.col("at.key").alias("key"), F.col("at.parts").alias("parts"), part.alias("part"))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    seats = seats.select("*", other.alias("other")).select(
+        "key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "doc", "part", "packed"
+    )
+    return _compared(seats.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"), sets_of, percent)
 
 
 def similar_documents(
@@ -175,8 +208,7 @@ def similar_documents(
     all their elements or more; component_id is the smallest id that a document reaches by
     links.  A NULL or empty text has no n-grams and no links.  A NULL id counts as the smallest.
 
-    Equal sets are joined by their hash first.  A meeting of many documents is split into
-    blocks that are compared pairwise in separate tasks; only connecting links leave a task.
+    Equal sets are joined by their hash first; the others meet at equal words of their sketches.
     """
     texts = identified(docs, text, doc_id)
 
@@ -199,20 +231,13 @@ def similar_documents(
     # meetings become one, so that a text travels once for all of them
     guests = keys.join(written(met.select("key", "first"), "meetings"), "key").select("doc", F.col("first").alias("key"))
     guests = written(guests.distinct(), "guests")
-    sizes = guests.groupBy("key").agg(F.ceil(F.count("*") / MEETING).cast("int").alias("parts"))
-    invited = (
-        guests.join(written(sizes, "meeting-sizes"), "key")
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("key", "parts")).alias("invited"))
-    )
-    seats = distinct.join(invited, "doc").select("doc", "packed", F.explode("invited").alias("at"))
-    part = F.pmod(F.xxhash64("doc"), F.col("at.parts")).cast("int")
-    seats = seats.select("doc", "packed", F.col("at.key").alias("key"), F.col("at.parts").alias("parts"), part.alias("part"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    seats = seats.select("*", other.alias("other")).select(
-        "key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "doc", "part", "packed"
-    )
-    links = _links(seats.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"), size, percent)
+
+    def sets_of(column: pa.Array) -> Iterator[np.ndarray]:
+        for block in blocks(pa.array(unpack(column), pa.binary())):
+            codes, offsets = ngram_sets(block, size)
+            yield from (codes[a:b] for a, b in zip(offsets[:-1], offsets[1:]))
+
+    links = links_of_meetings(guests, distinct, sets_of, percent)
     roots = components(links)
     classes = sets.join(roots, F.col("first") == F.col("node"), "left").select(
         *same, F.coalesce("root", "first").alias("root")
