@@ -50,9 +50,15 @@ def primary_key_violations(t: OrderTables) -> DataFrame:
 
 
 def orphan_references(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-NULL ``fk`` has no parent row with that ``pk``."""
-    parents = parent.select(F.col(pk).alias(fk)).distinct()
-    return child.where(F.col(fk).isNotNull()).join(parents, fk, "left_anti")
+    """Child rows whose non-NULL ``fk`` has no parent row with that ``pk``.
+
+    The missing values are found first, among the distinct references, so a
+    parent with a large share of all child rows is one row in that join.
+    """
+    missing = child.select(fk).where(F.col(fk).isNotNull()).distinct().join(
+        parent.select(F.col(pk).alias(fk)), fk, "left_anti"
+    )
+    return child.join(missing, fk, "left_semi")
 
 
 def foreign_key_violations(t: OrderTables) -> DataFrame:
@@ -61,6 +67,8 @@ def foreign_key_violations(t: OrderTables) -> DataFrame:
     for child_name, fk, parent_name, pk in schemas.FOREIGN_KEYS:
         child_key = schemas.PRIMARY_KEYS[child_name]
         orphans = orphan_references(t.table(child_name), fk, t.table(parent_name), pk)
+        # an own shuffle of the few orphans lets Spark split a skewed join before it
+        orphans = orphans.select(child_key, fk).repartition(child_key, fk)
         frames.append(
             orphans.groupBy(F.col(child_key).alias("child_key"), F.col(fk).alias("fk_value"))
             .agg(F.count(F.lit(1)).alias("n_rows"))

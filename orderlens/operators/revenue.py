@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import exact_ratio, growth_percent, money_sum, month_label
+from orderlens.functions.money import exact_ratio, growth_percent, money_sum, month_label, percent_of
 from orderlens.operators.lines import counted_lines, order_totals
+from orderlens.schemas import MONEY
 from orderlens.sources.tables import OrderTables
 
 
@@ -130,32 +131,32 @@ def monthly_order_stats(t: OrderTables) -> DataFrame:
     )
 
 
-def approx_monthly_buyers(t: OrderTables, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+def approx_monthly_buyers(t: OrderTables, log_entries: int = 14) -> DataFrame:
     """month, n_buyers_estimate: distinct buyers per month, approximately.
 
-    Each month's buyers are counted with a HyperLogLog++ sketch (relative
-    standard deviation ``rsd``), one fixed-size sketch per month merged
-    across tasks.  Sketches are not exact for small counts, so months whose
-    estimate is below ``exact_below`` are recounted exactly: their orders are
-    few by definition, so the exact pass is cheap, and it is restricted to
-    those months with a semi-join on the (bounded) list of months.
+    One theta sketch of at most ``2**log_entries`` hashes per month, merged
+    across tasks.  A month with fewer buyers than that is counted exactly;
+    beyond, the standard error is about 0.8 %.
     """
-    orders = order_totals(t).select(_month_start(), "customer_id")
-    estimates = orders.groupBy("_month_start").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("estimate")
-    )
-    small = estimates.where(F.col("estimate") < exact_below).select("_month_start")
-    exact = (
-        orders.join(small, orders["_month_start"].eqNullSafe(small["_month_start"]), "left_semi")
-        .groupBy("_month_start")
-        .agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    joined = estimates.join(exact, estimates["_month_start"].eqNullSafe(exact["_month_start"]), "left").select(
-        estimates["_month_start"], estimates["estimate"], exact["exact"]
+    sketch = F.theta_sketch_agg("customer_id", log_entries)
+    return (
+        order_totals(t)
+        .groupBy(_month_start())
+        .agg(F.theta_sketch_estimate(sketch).alias("n_buyers_estimate"))
+        .select(month_label(F.col("_month_start")).alias("month"), "n_buyers_estimate")
     )
-    return joined.select(
-        month_label(F.col("_month_start")).alias("month"),
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("n_buyers_estimate"),
+
+
+def category_share_by_month(t: OrderTables) -> DataFrame:
+    """month, category, revenue, share_percent: each category's part of the month's revenue.
+
+    Exact, rounded once to two decimals half away from zero; NULL when the
+    category has no revenue or the month's revenue is NULL or zero.  The window
+    holds one row per category of a month.
+    """
+    whole = F.sum("revenue").over(Window.partitionBy("month")).cast(MONEY)
+    return monthly_category_revenue(t).select(
+        "month", "category", "revenue", percent_of(F.col("revenue"), whole).alias("share_percent")
     )
 
 

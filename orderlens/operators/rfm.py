@@ -92,6 +92,31 @@ def rfm_base_of(totals: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def repeat_purchase_gap(t: OrderTables, as_of=None) -> DataFrame:
+    """customer_id, median_gap_days, days_since_last, gap_ratio: is a customer later than usual?
+
+    Gaps are the days between consecutive order dates of a customer's counted
+    lines; orders of one day count as one.  A ratio above 1 means that more
+    time than usual has passed since the last order.  With fewer than two
+    dates there is no median and no ratio.  The window holds a customer's
+    distinct order dates, which the calendar bounds.
+    """
+    dates = order_totals(t).where(F.col("customer_id").isNotNull()).select("customer_id", "order_date").distinct()
+    before = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    buyers = (
+        dates.withColumn("_gap", F.datediff("order_date", before))
+        .groupBy("customer_id")
+        .agg(F.percentile("_gap", F.lit(0.5)).alias("median_gap_days"), F.max("order_date").alias("_last"))
+        .withColumn("days_since_last", F.datediff(_as_of_column(as_of), F.col("_last")))
+    )
+    return buyers.join(customer_names(t), "customer_id").select(
+        "customer_id",
+        "median_gap_days",
+        "days_since_last",
+        (F.col("days_since_last") / F.col("median_gap_days")).alias("gap_ratio"),
+    )
+
+
 def score_orders() -> dict[str, list[Column]]:
     """Total orderings behind the three scores (best first)."""
     return {

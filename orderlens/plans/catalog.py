@@ -9,6 +9,8 @@ writes nothing.  Both use Spark's catalog (``CREATE DATABASE``,
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +19,38 @@ from orderlens.sources.tables import OrderTables, conform
 
 
 def table_name(database: str, table: str) -> str:
-    """Qualified catalog name of a logical table (``orders`` is stored as order_headers)."""
-    return f"{database}.{schemas.TABLE_FILES[table]}"
+    """Qualified catalog name of a table."""
+    return f"{database}.{table}"
 
 
-def save_tables(spark: SparkSession, t: OrderTables, database: str, mode: str = "overwrite") -> None:
-    """Create ``database`` if needed and write the four tables under their schemas."""
+def save_tables(spark: SparkSession, t: OrderTables, database: str, folder: str | None = None) -> None:
+    """Create ``database`` if needed and write the four tables under their schemas, replacing
+    earlier ones.  With ``folder``, their files go there instead of the warehouse."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, schema in schemas.TABLE_SCHEMAS.items():
-        conform(t.table(name), schema).write.mode(mode).saveAsTable(table_name(database, name))
+        writer = conform(t.table(name), schema).write.mode("overwrite")
+        if folder:
+            writer = writer.option("path", f"{folder}/{name}")
+        writer.saveAsTable(table_name(database, name))
+
+
+def describe_tables(spark: SparkSession, database: str) -> DataFrame:
+    """table_name, position, column_name, data_type, n_rows, n_values (not NULL) of each stored column."""
+    frames = []
+    for name in schemas.TABLE_SCHEMAS:
+        stored = spark.table(table_name(database, name))
+        columns = [
+            F.struct(
+                F.lit(position).alias("position"),
+                F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("data_type"),
+                F.count(F.lit(1)).alias("n_rows"),
+                F.count(field.name).alias("n_values"),
+            )
+            for position, field in enumerate(stored.schema, 1)
+        ]
+        frames.append(stored.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def read_catalog_tables(spark: SparkSession, database: str) -> OrderTables:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlens import schemas
 from orderlens.functions.fields import TARGETS
 from orderlens.operators import append, customers, lines, products, revenue, rfm
-from orderlens.plans import store
+from orderlens.plans import catalog, store
 from orderlens.plans.reports import REPORT_DATE
 from orderlens.sources.tables import OrderTables, conform, read_insert_batches, read_tables, table_path
 
@@ -170,6 +170,16 @@ def append_insert_batches(spark: SparkSession, path: str, out: str | None = None
     return store.read_log(spark, root).select(*append.OUTCOME_COLUMNS)
 
 
+def save_tables(spark: SparkSession, path: str, out: str | None = None, database: str = "order_tables") -> DataFrame:
+    """Store the four order tables in a catalog database, so that other sessions query them by name.
+
+    Rows are stored as given, under fixed types; a rerun replaces the tables.
+    Returns the stored columns with their types and counts.
+    """
+    catalog.save_tables(spark, read_tables(spark, path), database, out or store.default_root(spark, "save_tables", path))
+    return catalog.describe_tables(spark, database)
+
+
 def report_set(t: OrderTables, as_of: str) -> dict[str, DataFrame]:
     """The reports of the full sales analysis, by name, over one read.
 

@@ -48,6 +48,11 @@ def category_mom_growth(spark: SparkSession, path: str) -> DataFrame:
     return revenue.category_mom_growth(read_tables(spark, path))
 
 
+def category_share_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """Each category's share of the month's revenue in percent."""
+    return revenue.category_share_by_month(read_tables(spark, path))
+
+
 def monthly_order_stats(spark: SparkSession, path: str) -> DataFrame:
     """Per month: n_orders, n_buyers, n_lines, units and revenue of counted lines."""
     return revenue.monthly_order_stats(read_tables(spark, path))
@@ -176,6 +181,11 @@ def rfm_base(spark: SparkSession, path: str, as_of: str = REPORT_DATE) -> DataFr
     return rfm.rfm_base(read_tables(spark, path), as_of)
 
 
+def repeat_purchase_gap(spark: SparkSession, path: str, as_of: str = REPORT_DATE) -> DataFrame:
+    """Each customer's usual gap between orders against the time since the last one."""
+    return rfm.repeat_purchase_gap(read_tables(spark, path), as_of)
+
+
 def rfm_scores(spark: SparkSession, path: str, as_of: str = REPORT_DATE) -> DataFrame:
     """rfm_base columns plus r_score, f_score, m_score quartiles (1 best on all three)."""
     return rfm.rfm_scores(read_tables(spark, path), as_of)

@@ -4,6 +4,7 @@ import uuid
 
 from builders import SEED_CUSTOMERS, SEED_ITEMS, SEED_ORDERS, SEED_PRODUCTS, make_tables
 from orderlens.operators import revenue
+from orderlens.plans import jobs
 from orderlens.plans.catalog import append_rows, read_catalog_tables, save_tables
 from orderlens.sources.tables import from_rows
 
@@ -24,3 +25,17 @@ def test_save_and_append(spark):
     good = from_rows(spark, "order_items", [(21, 505, 2, 2)])
     assert append_rows(spark, db, "order_items", good).count() == 0
     assert spark.table(f"{db}.order_items").count() == len(SEED_ITEMS) + 1
+
+
+def test_saved_tables_are_replaced_and_described(spark, small_dir, tmp_path):
+    db = f"orders_{uuid.uuid4().hex[:8]}"
+    for _ in range(2):
+        found = jobs.save_tables(spark, small_dir, out=str(tmp_path), database=db).collect()
+        spark.sql(f"DROP TABLE {db}.customers")
+    headers = spark.read.parquet(f"{small_dir}/order_headers.parquet")
+    assert [(r.position, r.column_name, r.data_type, r.n_rows) for r in found if r.table_name == "orders"] == [
+        (1, "order_id", "bigint", headers.count()),
+        (2, "customer_id", "bigint", headers.count()),
+        (3, "order_date", "date", headers.count()),
+    ]
+    assert len(found) == 16

@@ -2,7 +2,8 @@
 
 from decimal import Decimal as D
 
-from orderlens.operators import customers, products, revenue, rfm
+from builders import make_tables
+from orderlens.operators import customers, products, quality, revenue, rfm
 
 AS_OF = "2024-05-01"
 
@@ -67,3 +68,31 @@ def test_by_id_variants_match_their_functions(seed):
     assert sorted(rows(products.top_products_by_month(seed, by="id"))) == sorted(
         rows(products.top_products_by_month_by_id(seed))
     )
+
+
+def test_category_shares(seed):
+    assert sorted((m, c, share) for m, c, _, share in rows(revenue.category_share_by_month(seed))) == [
+        ("2024-01", "Garden", D("33.52")),
+        ("2024-01", "Home", D("66.48")),
+        ("2024-02", "Garden", D("75.15")),
+        ("2024-02", "Home", D("24.85")),
+        ("2024-04", "Garden", D("21.73")),
+        ("2024-04", "Home", D("78.27")),
+    ]
+
+
+def test_repeat_purchase_gap(seed):
+    assert sorted(rows(rfm.repeat_purchase_gap(seed, AS_OF))) == [
+        (11, None, 117, None), (12, 40.0, 22, 0.55), (13, None, 80, None), (14, None, 29, None)
+    ]
+
+
+def test_orphans(spark):
+    shop = make_tables(spark, products=[(1, "Lamp", "Home", 20)], orders=[(5, 9, None), (6, None, None)],
+                       items=[(1, 5, 1, 1), (2, 7, 1, 1), (2, 7, 1, 1), (3, 7, 2, 1), (4, None, None, 1)])
+    assert sorted(rows(quality.foreign_key_violations(shop))) == [
+        ("order_headers.customer_id", 5, 9, 1),
+        ("order_items.order_id", 2, 7, 2),
+        ("order_items.order_id", 3, 7, 1),
+        ("order_items.product_id", 3, 2, 1),
+    ]
