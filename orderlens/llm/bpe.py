@@ -15,7 +15,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -143,9 +143,7 @@ class Encoder(dict):
         end = model["end_of_word_suffix"]
         marked = lambda t: t[: -len(end)] + END if t.endswith(end) else t
         self.ids = {marked(t): i for t, i in model["vocab"].items()}
-        merges = [tuple(map(marked, m if isinstance(m, list) else m.split(" "))) for m in model["merges"]]
-        made = {a + b for a, b in merges}
-        self.table = MergeTable(merges, [t for t in self.ids if t not in made])
+        self.merges = [tuple(map(marked, m if isinstance(m, list) else m.split(" "))) for m in model["merges"]]
         tokenizer = Tokenizer.from_str(definition)
         self.normalise = tokenizer.normalizer.normalize_str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
@@ -156,6 +154,12 @@ class Encoder(dict):
         self.text = np.frombuffer(b"".join(table), dtype=np.uint8)
         self.offsets = np.cumsum([0, *map(len, table)])
 
+    @cached_property
+    def table(self) -> MergeTable:
+        """Built at the first text to encode; decoding does without."""
+        made = {a + b for a, b in self.merges}
+        return MergeTable(self.merges, [t for t in self.ids if t not in made])
+
     def __missing__(self, stretch: bytes) -> bytes:
         text = stretch.decode()
         ids = []
