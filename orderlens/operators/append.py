@@ -104,7 +104,7 @@ def judged_tuples(keys, batches: DataFrame) -> DataFrame:
                 "target",
                 "fields",
                 valid.alias("valid"),
-                F.when(valid, typed[0].cast("bigint")).alias("key"),
+                typed[0].cast("bigint").alias("key"),
                 F.when(valid, refs).alias("refs"),
             )
         )

@@ -9,6 +9,7 @@ semi-join against the target table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -78,16 +79,17 @@ def violations_column():
     return expr
 
 
-def batch_type_violations(batches: DataFrame) -> DataFrame:
+def batch_type_violations(batches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """batch_id, seq, target, column_name, reason: one row per tuple and
     failing field, or one 'arity' row for a tuple with the wrong field count.
 
     Redelivered copies give identical violation rows, so the distinct runs on
     the (few) violation rows instead of deduplicating every tuple first.
+    Columns of ``batches`` named in ``keep`` follow.
     """
-    found = batches.select("batch_id", "seq", "target", F.explode(violations_column()).alias("_v"))
+    found = batches.select("batch_id", "seq", "target", *keep, F.explode(violations_column()).alias("_v"))
     return found.select(
-        "batch_id", "seq", "target", F.col("_v.column_name").alias("column_name"), F.col("_v.reason").alias("reason")
+        "batch_id", "seq", "target", F.col("_v.column_name").alias("column_name"), F.col("_v.reason").alias("reason"), *keep
     ).distinct()
 
 

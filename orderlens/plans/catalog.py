@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import schemas
+from orderlens.operators.quality import type_violations
 from orderlens.sources.tables import OrderTables, conform
 
 
@@ -65,14 +66,18 @@ def batch_violations(spark: SparkSession, database: str, table: str, batch: Data
 
     'null_key' and 'duplicate_key' (a key of the batch held by two or more
     rows of stored and new rows together), 'orphan' (a non-NULL reference of
-    the batch with no parent row) and 'too_long' (text over the limit).
+    the batch with no parent row), 'too_long' (text over the limit), and
+    'unparsable' or 'out_of_range' (a value that its column cannot hold).
     Stored rows are only looked up by the batch's keys (semi-joins), so the
     check costs in proportion to the batch, not the table.
     """
     key = schemas.PRIMARY_KEYS[table]
-    batch = conform(batch, schemas.TABLE_SCHEMAS[table])
     stored = spark.table(table_name(database, table))
-    frames = [batch.where(F.col(key).isNull()).select(F.lit("null_key").alias("rule"), F.col(key).alias("key_value"))]
+    frames = [
+        type_violations(batch, table).select(F.col("reason").alias("rule"), "key_value"),
+        batch.where(F.col(key).isNull()).select(F.lit("null_key").alias("rule"), F.lit(None).cast("bigint").alias("key_value")),
+    ]
+    batch = batch.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.TABLE_SCHEMAS[table].fields])
     batch_keys = batch.select(key).where(F.col(key).isNotNull())
     together = stored.select(key).join(batch_keys.distinct(), key, "left_semi").unionByName(batch_keys)
     frames.append(
@@ -87,9 +92,6 @@ def batch_violations(spark: SparkSession, database: str, table: str, batch: Data
         parents = spark.table(table_name(database, parent)).select(F.col(pk).alias(fk))
         orphans = batch.where(F.col(fk).isNotNull()).join(parents, fk, "left_anti")
         frames.append(orphans.select(F.lit("orphan").alias("rule"), F.col(key).alias("key_value")))
-    for column in schemas.TEXT_COLUMNS.get(table, []):
-        too_long = batch.where(F.length(column) > schemas.MAX_TEXT_CHARS)
-        frames.append(too_long.select(F.lit("too_long").alias("rule"), F.col(key).alias("key_value")))
     found = frames[0]
     for more in frames[1:]:
         found = found.unionByName(more)
@@ -103,8 +105,8 @@ def append_rows(spark: SparkSession, database: str, table: str, batch: DataFrame
     batch is frozen with a checkpoint first so the rows checked are the rows
     written.  Assumes one writer per table at a time.
     """
-    frozen = conform(batch, schemas.TABLE_SCHEMAS[table]).checkpoint(eager=True)
+    frozen = batch.checkpoint(eager=True)
     violations = batch_violations(spark, database, table, frozen).checkpoint(eager=True)
     if violations.isEmpty():
-        frozen.write.insertInto(table_name(database, table))
+        conform(frozen, schemas.TABLE_SCHEMAS[table]).write.insertInto(table_name(database, table))
     return violations

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens import schemas
 from orderlens.functions.fields import TARGETS
@@ -37,9 +38,16 @@ def _read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df
 
 
+def _read_judged(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """What ``load_order_tables`` wrote of a table: its columns, _dest and _reason."""
+    tags = [T.StructField(name, T.StringType()) for name in ("_dest", "_reason")]
+    schema = T.StructType([*schemas.TABLE_SCHEMAS[table].fields, *tags])
+    return spark.read.schema(schema).parquet(f"{out}/{schemas.TABLE_FILES[table]}")
+
+
 def read_loaded(spark: SparkSession, out: str, table: str) -> DataFrame:
     """A table loaded by ``load_order_tables``, under its fixed schema."""
-    written = spark.read.parquet(f"{out}/{schemas.TABLE_FILES[table]}")
+    written = _read_judged(spark, out, table)
     return conform(written.where(F.col("_dest") == "loaded"), schemas.TABLE_SCHEMAS[table])
 
 
@@ -49,7 +57,7 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     frames = []
     for name in LOAD_ORDER:
         file_name = schemas.TABLE_FILES[name]
-        written = spark.read.schema(judged.schema).parquet(f"{out}/{file_name}").where(F.col("_dest") == "quarantine")
+        written = _read_judged(spark, out, name).where(F.col("_dest") == "quarantine")
         columns = [f.name for f in schemas.TABLE_SCHEMAS[name].fields]
         frames.append(
             written.select(
@@ -115,7 +123,7 @@ def load_order_tables(spark: SparkSession, path: str, out: str | None = None) ->
         # One pass writes both destinations.  Destination and reason are
         # folder names, so every data file holds exactly the table's columns.
         judged.write.mode("overwrite").partitionBy("_dest", "_reason").parquet(f"{out}/{file_name}")
-        written = spark.read.schema(judged.schema).parquet(f"{out}/{file_name}")
+        written = _read_judged(spark, out, name)
         tags = raw.select(F.lit("read").alias("_k")).unionByName(written.select(F.col("_dest").alias("_k")))
         n = {k: F.coalesce(F.sum((F.col("_k") == k).cast("long")), F.lit(0)) for k in ("read", "loaded", "quarantine")}
         summaries.append(
@@ -139,7 +147,9 @@ def apply_batches(spark: SparkSession, root: str, batches: DataFrame, run_id: st
 
     Batches already in the committed log are skipped, so a redelivered batch
     and a resumed run apply nothing twice; replaying a committed run id does
-    nothing.  ``derive(before, added)``, when given, returns derived results
+    nothing.  A tuple that was not there when its batch was judged cannot
+    join it any more: it is kept, see ``store.read_late_tuples``.
+    ``derive(before, added)``, when given, returns derived results
     (name -> DataFrame) to store with the run, computed from the tables
     before the run and the rows it adds.
     """
@@ -147,6 +157,12 @@ def apply_batches(spark: SparkSession, root: str, batches: DataFrame, run_id: st
         return
     done = store.read_log(spark, root).select("batch_id")
     pending = batches.join(done, "batch_id", "left_anti")
+    kept = store.read_late_tuples(spark, root).where(F.col("_run") != run_id)
+    late = batches.join(done, "batch_id", "left_semi")
+    for known in (store.read_judged_tuples(spark, root), kept):
+        late = late.join(known.select("batch_id", "seq"), ["batch_id", "seq"], "left_anti")
+    late.select(schemas.INSERT_BATCHES.names).write.mode("overwrite").parquet(f"{store.late_dir(root)}/_run={run_id}")
+    pending.select("batch_id", "seq").write.mode("overwrite").parquet(f"{store.tuples_dir(root)}/_run={run_id}")
     current = store.read_store(spark, root)
     outcomes, accepted = append.judge_batches(current, pending, store.IndexedKeys(spark, root))
     accepted = accepted.checkpoint(eager=True)

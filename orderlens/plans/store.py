@@ -30,6 +30,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens import schemas
 from orderlens.sources.tables import OrderTables, conform, read_tables
@@ -166,6 +167,31 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(log_dir(root))
 
 
+def tuples_dir(root: str) -> str:
+    return f"{root}/batch_tuples"
+
+
+def late_dir(root: str) -> str:
+    return f"{root}/late_tuples"
+
+
+def read_judged_tuples(spark: SparkSession, root: str) -> DataFrame:
+    """batch_id, seq of every tuple that a committed run judged."""
+    if not path_exists(spark, tuples_dir(root)):
+        return spark.createDataFrame([], "batch_id bigint, seq int")
+    stored = spark.read.schema("batch_id bigint, seq int, _run string").parquet(tuples_dir(root))
+    return stored.join(read_log(spark, root).select("_run").distinct(), "_run", "left_semi").select("batch_id", "seq")
+
+
+def read_late_tuples(spark: SparkSession, root: str) -> DataFrame:
+    """Tuples that arrived after their batch was judged, as delivered, with the run that met
+    them (``_run``).  They were not applied; deliver them again under a new batch_id."""
+    schema = T.StructType([*schemas.INSERT_BATCHES.fields, T.StructField("_run", T.StringType())])
+    if not path_exists(spark, late_dir(root)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(late_dir(root))
+
+
 def read_store(spark: SparkSession, root: str) -> OrderTables:
     """The appendable tables: the source tables plus every committed run."""
     base = read_tables(spark, source_of(spark, root))

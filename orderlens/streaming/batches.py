@@ -252,7 +252,7 @@ def stream_batch_validation(spark: SparkSession, path: str, out: str | None = No
     lost however late it arrives.  The state grows with the number of
     tuples and requires a disk-backed state store at scale.  Each
     micro-batch writes its valid tuples, typed, to ``out/valid/<target>``
-    and its bad tuples with reasons to ``out/quarantine``, both under the
+    and its bad tuples, as delivered, with reasons to ``out/quarantine``, both under the
     epoch's own folder so a replayed epoch rewrites rather than repeats.
     Returns the quarantine: batch_id, seq, target, column_name, reason.
     """
@@ -263,7 +263,7 @@ def stream_batch_validation(spark: SparkSession, path: str, out: str | None = No
     def process(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.checkpoint(eager=True)
         epoch = f"_epoch={epoch_id:012d}"
-        batch_type_violations(batch).write.mode("overwrite").parquet(f"{root}/quarantine/{epoch}")
+        batch_type_violations(batch, keep=["received_at", "fields"]).write.mode("overwrite").parquet(f"{root}/quarantine/{epoch}")
         for target in TARGETS:
             rows = batch.where((F.col("target") == target) & tuple_is_valid(F.col("fields"), target))
             rows.select("batch_id", "seq", "received_at", *typed_fields(F.col("fields"), target)).write.mode(

@@ -52,7 +52,8 @@ def judge(keys: dict, batches: pd.DataFrame) -> dict:
         for fields in rows.fields:
             fields = list(fields)
             ok = len(fields) == len(kinds) and all(fits(v, k) for v, k in zip(fields, kinds))
-            parsed.append((ok, int(fields[0]) if ok and fields[0] is not None else None, fields))
+            has_key = len(fields) == len(kinds) and fields[0] is not None and fits(fields[0], "bigint")
+            parsed.append((ok, int(fields[0]) if has_key else None, fields))
         counts = Counter(k for _, k, _ in parsed if k is not None)
         bad = 0
         for ok, key, fields in parsed:

@@ -58,6 +58,36 @@ def test_dependent_batches_against_sequential_reference(spark):
     assert [b for b, v in sorted(got.items()) if v[2]] == [1, 2, 3, 6, 7]
 
 
+def test_repeated_key_of_unfit_tuple_counts(spark):
+    # Made-up batch: two tuples share key 7, and one of them has another unfit field.
+    t = make_tables(spark, [], [(10, "P", "C", 5)], [(400, 1, "2024-01-01")], [])
+    at = datetime.datetime(2024, 10, 1)
+    feed = [(1, at, "order_items", 1, ["7", "400", "10", "two"]), (1, at, "order_items", 2, ["7", "400", "10", "2"])]
+    schema = "batch_id long, received_at timestamp, target string, seq int, fields array<string>"
+    assert outcomes(append.batch_outcomes(t, spark.createDataFrame(feed, schema))) == {1: ("order_items", 2, False, 2)}
+
+
+def test_tuples_after_their_batch_are_kept_apart(spark, scratch):
+    from orderlens.plans import store
+
+    # Made-up feed: the second delivery repeats a tuple of batch 1 and adds another to it.
+    t = make_tables(spark, [(1, "Old", None, None, None)], [(10, "P", "C", 5)], [(400, 1, "2024-01-01")], [])
+    for name, file in (("customers", "customers"), ("products", "products"), ("orders", "order_headers"), ("order_items", "order_items")):
+        t.table(name).write.parquet(f"{scratch}/tables/{file}.parquet")
+    root = f"{scratch}/out"
+    store.seed_tables(spark, f"{scratch}/tables", root)
+    at = datetime.datetime(2024, 10, 1)
+    first = (1, at, "customers", 1, ["2", "New", None, None, None])
+    second = (1, at, "customers", 2, ["3", "Late", None, None, None])
+    schema = "batch_id long, received_at timestamp, target string, seq int, fields array<string>"
+    for run, feed in (("a", [first]), ("b", [first, second]), ("c", [first, second])):
+        jobs.apply_batches(spark, root, spark.createDataFrame(feed, schema), run)
+    assert outcomes(store.read_log(spark, root).drop("_run")) == {1: ("customers", 1, True, 0)}
+    assert [(r.batch_id, r.seq, r.fields, r._run) for r in store.read_late_tuples(spark, root).collect()] == [
+        (1, 2, ["3", "Late", None, None, None], "b")
+    ]
+
+
 def test_real_feed_matches_sequential_reference(spark, small_dir):
     expected = judge_folder(small_dir)
     got = outcomes(append.batch_outcomes(read_tables(spark, small_dir), read_insert_batches(spark, small_dir)))
@@ -183,6 +213,8 @@ def test_validation_stream_resumes_without_repeats(spark, scratch):
             (2, 1, "customers", "signup_date", "unparsable"): 1,
         }
     )
+    kept = spark.read.parquet(f"{out}/quarantine").where("batch_id = 1").first()
+    assert (kept.fields, kept.received_at) == (["11", "20", "30", "two"], at)
     valid = spark.read.parquet(f"{out}/valid/order_items")
     assert [tuple(r) for r in valid.select("batch_id", "seq", "quantity").collect()] == [(1, 1, 2)]
     # A tuple that arrives a month behind the newest one is still validated.

@@ -22,6 +22,9 @@ def test_save_and_append(spark):
     found = {(r.rule, r.key_value) for r in append_rows(spark, db, "order_items", bad).collect()}
     assert found == {("duplicate_key", 7), ("null_key", None), ("orphan", 20)}
     assert spark.table(f"{db}.order_items").count() == len(SEED_ITEMS)
+    half = spark.createDataFrame([(20, 505, 1, 1.5)], "order_item_id long, order_id long, product_id long, quantity double")
+    assert [tuple(r) for r in append_rows(spark, db, "order_items", half).collect()] == [("unparsable", 20, 1)]
+    assert spark.table(f"{db}.order_items").count() == len(SEED_ITEMS)
     good = from_rows(spark, "order_items", [(21, 505, 2, 2)])
     assert append_rows(spark, db, "order_items", good).count() == 0
     assert spark.table(f"{db}.order_items").count() == len(SEED_ITEMS) + 1
