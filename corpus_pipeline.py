@@ -27,8 +27,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of similar ones."""
-    found = similar.similar_documents(docs)
+    """The first document of each group of those that share 80 % of their five-word sequences."""
+    found = similar.similar_documents(docs, size=5, percent=80)
     later = found.where("component_id != doc_id").select("doc_id")
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
