@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from orderlens.llm import bpe, leaks, lines, quality, similar
 from orderlens.llm.storage import written
 
+#: Column that numbers the rows of a stage, as ids may be missing or shared.
+ROW = "row_number"
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the threshold table."""
@@ -27,10 +30,19 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of those that share 80 % of their five-word sequences."""
-    found = similar.similar_documents(docs, size=5, percent=80)
-    later = found.where("component_id != doc_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """The first document of each group of those that share 80 % of their five-word sequences.
+
+    The first is the one with the smallest doc_id; a NULL id counts as the smallest.  Every row is
+    a document of its own: of rows with the same id (or none) and text one stays, and rows with
+    the same id and different texts are compared like any others.  Texts without words all stay.
+    """
+    rows = written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    found = similar.similar_documents(rows, doc_id=ROW, size=5, percent=80)
+    found = found.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("component"))
+    found = written(found.join(rows.select(ROW, "doc_id"), ROW), "document-groups")
+    groups = found.groupBy("component").agg(F.min(F.struct("doc_id", ROW)).alias("first"), F.count("*").alias("size"))
+    later = found.join(groups.where("size > 1"), "component").where(F.col(ROW) != F.col("first")[ROW]).select(ROW)
+    return rows.join(later, ROW, "left_anti").select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

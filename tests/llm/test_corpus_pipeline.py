@@ -16,3 +16,10 @@ def test_near_duplicates_share_most_five_word_sequences(spark):
     # of 96 five-word sequences, two changed words leave 86 of 106 in common, and three leave 81 of 111
     docs = documents(spark, [(1, numbered()), (2, numbered({30, 60})), (3, numbered({20, 50, 80}))])
     assert {r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
+def test_near_duplicates_of_rows_that_share_an_id_or_have_none(spark):
+    one, two, three, four = (numbered(range(k, 100, 4)) for k in range(4))
+    rows = [(7, one), (7, one), (7, two), (None, three), (None, three), (None, four), (9, two), (3, one)]
+    left = corpus_pipeline.near_duplicates(spark, documents(spark, rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == sorted([(3, one), (7, two), (0, three), (0, four)])
