@@ -29,6 +29,7 @@ Applying batches one after another would run one job per batch.  Instead:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,17 +54,23 @@ OUTCOME_COLUMNS = ["batch_id", "target", "n_rows", "accepted", "n_bad_rows"]
 
 class StoredKeys:
     """Answers "which of these (table, key) pairs are stored?" by semi-joining
-    each table's key column with the asked keys."""
+    each table's key column with the asked keys.
 
-    def __init__(self, t: OrderTables):
+    ``freeze``, when given, stores the asked keys so that Spark knows how few
+    they are and sends them to the tables instead of shuffling the tables.
+    """
+
+    def __init__(self, t: OrderTables, freeze: Callable[[DataFrame], DataFrame] | None = None):
         self.t = t
+        self.freeze = freeze or (lambda df: df)
 
     def present(self, pairs: DataFrame) -> DataFrame:
         """table, key: the pairs of ``pairs`` (table, key) held by a stored row."""
+        pairs = self.freeze(pairs.select("table", "key").distinct())
         found = []
         for table in TARGETS:
             pk = schemas.PRIMARY_KEYS[table]
-            wanted = pairs.where(F.col("table") == table).select(F.col("key").alias(pk)).distinct()
+            wanted = pairs.where(F.col("table") == table).select(F.col("key").alias(pk))
             found.append(
                 self.t.table(table).select(pk).join(wanted, pk, "left_semi").distinct().select(
                     F.lit(table).alias("table"), F.col(pk).alias("key")
@@ -72,19 +79,9 @@ class StoredKeys:
         return reduce(DataFrame.unionByName, found)
 
 
-def _order_key(at: Column, batch_id: Column) -> Column:
-    return F.struct(at.alias("at"), batch_id.alias("id"))
-
-
-def judged_tuples(keys, batches: DataFrame) -> DataFrame:
-    """One row per unique tuple with its per-tuple facts.
-
-    ``keys`` answers which keys the tables already hold (``StoredKeys`` or
-    an index with the same ``present`` method).
-
-    Columns: batch_id, seq, target, fields, _at (batch arrival time), valid,
-    key, bad_alone (breaks a rule no matter what earlier batches do).
-    """
+def typed_tuples(batches: DataFrame) -> DataFrame:
+    """One row per unique tuple: batch_id, seq, target, fields, _at (batch arrival time),
+    valid, key, refs (the parents that a valid tuple names)."""
     tuples = unique_tuples(batches.where(F.col("target").isin(TARGETS)))
     arrival = tuples.groupBy("batch_id").agg(F.min("received_at").alias("_at"))
     frames = []
@@ -108,40 +105,38 @@ def judged_tuples(keys, batches: DataFrame) -> DataFrame:
                 F.when(valid, refs).alias("refs"),
             )
         )
-    facts = reduce(DataFrame.unionByName, frames).join(arrival, "batch_id")
+    return reduce(DataFrame.unionByName, frames).join(arrival, "batch_id")
+
 
+def _references(tuples: DataFrame) -> DataFrame:
+    """Every non-NULL reference of a valid tuple: batch_id, seq, _at, parent, value."""
+    refs = tuples.where(F.col("valid")).select("batch_id", "seq", "_at", F.explode("refs").alias("_r"))
+    return refs.select(
+        "batch_id", "seq", "_at", F.col("_r.parent").alias("parent"), F.col("_r.value").alias("value")
+    ).where(F.col("value").isNotNull())
+
+
+def judged_tuples(tuples: DataFrame, present: DataFrame) -> DataFrame:
+    """The tuples with ``bad_alone``: whether they break a rule no matter what earlier batches do.
+
+    ``present`` holds the (table, key) pairs that the tables already have.
+    """
     repeated = (
-        facts.where(F.col("key").isNotNull())
+        tuples.where(F.col("key").isNotNull())
         .groupBy("batch_id", "key")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .select("batch_id", "key", F.lit(True).alias("_repeated"))
     )
-    asked = facts.where(F.col("key").isNotNull()).select(F.col("target").alias("table"), "key").distinct()
-    present = keys.present(asked).select(
-        F.col("table").alias("target"), "key", F.lit(True).alias("_stored")
-    )
-    facts = facts.join(repeated, ["batch_id", "key"], "left").join(present, ["target", "key"], "left")
+    stored = present.select(F.col("table").alias("target"), "key", F.lit(True).alias("_stored"))
+    facts = tuples.join(repeated, ["batch_id", "key"], "left").join(stored, ["target", "key"], "left")
     bad_alone = (
         ~F.col("valid")
         | F.col("key").isNull()
         | F.coalesce(F.col("_repeated"), F.lit(False))
         | F.coalesce(F.col("_stored"), F.lit(False))
     )
-    return facts.select(
-        "batch_id", "seq", "target", "fields", "_at", "valid", "key", "refs", bad_alone.alias("bad_alone")
-    )
-
-
-def _references(keys, facts: DataFrame) -> DataFrame:
-    """Per tuple reference not satisfied by the tables: batch_id, seq, _at, parent, value."""
-    refs = facts.where(F.col("valid")).select(
-        "batch_id", "seq", "_at", F.explode("refs").alias("_r")
-    ).select("batch_id", "seq", "_at", F.col("_r.parent").alias("parent"), F.col("_r.value").alias("value"))
-    refs = refs.where(F.col("value").isNotNull())
-    asked = refs.select(F.col("parent").alias("table"), F.col("value").alias("key")).distinct()
-    in_tables = keys.present(asked).select(F.col("table").alias("parent"), F.col("key").alias("value"))
-    return refs.join(in_tables, ["parent", "value"], "left_anti")
+    return facts.select("batch_id", "seq", "target", "fields", "_at", "valid", "key", bad_alone.alias("bad_alone"))
 
 
 def _key_events(facts: DataFrame, unresolved: DataFrame) -> DataFrame:
@@ -237,10 +232,17 @@ def judge_batches(t: OrderTables, batches: DataFrame, keys=None) -> tuple[DataFr
     """
     checkpoint_dir_of(batches)
     keys = keys or StoredKeys(t)
-    # The tuple facts and the key events are read in every round of the
-    # fixpoint; freeze them once so no round recomputes the scans.
-    facts = judged_tuples(keys, batches).checkpoint(eager=True)
-    unresolved = _references(keys, facts).checkpoint(eager=True)
+    # The tuples, their facts and the key events are read several times, the
+    # last in every round of the fixpoint; freeze each once.  Own keys and
+    # referenced ones are looked up together, in one pass over each table.
+    tuples = typed_tuples(batches).checkpoint(eager=True)
+    references = _references(tuples)
+    own = tuples.where(F.col("key").isNotNull()).select(F.col("target").alias("table"), "key")
+    asked = own.unionByName(references.select(F.col("parent").alias("table"), F.col("value").alias("key")))
+    present = keys.present(asked).checkpoint(eager=True)
+    facts = judged_tuples(tuples, present).checkpoint(eager=True)
+    parents = present.select(F.col("table").alias("parent"), F.col("key").alias("value"))
+    unresolved = references.join(parents, ["parent", "value"], "left_anti").checkpoint(eager=True)
     events = _key_events(facts, unresolved).checkpoint(eager=True)
 
     init = facts.groupBy("batch_id").agg(F.max(F.col("bad_alone")).alias("_bad")).select(
@@ -257,11 +259,11 @@ def judge_batches(t: OrderTables, batches: DataFrame, keys=None) -> tuple[DataFr
         .select("batch_id", "seq")
     )
     late_bad = collided.unionByName(unmet).distinct().select("batch_id", "seq", F.lit(True).alias("_late"))
-    tuples = facts.join(late_bad, ["batch_id", "seq"], "left").withColumn(
+    judged = facts.join(late_bad, ["batch_id", "seq"], "left").withColumn(
         "_tuple_bad", F.col("bad_alone") | F.coalesce(F.col("_late"), F.lit(False))
     )
     outcomes = (
-        tuples.groupBy("batch_id")
+        judged.groupBy("batch_id")
         .agg(
             F.first("target").alias("target"),
             F.count(F.lit(1)).cast("int").alias("n_rows"),
@@ -270,7 +272,7 @@ def judge_batches(t: OrderTables, batches: DataFrame, keys=None) -> tuple[DataFr
         .join(statuses, "batch_id")
         .select(*OUTCOME_COLUMNS)
     )
-    accepted = tuples.join(statuses.where(F.col("accepted")).select("batch_id"), "batch_id", "left_semi").select(
+    accepted = judged.join(statuses.where(F.col("accepted")).select("batch_id"), "batch_id", "left_semi").select(
         "batch_id", "seq", "target", "fields", "_at"
     )
     return outcomes, accepted

@@ -149,26 +149,29 @@ def apply_batches(spark: SparkSession, root: str, batches: DataFrame, run_id: st
     and a resumed run apply nothing twice; replaying a committed run id does
     nothing.  A tuple that was not there when its batch was judged cannot
     join it any more: it is kept, see ``store.read_late_tuples``.
-    ``derive(before, added)``, when given, returns derived results
+    ``derive(before, added, work)``, when given, returns derived results
     (name -> DataFrame) to store with the run, computed from the tables
-    before the run and the rows it adds.
+    before the run and the rows it adds; ``work`` is a folder for its
+    intermediate tables.
     """
-    if store.run_committed(spark, root, run_id):
+    if run_id in store.committed_runs(spark, root):
         return
     done = store.read_log(spark, root).select("batch_id")
     pending = batches.join(done, "batch_id", "left_anti")
-    kept = store.read_late_tuples(spark, root).where(F.col("_run") != run_id)
     late = batches.join(done, "batch_id", "left_semi")
-    for known in (store.read_judged_tuples(spark, root), kept):
+    for known in (store.read_judged_tuples(spark, root), store.read_late_tuples(spark, root)):
         late = late.join(known.select("batch_id", "seq"), ["batch_id", "seq"], "left_anti")
     late.select(schemas.INSERT_BATCHES.names).write.mode("overwrite").parquet(f"{store.late_dir(root)}/_run={run_id}")
     pending.select("batch_id", "seq").write.mode("overwrite").parquet(f"{store.tuples_dir(root)}/_run={run_id}")
     current = store.read_store(spark, root)
-    outcomes, accepted = append.judge_batches(current, pending, store.IndexedKeys(spark, root))
+    work = store.new_work_dir(root)
+    keys = append.StoredKeys(current, lambda asked: store.write_back(asked, f"{work}/asked_keys"))
+    outcomes, accepted = append.judge_batches(current, pending, keys)
     accepted = accepted.checkpoint(eager=True)
-    rows = {target: append.typed_rows(accepted, target) for target in TARGETS}
-    derived = derive(current, OrderTables(**rows)) if derive else None
-    store.write_run(spark, root, run_id, rows, outcomes.withColumn("_run", F.lit(run_id)), derived)
+    added = store.write_rows(spark, root, run_id, {target: append.typed_rows(accepted, target) for target in TARGETS})
+    derived = derive(current, added, work) if derive else {}
+    store.commit_run(root, run_id, outcomes, derived)
+    store.remove(spark, work)
 
 
 def append_insert_batches(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:

@@ -9,24 +9,20 @@ earlier output (and can resume) while different inputs never mix.
 Appendable tables (used by the batch-append job and the streams) are the
 source tables plus appended runs.  The source folder is never copied: the
 root records its path, and each run of accepted batches writes only its own
-rows, as Parquet partitioned by ``_run``.  The batch log, partitioned the
-same way, is written last and is the commit record: readers only see the
-runs that appear in the log, so a run that stopped half-way is invisible
-and is simply redone (its partitions are overwritten) when the same run id
-is replayed.
-
-A key index holds every stored key, (table, key), partitioned by a hash
-bucket of the key: the source keys once, then each run's accepted keys.
-Judging a run looks keys up only in the buckets its own keys fall into --
-a list bounded by the bucket count, which is fixed when the index is built
-(about ``KEYS_PER_BUCKET`` keys per bucket, at most ``MAX_INDEX_BUCKETS``) --
-instead of scanning the key columns of the whole tables.
+rows, in a folder ``_run=<id>`` of each table.  The batch log, laid out the
+same way, is written last and is the commit record.
+
+A job can stop at any moment, so a folder may hold half of its files.  Spark
+adds a success marker when a write is complete, and every reader here goes by
+``finished_runs``, which lists marked folders only: a run that stopped
+half-way is invisible and is simply redone.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +32,6 @@ from orderlens import schemas
 from orderlens.sources.tables import OrderTables, conform, read_tables
 
 BASE_RUN = "base"
-# Key-index sizing: about this many keys per bucket, at most this many buckets.
-KEYS_PER_BUCKET = 5_000_000
-MAX_INDEX_BUCKETS = 4096
 LOG_SCHEMA = "batch_id bigint, target string, n_rows int, accepted boolean, n_bad_rows int, _run string"
 
 
@@ -52,12 +45,48 @@ def default_root(spark: SparkSession, job: str, source: str) -> str:
     return f"{warehouse.rstrip('/')}/orderlens/{job}/{digest}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The (possibly distributed) file system of ``path``, and the path as it names it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly distributed) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether ``path`` exists on its file system."""
+    fs, found = _file_system(spark, path)
+    return fs.exists(found)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` came to its end."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def finished_runs(spark: SparkSession, folder: str) -> list[str]:
+    """Ids, in order, of the runs that wrote all of their part of ``folder``."""
+    fs, found = _file_system(spark, folder)
+    if not fs.exists(found):
+        return []
+    names = [entry.getPath().getName() for entry in fs.listStatus(found)]
+    runs = [name.removeprefix("_run=") for name in names if name.startswith("_run=")]
+    return sorted(run for run in runs if is_complete(spark, f"{folder}/_run={run}"))
+
+
+def read_runs(spark: SparkSession, folder: str, runs: list[str], schema: T.StructType | str) -> DataFrame:
+    """What the given runs wrote to ``folder``; ``schema`` ends with ``_run``."""
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*(f"{folder}/_run={run}" for run in runs))
+
+
+def write_back(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it again.
+
+    Lineage ends here, and Spark knows how small the result is: it broadcasts
+    a small run's rows to the tables' history rather than shuffling it.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table_dir(root: str, table: str) -> str:
@@ -68,91 +97,34 @@ def log_dir(root: str) -> str:
     return f"{root}/batch_log"
 
 
-def key_bucket(key, buckets: int) -> F.Column:
-    """Index bucket of a key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def tuples_dir(root: str) -> str:
+    return f"{root}/batch_tuples"
 
 
-def index_buckets(spark: SparkSession, root: str) -> int:
-    """Bucket count of the root's key index."""
-    return spark.read.parquet(f"{root}/_index").first()["buckets"]
+def late_dir(root: str) -> str:
+    return f"{root}/late_tuples"
 
 
-def index_dir(root: str) -> str:
-    return f"{root}/key_index"
+def new_work_dir(root: str) -> str:
+    """A folder of its own for a run's intermediate tables, which ``remove`` may delete."""
+    return f"{root}/work/{uuid.uuid4().hex}"
 
 
-def key_rows(t: OrderTables) -> DataFrame:
-    """table, key for every stored row with a non-NULL key."""
-    frames = []
-    for name in schemas.TABLE_SCHEMAS:
-        pk = schemas.PRIMARY_KEYS[name]
-        frames.append(
-            t.table(name).where(F.col(pk).isNotNull()).select(F.lit(name).alias("table"), F.col(pk).alias("key"))
-        )
-    rows = frames[0]
-    for more in frames[1:]:
-        rows = rows.unionByName(more)
-    return rows
-
-
-def write_index(rows: DataFrame, root: str, run_id: str, buckets: int) -> None:
-    """Write ``rows`` (table, key) as run ``run_id``'s part of the key index,
-    one file per bucket."""
-    bucketed = rows.distinct().withColumn("_bucket", key_bucket(F.col("key"), buckets))
-    bucketed.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(
-        f"{index_dir(root)}/_run={run_id}"
-    )
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder.  Only for folders that the calling run has made itself."""
+    fs, found = _file_system(spark, path)
+    fs.delete(found, True)
 
 
-def seed_tables(spark: SparkSession, source: str, root: str) -> None:
-    """Record ``source`` as the root's base tables and index their keys (once;
-    the tables themselves are not copied).
+def derived_dir(root: str, name: str) -> str:
+    return f"{root}/derived/{name}"
 
-    The bucket count follows the number of stored rows (a footer-only count).
-    Tables small enough for a single bucket get no index: looking their key
-    columns up directly costs the same.
-    """
-    if not path_exists(spark, f"{root}/_index"):
-        base = read_tables(spark, source)
-        n_rows = sum(base.table(name).count() for name in schemas.TABLE_SCHEMAS)
-        buckets = min(MAX_INDEX_BUCKETS, -(-n_rows // KEYS_PER_BUCKET))
-        if buckets > 1:
-            write_index(key_rows(base), root, BASE_RUN, buckets)
-        else:
-            buckets = 0
-        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(
-            f"{root}/_index"
-        )
-    marker = f"{root}/_source"
-    if path_exists(spark, marker):
-        return
-    spark.createDataFrame([(source,)], "source string").coalesce(1).write.mode("overwrite").parquet(marker)
-
-
-class IndexedKeys:
-    """Stored-key lookups against a root's key index (see the module notes)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def present(self, pairs: DataFrame) -> DataFrame:
-        """table, key: the pairs of ``pairs`` (table, key) that are stored."""
-        count = index_buckets(self.spark, self.root)
-        if count == 0:
-            from orderlens.operators.append import StoredKeys
-
-            return StoredKeys(read_store(self.spark, self.root)).present(pairs)
-        buckets = [r[0] for r in pairs.select(key_bucket(F.col("key"), count)).distinct().collect()]
-        index = self.spark.read.parquet(index_dir(self.root)).where(F.col("_bucket").isin(buckets))
-        committed = read_log(self.spark, self.root).select("_run").distinct()
-        visible = index.where(F.col("_run") == BASE_RUN).unionByName(index.join(committed, "_run", "left_semi"))
-        return (
-            visible.select("table", "key")
-            .join(pairs.select("table", "key").distinct(), ["table", "key"], "left_semi")
-            .distinct()
-        )
+
+def seed_tables(spark: SparkSession, source: str, root: str) -> None:
+    """Record ``source`` as the root's base tables, once; the tables are not copied."""
+    if not is_complete(spark, f"{root}/_source"):
+        row = spark.createDataFrame([(source,)], "source string")
+        row.coalesce(1).write.mode("overwrite").parquet(f"{root}/_source")
 
 
 def source_of(spark: SparkSession, root: str) -> str:
@@ -160,106 +132,77 @@ def source_of(spark: SparkSession, root: str) -> str:
     return spark.read.parquet(f"{root}/_source").first()["source"]
 
 
-def read_log(spark: SparkSession, root: str) -> DataFrame:
-    """Committed batch outcomes (empty when nothing was applied yet)."""
-    if not path_exists(spark, log_dir(root)):
-        return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(log_dir(root))
-
-
-def tuples_dir(root: str) -> str:
-    return f"{root}/batch_tuples"
+def committed_runs(spark: SparkSession, root: str) -> list[str]:
+    """Runs whose batch log is complete: their rows and results count."""
+    return finished_runs(spark, log_dir(root))
 
 
-def late_dir(root: str) -> str:
-    return f"{root}/late_tuples"
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    """Committed batch outcomes (empty when nothing was applied yet)."""
+    return read_runs(spark, log_dir(root), committed_runs(spark, root), LOG_SCHEMA)
 
 
 def read_judged_tuples(spark: SparkSession, root: str) -> DataFrame:
     """batch_id, seq of every tuple that a committed run judged."""
-    if not path_exists(spark, tuples_dir(root)):
-        return spark.createDataFrame([], "batch_id bigint, seq int")
-    stored = spark.read.schema("batch_id bigint, seq int, _run string").parquet(tuples_dir(root))
-    return stored.join(read_log(spark, root).select("_run").distinct(), "_run", "left_semi").select("batch_id", "seq")
+    schema = "batch_id bigint, seq int, _run string"
+    return read_runs(spark, tuples_dir(root), committed_runs(spark, root), schema).drop("_run")
 
 
 def read_late_tuples(spark: SparkSession, root: str) -> DataFrame:
     """Tuples that arrived after their batch was judged, as delivered, with the run that met
     them (``_run``).  They were not applied; deliver them again under a new batch_id."""
     schema = T.StructType([*schemas.INSERT_BATCHES.fields, T.StructField("_run", T.StringType())])
-    if not path_exists(spark, late_dir(root)):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(late_dir(root))
+    return read_runs(spark, late_dir(root), committed_runs(spark, root), schema)
 
 
 def read_store(spark: SparkSession, root: str) -> OrderTables:
     """The appendable tables: the source tables plus every committed run."""
     base = read_tables(spark, source_of(spark, root))
-    committed = read_log(spark, root).select("_run").distinct()
+    runs = committed_runs(spark, root)
     frames = []
     for name, schema in schemas.TABLE_SCHEMAS.items():
         table = base.table(name)
-        if path_exists(spark, table_dir(root, name)):
-            added = spark.read.parquet(table_dir(root, name)).join(committed, "_run", "left_semi")
-            table = table.unionByName(conform(added, schema))
+        if runs:
+            with_run = T.StructType([*schema.fields, T.StructField("_run", T.StringType())])
+            table = table.unionByName(conform(read_runs(spark, table_dir(root, name), runs, with_run), schema))
         frames.append(table)
     return OrderTables(*frames)
 
 
-def run_committed(spark: SparkSession, root: str, run_id: str) -> bool:
-    """Whether run ``run_id`` finished writing its log.  The folder exists
-    before its data is complete; Spark adds the success marker last."""
-    return path_exists(spark, f"{log_dir(root)}/_run={run_id}/_SUCCESS")
-
-
-def derived_dir(root: str, name: str) -> str:
-    return f"{root}/derived/{name}"
-
-
 def seed_derived(spark: SparkSession, root: str, name: str, df: DataFrame) -> None:
     """Write the starting version of a derived result once."""
     path = f"{derived_dir(root, name)}/_run={BASE_RUN}"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    if not is_complete(spark, path):
         df.write.mode("overwrite").parquet(path)
 
 
 def read_derived(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The latest committed version of a derived result.
+    """The latest committed version of a derived result, the only one read.
 
-    Versions are ``_run`` partitions; a version is visible when it is the
-    base version or its run is in the log.  Run ids sort in run order.
+    A version is visible when it is the base version or its run is in the
+    log.  Run ids sort in run order.
     """
-    versions = spark.read.parquet(derived_dir(root, name))
-    committed = read_log(spark, root).select("_run").distinct()
-    visible = versions.where(F.col("_run") == BASE_RUN).unionByName(versions.join(committed, "_run", "left_semi"))
-    latest = visible.agg(F.max("_run").alias("_run"))
-    return visible.join(latest, "_run").drop("_run")
-
-
-def write_run(
-    spark: SparkSession,
-    root: str,
-    run_id: str,
-    rows: dict[str, DataFrame],
-    outcomes: DataFrame,
-    derived: dict[str, DataFrame] | None = None,
-) -> None:
-    """Write one run: appended rows, derived results and the index of its
-    keys first, then its log (the commit record)."""
-    for name, df in rows.items():
-        df.write.mode("overwrite").parquet(f"{table_dir(root, name)}/_run={run_id}")
-    for name, df in (derived or {}).items():
+    visible = set(committed_runs(spark, root)) & set(finished_runs(spark, derived_dir(root, name)))
+    return spark.read.parquet(f"{derived_dir(root, name)}/_run={max(visible, default=BASE_RUN)}")
+
+
+def remove_derived(spark: SparkSession, root: str, run_id: str) -> None:
+    """Delete one run's version of every derived result.  Only for runs of the calling stream."""
+    fs, found = _file_system(spark, f"{root}/derived")
+    for entry in fs.listStatus(found):
+        fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(entry.getPath(), f"_run={run_id}"), True)
+
+
+def write_rows(spark: SparkSession, root: str, run_id: str, rows: dict[str, DataFrame]) -> OrderTables:
+    """Write the rows that a run appends and return them as written.  They count once
+    ``commit_run`` has written the run's log."""
+    return OrderTables(
+        *(write_back(rows[name], f"{table_dir(root, name)}/_run={run_id}") for name in schemas.TABLE_SCHEMAS)
+    )
+
+
+def commit_run(root: str, run_id: str, outcomes: DataFrame, derived: dict[str, DataFrame]) -> None:
+    """Write a run's derived results, then its log, which makes the run count."""
+    for name, df in derived.items():
         df.write.mode("overwrite").parquet(f"{derived_dir(root, name)}/_run={run_id}")
-    keys = [
-        df.where(F.col(schemas.PRIMARY_KEYS[name]).isNotNull()).select(
-            F.lit(name).alias("table"), F.col(schemas.PRIMARY_KEYS[name]).alias("key")
-        )
-        for name, df in rows.items()
-    ]
-    added = keys[0]
-    for more in keys[1:]:
-        added = added.unionByName(more)
-    buckets = index_buckets(spark, root)
-    if buckets:
-        write_index(added, root, run_id, buckets)
     outcomes.write.mode("overwrite").parquet(f"{log_dir(root)}/_run={run_id}")

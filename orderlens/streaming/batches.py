@@ -57,32 +57,28 @@ def read_feed(spark: SparkSession, folder: str, files_per_trigger: int | None =
     return reader.parquet(f"{folder}/{FEED_FILES}")
 
 
-def delta_lines(before: OrderTables, added: OrderTables) -> DataFrame:
+def delta_lines(before: OrderTables, added: OrderTables, work: str) -> DataFrame:
     """Counted lines that appear when ``added`` is appended to ``before``.
 
-    Accepted rows carry new keys, so the new counted lines split into three
-    disjoint sets: new lines (any order and product), old lines of new
-    orders, and old lines of old orders with new products.  Each old table
-    is first narrowed by a semi-join against the (small) set of new keys, so
-    a run never shuffles the full history.
+    Accepted rows carry new keys, so the new counted lines are the added ones
+    and the old ones that waited for a new order or product.  Old lines,
+    orders and products are narrowed by semi-joins with the run's rows.
+    Those are few, and Spark knows it because they were read from files, so
+    it broadcasts them and shuffles no history.  The result is stored under
+    ``work`` for the same reason.
     """
-    orders = before.orders.unionByName(added.orders)
-    products = before.products.unionByName(added.products)
-    new_lines = added.order_items
-    old_lines_new_orders = before.order_items.join(added.orders.select("order_id"), "order_id", "left_semi")
-    old_lines_new_products = before.order_items.join(added.products.select("product_id"), "product_id", "left_semi")
-    parts = [
-        OrderTables(
-            before.customers,
-            products.join(new_lines.select("product_id"), "product_id", "left_semi"),
-            orders.join(new_lines.select("order_id"), "order_id", "left_semi"),
-            new_lines,
-        ),
-        OrderTables(before.customers, products, added.orders, old_lines_new_orders),
-        OrderTables(before.customers, added.products, before.orders, old_lines_new_products),
+    waited = [
+        before.order_items.join(keys.select(key), key, "left_semi")
+        for keys, key in ((added.orders, "order_id"), (added.products, "product_id"))
     ]
-    found = [counted_lines(p) for p in parts]
-    return found[0].unionByName(found[1]).unionByName(found[2])
+    lines = store.write_back(waited[0].unionByName(waited[1]).unionByName(added.order_items), f"{work}/touched_lines")
+    found = OrderTables(
+        before.customers,
+        before.products.unionByName(added.products).join(lines.select("product_id"), "product_id", "left_semi"),
+        before.orders.unionByName(added.orders).join(lines.select("order_id"), "order_id", "left_semi"),
+        lines,
+    )
+    return store.write_back(counted_lines(found), f"{work}/new_lines")
 
 
 def cube_delta(new_lines: DataFrame) -> DataFrame:
@@ -137,9 +133,17 @@ def merge_buyers(previous: DataFrame, delta: DataFrame) -> DataFrame:
 
 def _run_stream(spark: SparkSession, path: str, root: str, derive=None, files_per_trigger=None) -> None:
     store.seed_tables(spark, path, root)
+    superseded: list[str] = []
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        jobs.apply_batches(spark, root, batch, f"epoch-{epoch_id:012d}", derive)
+        before = store.committed_runs(spark, root)
+        run_id = f"epoch-{epoch_id:012d}"
+        jobs.apply_batches(spark, root, batch, run_id, derive)
+        # results are kept whole per run; of those written here, only the newest two stay
+        if run_id not in before:
+            superseded.append(run_id)
+        if derive and len(superseded) > 2:
+            store.remove_derived(spark, root, superseded.pop(0))
 
     query = (
         read_feed(spark, path, files_per_trigger)
@@ -167,9 +171,9 @@ def _cube_stream(spark: SparkSession, path: str, root: str, files_per_trigger=No
     store.seed_tables(spark, path, root)
     store.seed_derived(spark, root, "revenue_cube", revenue_cube(store.read_store(spark, root)))
 
-    def derive(before: OrderTables, added: OrderTables) -> dict[str, DataFrame]:
+    def derive(before: OrderTables, added: OrderTables, work: str) -> dict[str, DataFrame]:
         previous = store.read_derived(spark, root, "revenue_cube")
-        cube = previous.unionByName(cube_delta(delta_lines(before, added))).groupBy(*CUBE_KEYS).agg(
+        cube = previous.unionByName(cube_delta(delta_lines(before, added, work))).groupBy(*CUBE_KEYS).agg(
             money_sum(F.col("revenue")).alias("revenue")
         )
         return {"revenue_cube": cube}
@@ -234,9 +238,10 @@ def stream_rfm_segments(
         spark, root, "rfm_segments", segments(store.read_derived(spark, root, "buyer_totals"), start.customers)
     )
 
-    def derive(before: OrderTables, added: OrderTables) -> dict[str, DataFrame]:
+    def derive(before: OrderTables, added: OrderTables, work: str) -> dict[str, DataFrame]:
         previous = store.read_derived(spark, root, "buyer_totals")
-        buyers = merge_buyers(previous, buyer_delta(before, delta_lines(before, added))).checkpoint(eager=True)
+        delta = buyer_delta(before, delta_lines(before, added, work))
+        buyers = merge_buyers(previous, delta).checkpoint(eager=True)
         customers = before.customers.unionByName(added.customers)
         return {"buyer_totals": buyers, "rfm_segments": segments(buyers, customers)}
 

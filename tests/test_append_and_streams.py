@@ -6,9 +6,11 @@ import os
 from collections import Counter
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from builders import make_tables
 from sequential import judge, judge_folder
+from orderlens import schemas
 from orderlens.operators import append, products, revenue, rfm
 from orderlens.operators.batches import batch_type_violations
 from orderlens.plans import jobs
@@ -72,8 +74,7 @@ def test_tuples_after_their_batch_are_kept_apart(spark, scratch):
 
     # Made-up feed: the second delivery repeats a tuple of batch 1 and adds another to it.
     t = make_tables(spark, [(1, "Old", None, None, None)], [(10, "P", "C", 5)], [(400, 1, "2024-01-01")], [])
-    for name, file in (("customers", "customers"), ("products", "products"), ("orders", "order_headers"), ("order_items", "order_items")):
-        t.table(name).write.parquet(f"{scratch}/tables/{file}.parquet")
+    land_tables(t, f"{scratch}/tables")
     root = f"{scratch}/out"
     store.seed_tables(spark, f"{scratch}/tables", root)
     at = datetime.datetime(2024, 10, 1)
@@ -280,12 +281,44 @@ def test_old_feed_file_landing_late_is_read(spark, scratch):
     assert streams.stream_batch_validation(spark, folder, out).count() == 2
 
 
-def test_append_with_many_index_buckets(spark, small_dir, scratch, monkeypatch):
+def land_tables(t, folder):
+    """Store a bundle as a folder of exported tables."""
+    for name, file in schemas.TABLE_FILES.items():
+        t.table(name).write.parquet(f"{folder}/{file}.parquet")
+
+
+def test_run_without_its_marker_is_redone(spark, small_dir, scratch):
+    """A stop between the files of the batch log and its marker loses and repeats nothing."""
     from orderlens.plans import store
 
-    # Small buckets so lookups read only some of the index.
-    monkeypatch.setattr(store, "KEYS_PER_BUCKET", 500)
+    want = rows(streams.stream_monthly_revenue(spark, small_dir, scratch))
+    log = outcomes(store.read_log(spark, scratch).drop("_run"))
+    run = store.committed_runs(spark, scratch)[-1]
+    os.remove(f"{scratch}/batch_log/_run={run}/_SUCCESS")
+    epoch = max(int(name) for name in os.listdir(f"{scratch}/_checkpoint/commits") if name.isdigit())
+    for name in (str(epoch), f".{epoch}.crc"):
+        os.remove(f"{scratch}/_checkpoint/commits/{name}")
+    assert store.read_log(spark, scratch).count() == 0
+    assert rows(streams.stream_monthly_revenue(spark, small_dir, scratch)) == want
+    assert outcomes(store.read_log(spark, scratch).drop("_run")) == log == judge_folder(small_dir)
+
+
+def test_half_written_setup_is_redone(spark, small_dir, scratch):
+    os.makedirs(f"{scratch}/_source")
+    os.makedirs(f"{scratch}/batch_log/_run=job-0")
+    os.makedirs(f"{scratch}/tables/orders/_run=job-0")
     assert outcomes(jobs.append_insert_batches(spark, small_dir, scratch)) == judge_folder(small_dir)
-    assert store.index_buckets(spark, scratch) > 8
-    buckets = [p for p in os.listdir(f"{scratch}/key_index/_run=base") if p.startswith("_bucket=")]
-    assert len(buckets) > 8
+
+
+def test_small_runs_are_sent_to_the_history(spark, small_dir, scratch):
+    """Neither the lookup of a run's keys nor the search for waiting lines shuffles the tables."""
+    from orderlens.plans import store
+
+    t = read_tables(spark, small_dir)
+    added = store.write_back(t.orders.limit(20), f"{scratch}/orders")
+    asked = append.StoredKeys(t, lambda df: store.write_back(df, f"{scratch}/asked")).present(
+        added.select(F.lit("order_items").alias("table"), F.col("order_id").alias("key"))
+    )
+    for df in (asked, t.order_items.join(added.select("order_id"), "order_id", "left_semi")):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
