@@ -19,8 +19,9 @@ from pyspark.sql import SparkSession
 
 from orderlens.plans import jobs, reports
 from orderlens.streaming import batches as streams
+from orderlens.streaming import complete
 
-JOB_MODULES = (jobs, streams)
+JOB_MODULES = (jobs, streams, complete)
 REPORT_MODULE = reports
 
 

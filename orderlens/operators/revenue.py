@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import exact_ratio, growth_percent, money_sum, month_label, percent_of
-from orderlens.operators.lines import counted_lines, order_totals
+from orderlens.operators.lines import buyer_totals, counted_lines, order_totals
 from orderlens.schemas import MONEY
 from orderlens.sources.tables import OrderTables
 
@@ -178,3 +178,30 @@ def average_order_value_by_month(t: OrderTables) -> DataFrame:
         exact_ratio(F.col("revenue"), F.col("n_orders")).alias("avg_order_value"),
         exact_ratio(F.col("revenue"), F.col("n_buyers")).alias("revenue_per_buyer"),
     )
+
+
+def revenue_by_region(t: OrderTables) -> DataFrame:
+    """level, state, city, n_customers, n_orders, revenue of registered customers.
+
+    level is 'city' for a row per (state, city), 'state' for a row per state
+    and 'total' for the row over everything; columns above the level are
+    NULL.  Places are compared as stored, and a missing city or state is a
+    place of its own, told apart from the subtotals by its level.
+
+    Orders are first summed per customer, so distinct customers and orders
+    are plain sums on every level and no distinct count is needed.
+    """
+    places = t.customers.select("customer_id", "state", "city").dropDuplicates(["customer_id"])
+    level = F.element_at(F.array(F.lit("city"), F.lit("state"), F.lit("total")), F.grouping("city") + F.grouping("state") + 1)
+    return (
+        buyer_totals(t)
+        .join(places, "customer_id")
+        .rollup("state", "city")
+        .agg(
+            level.alias("level"),
+            F.count(F.lit(1)).alias("n_customers"),
+            F.sum("frequency").alias("n_orders"),
+            money_sum(F.col("monetary")).alias("revenue"),
+        )
+        .select("level", "state", "city", "n_customers", "n_orders", "revenue")
+    )

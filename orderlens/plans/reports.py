@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import batches, customers, lines, products, quality, revenue, rfm
-from orderlens.sources.tables import read_insert_batches, read_tables
+from orderlens.operators import baskets, batches, churn, customers, lines, prices, products, quality, revenue, rfm
+from orderlens.sources.tables import read_insert_batches, read_price_changes, read_tables
 
 # Default report date: the day the stored order exports are reported at.
 REPORT_DATE = "2025-01-01"
+# Churn is predicted from this day, so that the outcome of the following
+# quarter is in the exports and the prediction can be checked.
+PREDICTION_DATE = "2024-06-30"
 
 
 def sales_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -38,6 +41,16 @@ def mom_growth(spark: SparkSession, path: str) -> DataFrame:
     return revenue.mom_growth(read_tables(spark, path))
 
 
+def monthly_revenue_at_sale_price(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly revenue at the prices of the order days, beside that at catalogue prices."""
+    return prices.monthly_revenue_at_sale_price(read_tables(spark, path), read_price_changes(spark, path))
+
+
+def revenue_by_region(spark: SparkSession, path: str) -> DataFrame:
+    """Buying customers, orders and revenue per city and state, with subtotals and a total."""
+    return revenue.revenue_by_region(read_tables(spark, path))
+
+
 def monthly_category_revenue(spark: SparkSession, path: str) -> DataFrame:
     """month, category, revenue per month and category exactly as stored."""
     return revenue.monthly_category_revenue(read_tables(spark, path))
@@ -106,6 +119,11 @@ def shared_product_names(spark: SparkSession, path: str) -> DataFrame:
     return products.shared_product_names(read_tables(spark, path))
 
 
+def products_bought_together(spark: SparkSession, path: str) -> DataFrame:
+    """Every pair of products that shares an order, and how much more often than by chance."""
+    return baskets.products_bought_together(read_tables(spark, path))
+
+
 def unsold_products(spark: SparkSession, path: str) -> DataFrame:
     """product_id, product_name, category, price of catalogue rows that no line of an existing order
     names (quantity and price do not matter)."""
@@ -164,6 +182,11 @@ def non_buying_customers(spark: SparkSession, path: str) -> DataFrame:
     return customers.non_buying_customers(read_tables(spark, path))
 
 
+def churn_prediction(spark: SparkSession, path: str, as_of: str = PREDICTION_DATE) -> DataFrame:
+    """The learnt chance that each customer stops buying after ``as_of``, and whether they did."""
+    return churn.churn_prediction(read_tables(spark, path), as_of)
+
+
 def customer_monthly_spend(spark: SparkSession, path: str) -> DataFrame:
     """customer_id, month, n_orders, spend per buying customer and month."""
     return customers.customer_monthly_spend(read_tables(spark, path))

@@ -63,6 +63,22 @@ INSERT_BATCHES = T.StructType(
     ]
 )
 
+BATCH_MANIFESTS = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("n_tuples", T.IntegerType()),
+    ]
+)
+
+PRICE_CHANGES = T.StructType(
+    [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("price", PRICE),
+    ]
+)
+
 # Logical table name -> schema.  "orders" is the order-header table; on disk
 # it is stored as ``order_headers``.
 TABLE_SCHEMAS = {

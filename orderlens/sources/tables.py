@@ -95,3 +95,8 @@ def read_insert_batches(spark: SparkSession, path: str) -> DataFrame:
     """Scan the insert-batch feed stored as ``insert_batches.parquet`` under ``path``."""
     df = spark.read.parquet(os.path.join(path, "insert_batches.parquet"))
     return conform(df, schemas.INSERT_BATCHES)
+
+
+def read_price_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the dated prices stored as ``price_changes.parquet`` under ``path``."""
+    return conform(spark.read.parquet(os.path.join(path, "price_changes.parquet")), schemas.PRICE_CHANGES)

@@ -12,7 +12,9 @@ import duckdb
 import orderlens
 
 PACKAGE = os.path.dirname(orderlens.__file__)
-TABLES = ["customers", "products", "order_headers", "order_items", "insert_batches"]
+TABLES = [
+    "customers", "products", "order_headers", "order_items", "insert_batches", "price_changes", "batch_manifests",
+]
 
 
 def reference_sql() -> dict[str, str]:
@@ -33,6 +35,8 @@ def norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, datetime.date):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     return v
 
 

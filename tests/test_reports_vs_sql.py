@@ -7,9 +7,10 @@ import pytest
 from oracle import compare, duck, reference_sql
 from orderlens.plans import jobs, reports
 from orderlens.streaming import batches as streams
+from orderlens.streaming import complete
 
 SQL = reference_sql()
-MODULES = [reports, jobs, streams]
+MODULES = [reports, jobs, streams, complete]
 
 
 def runnable(name):
@@ -37,6 +38,10 @@ ODD_SUBSET = [
     "batch_key_violations",
     "parse_order_batches",
     "load_order_tables",
+    "monthly_revenue_at_sale_price",
+    "products_bought_together",
+    "revenue_by_region",
+    "stream_complete_batches",
 ]
 
 
