@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, classifier, compression, leaks, lines, passages, quality, secrets, similar, suffixes
+from orderlens.llm import (
+    audit, bpe, classifier, compression, leaks, lines, passages, quality, resampling, secrets, similar, suffixes, warc,
+)
+from orderlens.llm.storage import shared_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +95,20 @@ def line_removal(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that documents contain, with the place and the number of changed words."""
     return leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, at every step of every order."""
+    return audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of every document for texts like the benchmark's, and the documents drawn by it."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, then read the archive: size and digest of each payload, and where it is stored."""
+    archive = f"{shared_folder(spark)}/web-archive-{uuid.uuid4().hex}"
+    warc.write_archive(_table(spark, folder, "pages"), archive)
+    return warc.read_archive(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
