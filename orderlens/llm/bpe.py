@@ -49,6 +49,7 @@ class MergeTable:
         for token, (rule, a, b) in self.parts.items():
             if a in self.tokens and b in self.tokens and self._stay_apart(a, b, rule):
                 self.tokens.add(token)
+        self.reach = max(map(len, self.tokens), default=0)
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self.tokens:
             self.automaton.add_word(token)
@@ -126,7 +127,7 @@ class MergeTable:
             before = token
             at += len(token)
             if at < size:
-                token = self.longest(piece[at:])
+                token = self.longest(piece[at : at + self.reach])
         return tokens
 
 
@@ -134,7 +135,9 @@ class Encoder(dict):
     """Maps a stretch of text without ASCII white space to its token ids (as 32-bit bytes).
 
     Normalisation and splitting never look across white space, so each stretch is encoded
-    once while it stays in this bounded cache."""
+    once while it stays in this bounded cache.  Its pieces have a cache of their own, as words
+    return in other cases and with other punctuation.  A full cache becomes the older half
+    and starts anew; what is used again moves on, so frequent words are never encoded twice."""
 
     def __init__(self, definition: str):
         super().__init__()
@@ -151,6 +154,9 @@ class Encoder(dict):
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         texts = {**{i: t for t, i in model["vocab"].items()}, **{i: t for t, i in self.special.items()}}
         table = [(texts.get(i, "") + " ").encode() for i in range(max(texts) + 1)]
+        self.older: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.older_pieces: dict[str, bytes] = {}
         self.text = np.frombuffer(b"".join(table), dtype=np.uint8)
         self.offsets = np.cumsum([0, *map(len, table)])
 
@@ -160,21 +166,35 @@ class Encoder(dict):
         made = {a + b for a, b in self.merges}
         return MergeTable(self.merges, [t for t in self.ids if t not in made])
 
+    def piece(self, piece: str) -> bytes:
+        """Token ids of one piece of normalised text."""
+        coded = self.pieces.get(piece)
+        if coded is None:
+            coded = self.older_pieces.get(piece)
+            if coded is None:
+                coded = array("i", [self.ids[t] for t in self.table.encode(piece + END)]).tobytes()
+            if len(self.pieces) >= CACHED_PIECES:
+                self.older_pieces, self.pieces = self.pieces, {}
+            self.pieces[piece] = coded
+        return coded
+
     def __missing__(self, stretch: bytes) -> bytes:
-        text = stretch.decode()
-        ids = []
-        for part in self.specials.split(text) if self.specials and "<" in text else [text]:
-            if part in self.special:
-                ids.append(self.special[part])
-            elif part.isascii() and part.isprintable():
-                for piece in ASCII_PIECES.findall(part.lower()):
-                    ids += [self.ids[t] for t in self.table.encode(piece + END)]
-            else:
-                for piece, _ in self.split(self.normalise(part)):
-                    ids += [self.ids[t] for t in self.table.encode(piece + END)]
+        coded = self.older.get(stretch)
+        if coded is None:
+            text = stretch.decode()
+            found = []
+            for part in self.specials.split(text) if self.specials and "<" in text else [text]:
+                if part in self.special:
+                    found.append(array("i", [self.special[part]]).tobytes())
+                elif part.isascii() and part.isprintable():
+                    found += map(self.piece, ASCII_PIECES.findall(part.lower()))
+                else:
+                    found += [self.piece(piece) for piece, _ in self.split(self.normalise(part))]
+            coded = b"".join(found)
         if len(self) >= CACHED_PIECES:
+            self.older = dict(self)
             self.clear()
-        coded = self[stretch] = array("i", ids).tobytes()
+        self[stretch] = coded
         return coded
 
     def encode(self, text: bytes) -> bytes:
