@@ -10,20 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import bpe, leaks, lines, quality, similar
-from orderlens.llm.storage import written
+from orderlens.llm.storage import free_name, written
 
-#: Column that numbers the rows of a stage, as ids may be missing or shared.
-ROW = "row_number"
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a number each, and the name of its column: ids may be missing or shared.
+
+    They are written, as a number must not change when a task is run again."""
+    row = free_name(docs, "row_number")
+    return written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the threshold table."""
+    """Documents that pass the threshold table.  Each row is judged by its text alone; NULL and
+    empty texts fail, and repeated rows all pass or all fail."""
     return quality.keep_good(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one has; those with no words left go."""
-    cut = lines.remove_repeated_lines(docs.withColumn("n_chars", F.col("n_chars").cast("long")))
+    """Documents without lines that an earlier row has; those with no words left go.
+
+    Every row is a document of its own, whatever its id, and rows count as earlier in the order
+    in which they are stored.  Of repeated rows, the first keeps its lines.  Texts that lose
+    nothing stay as they are, NULL and empty ones included."""
+    rows, row = _numbered(docs.withColumn("n_chars", F.col("n_chars").cast("long")))
+    cut = lines.remove_repeated_lines(rows, doc_id=row)
     left = cut.where((F.col("lines_removed") == 0) | F.col("text").rlike(quality.WORD))
     changed = F.when(F.col("lines_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", changed).select(docs.columns)
@@ -36,24 +47,24 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     a document of its own: of rows with the same id (or none) and text one stays, and rows with
     the same id and different texts are compared like any others.  Texts without words all stay.
     """
-    rows = written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
-    found = similar.similar_documents(rows, doc_id=ROW, size=5, percent=80)
-    found = found.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("component"))
-    found = written(found.join(rows.select(ROW, "doc_id"), ROW), "document-groups")
-    groups = found.groupBy("component").agg(F.min(F.struct("doc_id", ROW)).alias("first"), F.count("*").alias("size"))
-    later = found.join(groups.where("size > 1"), "component").where(F.col(ROW) != F.col("first")[ROW]).select(ROW)
-    return rows.join(later, ROW, "left_anti").select(docs.columns)
+    rows, row = _numbered(docs)
+    found = similar.similar_documents(rows, doc_id=row, size=5, percent=80)
+    found = found.select(F.col("doc_id").alias(row), F.col("component_id").alias("component"))
+    found = written(found.join(rows.select(row, "doc_id"), row), "document-groups")
+    groups = found.groupBy("component").agg(F.min(F.struct("doc_id", row)).alias("first"), F.count("*").alias("size"))
+    later = found.join(groups.where("size > 1"), "component").where(F.col(row) != F.col("first")[row]).select(row)
+    return rows.join(later, row, "left_anti").select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    leaked = leaks.find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item.  Each row is judged by its text alone; NULL and
+    empty texts stay, and repeated rows all stay or all go."""
+    return leaks.without_leaks(docs, spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids and the text that they decode to."""
+    """doc_id, token ids and the text that they decode to, one row for each row of ``docs``.
+    NULL and empty texts have no tokens."""
     return bpe.decode(bpe.encode(docs))
 
 

@@ -25,6 +25,8 @@ from orderlens.llm.storage import written
 
 ORDER = 5
 CHUNK_BYTES = 48 << 20
+#: So many texts are unpacked at a time.
+SLICE = 256
 #: A symbol takes 9 bits: 0 is the border of a text, others are bytes plus one.
 BITS = 9
 SYMBOLS = 257
@@ -87,6 +89,32 @@ def _counted(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times)], names=["key", "times"])
 
 
+class KeySet:
+    """Distinct keys, merged as soon as those not yet merged outweigh them."""
+
+    def __init__(self):
+        self.parts: list[np.ndarray] = []
+        self.waiting = 0
+
+    def add(self, keys: np.ndarray) -> None:
+        self.parts.append(np.unique(keys))
+        self.waiting += len(self.parts[-1])
+        if self.waiting > 2 * len(self.parts[0]) + (1 << 20):
+            self.keys()
+
+    def keys(self) -> np.ndarray:
+        self.parts, self.waiting = [np.unique(np.concatenate(self.parts))], 0
+        return self.parts[0]
+
+
+def packed_blocks(column: pa.Array) -> Iterator[Block]:
+    """Blocks of packed texts, unpacked a few at a time; ``first`` counts from the first text."""
+    for start in range(0, len(column), SLICE):
+        for block in blocks(pa.array(unpack(column.slice(start, SLICE)), pa.binary())):
+            block.first += start
+            yield block
+
+
 class Level:
     """All contexts of one length with the symbols that followed them."""
 
@@ -193,16 +221,17 @@ def score_texts(
     dealt = packed(texts).withColumn("chunk", chunk)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[np.ndarray]] = {}
+        held: dict[int, KeySet] = {}
         for batch in batches:
             chunks = batch.column("chunk").to_numpy(zero_copy_only=False)
             for c in np.unique(chunks):
-                own = batch.column("packed").filter(pa.array(chunks == c))
-                for block in blocks(pa.array(unpack(own), pa.binary())):
+                own = held.setdefault(int(c), KeySet())
+                for block in packed_blocks(batch.column("packed").filter(pa.array(chunks == c))):
                     strings, _, words, _ = text_keys(block, order)
-                    held.setdefault(int(c), []).append(np.unique(np.concatenate([strings, words])))
-        for c, keys in held.items():
-            keys = np.unique(np.concatenate(keys))
+                    own.add(strings)
+                    own.add(words)
+        for c, own in held.items():
+            keys = own.keys()
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), c)), pa.array(keys)], names=["chunk", "key"])
 
     asked = written(dealt.repartition("chunk").mapInArrow(ask, "chunk long, key long"), "asked-keys")
@@ -216,12 +245,13 @@ def score_texts(
     answers = asked.join(written(values, "values"), "key")
 
     def score(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
-        order_ = np.argsort(answers["key"].to_numpy())
-        keys, values = answers["key"].to_numpy()[order_], answers["value"].to_numpy()[order_]
+        keys = answers["key"].to_numpy()
+        order_ = np.argsort(keys)
+        keys, values = keys[order_], answers["value"].to_numpy()[order_]
+        del answers, order_
         rows = []
         ids = texts["doc"].to_numpy()
-        packed_texts = texts["packed"].combine_chunks()
-        for block in blocks(pa.array(unpack(packed_texts), pa.binary())):
+        for block in packed_blocks(texts["packed"].combine_chunks()):
             strings, string_offsets, words, word_offsets = text_keys(block, order)
             model = np.add.reduceat(values[np.searchsorted(keys, strings)], string_offsets[:-1])
             times = values[np.searchsorted(keys, words)]

@@ -4,7 +4,8 @@ A random walk (the CGK embedding) copies a word sequence, repeating words at ran
 sequences that differ by few insertions, deletions and replacements soon walk in step
 again, so that their copies agree in most places.  Some places of the copy, chosen at
 random, make a bucket key.  Several walks with different places find nearly all matches,
-and the exact edit distance settles each.
+and the exact edit distance settles each.  Longer items take more walks, as many as it
+takes to find at least nine in ten of the matches with the most changes allowed.
 """
 
 from __future__ import annotations
@@ -16,16 +17,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from orderlens.llm.arrays import BYTE_VALUES, LOWER, Block, Hasher, blocks, mix
 
 DISTANCE = 0.2
-WALKS = 10
-PLACES = 3
+PLACES = 2
 #: Windows are as long as the items, rounded down to a multiple of this many words.
 STEP = 8
 #: Items are sent to all tasks in groups of at most this many bytes.
 ITEM_BYTES = 8 << 20
+#: Shorter items are too common in part; they are only found word for word.
 LEAST_WORDS = 8
 
 #: Letters, digits and all bytes of other scripts; everything else separates words.
@@ -64,24 +66,53 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, length: int, walk: int) ->
     return key
 
 
-def edit_distance(one: np.ndarray, two: np.ndarray) -> int:
-    """Fewest insertions, deletions and replacements of words that turn ``one`` into a prefix
-    of ``two`` (what follows in ``two`` is free)."""
-    steps = np.arange(len(two) + 1)
-    row = steps.copy()
-    for i, word in enumerate(one, 1):
-        best = np.minimum(row[1:] + 1, row[:-1] + (two != word))
-        row = np.minimum.accumulate(np.append(i, best) - steps) + steps
-    return int(row.min())
+def walks_of(length: int) -> int:
+    """How many walks find nine in ten of the changed copies of an item of ``length`` words.
+
+    Two places of a walk agree with a probability that falls with the length, as changes add
+    up along the way; the figures were fitted to made-up items with a fifth of all words changed."""
+    return 10 + length // 8
+
+
+def edit_distance(one: dict[int, int], size: int, two: list[int]) -> int:
+    """Fewest insertions, deletions and replacements of words that turn one text into a prefix
+    of another (what follows there is free).
+
+    ``one`` holds the places of each word of the first text, of ``size`` words, as bits.  The
+    differences between neighbouring cells of the distance table are kept in the bits of a few
+    integers, so that a whole column takes a few operations (Myers' algorithm)."""
+    every, last = (1 << size) - 1, 1 << size - 1
+    up, down, apart = every, 0, size
+    least = apart
+    for word in two:
+        equal = one.get(word, 0)
+        flat = ((((equal & up) + up) ^ up) | equal | down) & every
+        right, left = down | ~(flat | up) & every, flat & up
+        apart += bool(right & last) - bool(left & last)
+        right = right << 1 | 1
+        up, down = (left << 1 | ~(flat | right)) & every, right & flat
+        least = min(least, apart)
+    return least
+
+
+def word_places(words: np.ndarray) -> dict[int, int]:
+    """For each word, the places where it stands, as bits."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(words.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    return places
 
 
 @dataclass
 class Items:
-    """Benchmark items as word hashes, filed under the keys of all walks."""
+    """Benchmark items as word hashes, filed by length under the keys of all walks, or under
+    the hash of all their words if they are short."""
 
-    words: list[np.ndarray]
+    sizes: list[int]
+    places: list[dict[int, int]]
     pairs: np.ndarray
     keys: dict[int, list[tuple[np.ndarray, np.ndarray]]]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def file_items(texts: list[str]) -> Items:
@@ -89,56 +120,79 @@ def file_items(texts: list[str]) -> Items:
     for block in blocks(pa.array(texts, pa.string())):
         codes, offsets = plain_words(block)
         words += [codes[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-    lengths = np.array([len(w) // STEP * STEP if len(w) >= STEP else len(w) for w in words])
-    keys = {}
-    for length in np.unique(lengths[[len(w) >= LEAST_WORDS for w in words]]) if words else []:
+    sizes = np.array([len(w) for w in words], dtype=np.int64)
+    lengths = np.where(sizes >= LEAST_WORDS, sizes // STEP * STEP, sizes)
+
+    def filed(key: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(key)
+        return key[order], own[order]
+
+    keys, short = {}, {}
+    for length in np.unique(lengths[lengths > 0]).tolist():
         own = np.flatnonzero(lengths == length)
         joined = np.concatenate([words[i] for i in own])
         starts = np.cumsum([0, *(len(words[i]) for i in own[:-1])])
-        keys[int(length)] = []
-        for walk in range(WALKS):
-            key = walk_keys(joined, starts, int(length), walk)
-            order = np.argsort(key)
-            keys[int(length)].append((key[order], own[order]))
-    pairs = [Hasher(w).windows(2) for w in words]
-    return Items(words, np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.uint64), keys)
+        if length < LEAST_WORDS:
+            short[length] = filed(Hasher(joined).spans(starts, starts + length), own)
+        else:
+            keys[length] = [filed(walk_keys(joined, starts, length, walk), own) for walk in range(walks_of(length))]
+    pairs = [Hasher(w).windows(2) for w in words if len(w) >= LEAST_WORDS]
+    places = [word_places(w) for w in words]
+    return Items(sizes.tolist(), places, np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.uint64), keys, short)
+
+
+def same_keys(filed: tuple[np.ndarray, np.ndarray], key: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
+    """(start, item) wherever a window has the key of an item."""
+    keys, owners = filed
+    low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
+    return {(int(starts[w]), int(item)) for w in np.flatnonzero(high > low) for item in owners[low[w] : high[w]]}
 
 
 def matches(block: Block, items: Items, distance: float) -> list[tuple[int, int, int, int]]:
     """(text, item, first word, edit distance) of the best match of each item in each text."""
     words, offsets = plain_words(block)
-    if len(words) < 2 or not len(items.pairs):
-        return []
-    pairs = Hasher(words).windows(2)
-    place = np.minimum(np.searchsorted(items.pairs, pairs), len(items.pairs) - 1)
-    known = np.concatenate([[0], np.cumsum(items.pairs[place] == pairs), [0]])
-    known[-1] = known[-2]
     doc = np.repeat(np.arange(len(block)), np.diff(offsets))
     end = offsets[1:][doc]
+    position = np.arange(len(words))
     best: dict[tuple[int, int], tuple[int, int]] = {}
-    for length, walks in items.keys.items():
-        # an edit breaks two of an item's word pairs and pushes one out of the window at most,
-        # so that fewer known pairs than this rule a match out
-        position = np.arange(len(words))
-        until = np.minimum(position + length, end)
-        starts = np.flatnonzero(known[until] - known[position] >= (1 - 3 * distance) * length - 2)
-        found = set()
-        for walk, (keys, owners) in enumerate(walks):
-            key = walk_keys(words, starts, length, walk)
-            low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
-            for w in np.flatnonzero(high > low):
-                found.update((int(starts[w]), int(item)) for item in owners[low[w] : high[w]])
-        for start, item in sorted(found):
-            text, wanted = int(doc[start]), items.words[item]
-            if best.get((text, item), (1,))[0] == 0:
-                continue
-            most = int(distance * len(wanted))
-            apart = edit_distance(wanted, words[start : min(start + len(wanted) + most, offsets[text + 1])])
-            if apart <= most and (apart, start) < best.get((text, item), (most + 1, 0)):
-                best[text, item] = (apart, start)
+    for length, filed in items.short.items():
+        starts = np.flatnonzero(position + length <= end)
+        for start, item in sorted(same_keys(filed, Hasher(words).spans(starts, starts + length), starts)):
+            best.setdefault((int(doc[start]), item), (0, start))
+    if len(words) > 1 and len(items.pairs):
+        pairs = Hasher(words).windows(2)
+        place = np.minimum(np.searchsorted(items.pairs, pairs), len(items.pairs) - 1)
+        known = np.concatenate([[0], np.cumsum(items.pairs[place] == pairs), [0]])
+        known[-1] = known[-2]
+        for length, walks in items.keys.items():
+            # an edit breaks two of an item's word pairs and pushes one out of the window at most,
+            # so that fewer known pairs than this rule a match out
+            until = np.minimum(position + length, end)
+            starts = np.flatnonzero(known[until] - known[position] >= (1 - 3 * distance) * length - 2)
+            found = set()
+            for walk, filed in enumerate(walks if len(starts) else []):
+                found |= same_keys(filed, walk_keys(words, starts, length, walk), starts)
+            for start, item in sorted(found):
+                text, size = int(doc[start]), items.sizes[item]
+                if best.get((text, item), (1,))[0] == 0:
+                    continue
+                most = int(distance * size)
+                apart = edit_distance(items.places[item], size, words[start : min(start + size + most, offsets[text + 1])].tolist())
+                if apart <= most and (apart, start) < best.get((text, item), (most + 1, 0)):
+                    best[text, item] = (apart, start)
     return [(text, item, start - int(offsets[text]), apart) for (text, item), (apart, start) in sorted(best.items())]
 
 
+def _item_groups(benchmark: DataFrame, item_id: str, item_text: str) -> Iterator[list[tuple]]:
+    """(id, text) of all items, in groups small enough to be sent to every task."""
+    items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item_id).alias("item"), F.col(item_text).alias("text"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = 2 * size // ITEM_BYTES + 1
+    for group in range(groups):
+        own = items.where(F.pmod(F.xxhash64("text"), F.lit(groups)) == group)
+        yield [(r.item, r.text) for r in own.orderBy("item", "text").collect()]
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id", item_id: str = "item_id",
     item_text: str = "text", distance: float = DISTANCE,
@@ -147,37 +201,49 @@ def find_leaks(
 
     Words are compared without case and punctuation; up to ``distance`` of an item's words may
     be inserted, deleted or replaced.  first_word is the place of the best match.  Items with
-    fewer than LEAST_WORDS words, NULL or empty texts match nothing.  A benchmark larger than
-    ITEM_BYTES is searched in groups, one after the other.
+    fewer than LEAST_WORDS words are found word for word; items without words and NULL or empty
+    texts match nothing.  Repeated rows of either table match each on its own.  A benchmark larger
+    than ITEM_BYTES is searched in groups, one after the other.
     """
-    items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item_id).alias("item"), F.col(item_text).alias("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = 2 * size // ITEM_BYTES + 1
-    types = docs.select(doc_id).schema[0].dataType.simpleString(), items.schema["item"].dataType.simpleString()
-    schema = f"doc_id {types[0]}, item_id {types[1]}, first_word int, edits int"
+    types = docs.select(doc_id).schema[0].dataType.simpleString(), benchmark.select(item_id).schema[0].dataType
+    schema = f"doc_id {types[0]}, item_id {types[1].simpleString()}, first_word int, edits int"
     found = None
-    for group in range(groups):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(groups)) == group).orderBy("item", "text").collect()
-        shared = docs.sparkSession.sparkContext.broadcast([(r.item, r.text) for r in rows])
+    for rows in _item_groups(benchmark, item_id, item_text):
+        shared = docs.sparkSession.sparkContext.broadcast(rows)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            names = [item for item, _ in shared.value]
+            names = pa.array([item for item, _ in shared.value], to_arrow_type(types[1]))
             filed = file_items([item for _, item in shared.value])
             for batch in batches:
                 for block in blocks(batch.column(1)):
                     hits = matches(block, filed, distance)
                     if hits:
-                        doc, item, start, apart = zip(*hits)
-                        yield pa.RecordBatch.from_arrays(
-                            [
-                                batch.column(0).take(pa.array([block.first + d for d in doc])),
-                                pa.array([names[i] for i in item], pa.int64() if types[1] == "bigint" else None),
-                                pa.array(start, pa.int32()),
-                                pa.array(apart, pa.int32()),
-                            ],
-                            names=["doc_id", "item_id", "first_word", "edits"],
-                        )
+                        doc, item, start, apart = (pa.array(x, pa.int32()) for x in zip(*hits))
+                        own = batch.column(0).slice(block.first).take(doc)
+                        yield pa.RecordBatch.from_arrays([own, names.take(item), start, apart], names=["doc_id", "item_id", "first_word", "edits"])
 
         part = docs.select(doc_id, text).mapInArrow(run, schema)
         found = part if found is None else found.unionByName(part)
     return found
+
+
+def without_leaks(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text", distance: float = DISTANCE
+) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, as ``find_leaks`` finds them.
+
+    Each row is judged by its own text in one pass, whatever its id; NULL and empty texts stay."""
+    column = docs.columns.index(text)
+    for rows in _item_groups(benchmark, item_text, item_text):
+        shared = docs.sparkSession.sparkContext.broadcast([item for _, item in rows])
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            filed = file_items(shared.value)
+            for batch in batches:
+                clean = np.ones(len(batch), dtype=bool)
+                for block in blocks(batch.column(column)):
+                    clean[[block.first + hit[0] for hit in matches(block, filed, distance)]] = False
+                yield batch.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs

@@ -1,10 +1,11 @@
 """Similarity join of documents by the Jaccard similarity of their word n-grams.
 
-A document's n-grams are dealt to a number of 64-bit words, and each flips one bit of
-its word.  These parity sketches differ in at most as many bits as the two sets differ in
-elements.  Similar sets differ in few elements, so a sketch gets one word more than that:
-by the pigeonhole principle at least one word is then equal.  Documents meet at equal
-words, in bands of similar size, and are compared there exactly.  No similar pair is missed.
+A document's n-grams are dealt to a number of words, and each n-gram changes one of them.
+Similar sets differ in few elements, and a set gets more words than that: by the pigeonhole
+principle at least one word is equal.  Documents meet at equal words, in bands of similar
+size.  There, parity sketches, in which each n-gram flips one bit, differ in at most as many
+bits as the sets differ in elements, which rules most pairs out before they are compared
+exactly.  No similar pair is missed.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 from orderlens.llm.arrays import Block, Hasher, blocks, hash_words, mix, ranges, split_words
 from orderlens.llm.components import components
 from orderlens.llm.repeats import identified, lists, packed, restored_id, unpack
-from orderlens.llm.storage import written
+from orderlens.llm.storage import passing_tables, written
 
 SIZE = 3
 PERCENT = 90
 BAND_GROWTH = 1.25
+#: Sets that share this much lie in the same size band or in neighbouring ones.
+LEAST_PERCENT = 80
 MEETING = 1000
 #: So many texts are turned into sets at a time.
 SLICE = 256
@@ -73,8 +76,13 @@ def parity_words(codes: np.ndarray, doc: np.ndarray, words: np.ndarray) -> tuple
 
 
 def meeting_keys(codes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(key, place of the set) for each word of each sketch, in the set's own size band and, if
-    larger similar sets lie in the next one, in that too."""
+    """(key, place of the set) for the words at which each set can meet similar ones, in its own
+    size band and, if larger similar sets lie in the next one, in that too.
+
+    A key is the XOR of all hashes dealt to a word.  There are a tenth more words than similar
+    sets can differ in.  Words without an element are equal in unrelated sets, so they only count
+    for sets that have no more other words than that: any two similar sets with more of them
+    also agree in one of those."""
     edges = band_edges()
     n = np.diff(offsets)
     doc = np.repeat(np.arange(len(n)), n)
@@ -83,12 +91,20 @@ def meeting_keys(codes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[
     keys, places = [], []
     for band, takes_part in ((own, n > 0), (above, (n > 0) & (above > own))):
         differ = most_different(2 * (edges[band + 1] - 1), percent)
-        words = np.where(takes_part & (differ > 0), differ + 1, 0)
-        used = words[doc] > 0
-        sketch, begin = parity_words(codes[used], doc[used], words)
+        words = np.where(takes_part & (differ > 0), differ + differ // 10 + 1, 0)
+        used = np.flatnonzero(words[doc] > 0)
+        begin = np.concatenate([[0], np.cumsum(words)])
         place = np.repeat(np.arange(len(n)), words)
-        slot = np.arange(len(sketch)) - begin[place]
-        keys.append(mix(mix(sketch) + (band[place] << 32 | slot).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+        slot = np.arange(begin[-1]) - begin[place]
+        word = begin[doc[used]] + (mix(codes[used]) % words[doc[used]].astype(np.uint64)).astype(np.int64)
+        sums = np.zeros(begin[-1], dtype=np.uint64)
+        np.bitwise_xor.at(sums, word, codes[used])
+        filled = np.zeros(begin[-1], dtype=bool)
+        filled[word] = True
+        few = np.bincount(place[filled], minlength=len(n)) <= differ
+        meets = filled | few[place]
+        place = place[meets]
+        keys.append(mix(mix(sums[meets]) + (band[place] << 32 | slot[meets]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
         places.append(place)
     return np.concatenate(keys), np.concatenate(places)
 
@@ -137,8 +153,28 @@ def _keys(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.select("doc", "packed").mapInArrow(run, "key long, doc long")
 
 
-def _compared(seats: DataFrame, sets_of: Callable[[pa.Array], Iterator[np.ndarray]], percent: int) -> DataFrame:
-    """Compare the texts of each meeting (key, i, j), all of which are in one partition."""
+def common_elements(codes: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many elements the sets ``left[k]`` and ``right[k]`` share, for all k at once."""
+    sizes = np.diff(offsets)
+    sets = np.concatenate([left, right])
+    pair = np.repeat(np.tile(np.arange(len(left)), 2), sizes[sets])
+    keys = codes[ranges(offsets[sets], sizes[sets])] ^ mix(pair.astype(np.uint64))
+    order = np.argsort(keys)
+    keys = keys[order]
+    return np.bincount(pair[order[1:][keys[1:] == keys[:-1]]], minlength=len(left))
+
+
+def flat_sets(texts: pa.Array, of_block: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sets of all texts end to end, and where each begins."""
+    found = [of_block(block) for block in blocks(texts)]
+    sizes = np.concatenate([np.diff(offsets) for _, offsets in found])
+    return np.concatenate([codes for codes, _ in found]), np.append(0, np.cumsum(sizes))
+
+
+def _compared(seats: DataFrame, sets_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], percent: int) -> DataFrame:
+    """Compare the texts of each meeting (key, i, j), all of which are in one partition.
+
+    Most meetings are of two texts; those of a slice are compared at once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
@@ -146,12 +182,24 @@ def _compared(seats: DataFrame, sets_of: Callable[[pa.Array], Iterator[np.ndarra
         for batch in batches:
             for start in range(0, len(batch), SLICE):
                 some = batch.slice(start, SLICE)
-                columns = [some.column(c).to_pylist() for c in ("key", "i", "j", "doc", "part")]
-                for *at, doc, part, codes in zip(*columns, sets_of(some.column("packed"))):
-                    if at != meeting:
+                at = np.stack([some.column(c).to_numpy() for c in ("key", "i", "j")])
+                doc, part = (some.column(c).to_numpy() for c in ("doc", "part"))
+                codes, offsets = sets_of(some.column("packed"))
+                begin = np.flatnonzero(np.append(True, (at[:, 1:] != at[:, :-1]).any(axis=0)))
+                end = np.append(begin[1:], len(some))
+                goes_on = meeting == at[:, 0].tolist()
+                alone = (end - begin == 2) & (end < len(some)) & ~(goes_on & (begin == 0))
+                left = begin[alone]
+                left = left[(at[1, left] == at[2, left]) | (part[left] != part[left + 1])]
+                common = common_elements(codes, offsets, left, left + 1)
+                same = 100 * common >= percent * (offsets[left + 2] - offsets[left] - common)
+                if same.any():
+                    yield _links(doc[left[same]], doc[left[same] + 1])
+                for low, high in zip(begin[~alone], end[~alone]):
+                    if at[:, low].tolist() != meeting:
                         yield from compare(meeting, waiting)
-                        meeting, waiting = at, []
-                    waiting.append((part, doc, codes))
+                        meeting, waiting = at[:, low].tolist(), []
+                    waiting += [(int(part[k]), int(doc[k]), codes[offsets[k] : offsets[k + 1]].copy()) for k in range(low, high)]
         yield from compare(meeting, waiting)
 
     def compare(meeting: list | None, rows: list[tuple]) -> Iterator[pa.RecordBatch]:
@@ -163,19 +211,20 @@ def _compared(seats: DataFrame, sets_of: Callable[[pa.Array], Iterator[np.ndarra
         border = sum(r[0] == i for r in rows)
         if i != j and border in (0, len(rows)):
             return
-        if len(rows) == 2:
-            found = [(0, 1)] if similar(*sets, percent) else []
-        else:
-            found = linked(sets, None, percent) if i == j else linked(sets[:border], sets[border:], percent)
+        found = linked(sets, None, percent) if i == j else linked(sets[:border], sets[border:], percent)
         if found:
             a, b = zip(*((rows[x][1], rows[y][1]) for x, y in found))
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            yield _links(a, b)
 
     return seats.mapInArrow(run, "a long, b long")
 
 
+def _links(a: np.ndarray | tuple, b: np.ndarray | tuple) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
 def links_of_meetings(
-    guests: DataFrame, texts: DataFrame, sets_of: Callable[[pa.Array], Iterator[np.ndarray]], percent: int
+    guests: DataFrame, texts: DataFrame, sets_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], percent: int
 ) -> DataFrame:
     """Links (a, b) that connect the similar ones among all texts that meet at a key.
 
@@ -202,7 +251,7 @@ def links_of_meetings(
 def similar_documents(
     docs: DataFrame, text: str = "text", doc_id: str = "doc_id", size: int = SIZE, percent: int = PERCENT
 ) -> DataFrame:
-    """doc_id, n_shingles and component_id for every row.
+    """doc_id, n_shingles and component_id for every row; ``percent`` is at least LEAST_PERCENT.
 
     Two documents are linked when their sets of ``size``-word n-grams share ``percent`` of
     all their elements or more; component_id is the smallest id that a document reaches by
@@ -210,6 +259,8 @@ def similar_documents(
 
     Equal sets are joined by their hash first; the others meet at equal words of their sketches.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"similar sets of less than {LEAST_PERCENT} % can lie in bands that never meet")
     texts = identified(docs, text, doc_id)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,6 +275,19 @@ def similar_documents(
     every = written(texts.mapInArrow(describe, "doc long, n long, one long, two long"), "set-codes")
     same = ["n", "one", "two"]
     sets = written(every.where("n > 0").groupBy(*same).agg(F.min("doc").alias("first")), "sets")
+    with passing_tables(docs.sparkSession):
+        roots = written(components(_links_of_sets(texts, sets, size, percent)), "set-roots", lasting=True)
+    classes = sets.join(roots, F.col("first") == F.col("node"), "left").select(
+        *same, F.coalesce("root", "first").alias("root")
+    )
+    joined = every.join(written(classes, "classes"), same, "left")
+    return joined.withColumn("component", F.coalesce("root", "doc")).select(
+        restored_id().alias("doc_id"), F.col("n").alias("n_shingles"), restored_id("component").alias("component_id")
+    )
+
+
+def _links_of_sets(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar ones among the first texts of all different ``sets``."""
     distinct = written(packed(texts).join(sets.select(F.col("first").alias("doc")), "doc"), "distinct-texts")
     keys = written(_keys(distinct, size, percent), "sketch-keys")
     met = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("doc").alias("first")).where("size > 1")
@@ -232,17 +296,7 @@ def similar_documents(
     guests = keys.join(written(met.select("key", "first"), "meetings"), "key").select("doc", F.col("first").alias("key"))
     guests = written(guests.distinct(), "guests")
 
-    def sets_of(column: pa.Array) -> Iterator[np.ndarray]:
-        for block in blocks(pa.array(unpack(column), pa.binary())):
-            codes, offsets = ngram_sets(block, size)
-            yield from (codes[a:b] for a, b in zip(offsets[:-1], offsets[1:]))
+    def sets_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return flat_sets(pa.array(unpack(column), pa.binary()), lambda block: ngram_sets(block, size))
 
-    links = links_of_meetings(guests, distinct, sets_of, percent)
-    roots = components(links)
-    classes = sets.join(roots, F.col("first") == F.col("node"), "left").select(
-        *same, F.coalesce("root", "first").alias("root")
-    )
-    joined = every.join(written(classes, "classes"), same, "left")
-    return joined.withColumn("component", F.coalesce("root", "doc")).select(
-        restored_id().alias("doc_id"), F.col("n").alias("n_shingles"), restored_id("component").alias("component_id")
-    )
+    return links_of_meetings(guests, distinct, sets_of, percent)
