@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import bpe, leaks, lines, quality, similar
-from orderlens.llm.storage import free_name, written
+from orderlens.llm.storage import free_name, passing_tables, written
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
@@ -21,6 +21,11 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     return written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
 
 
+def _settled(result: DataFrame, name: str) -> DataFrame:
+    """A stage's result, written before the tables that it was made from are deleted."""
+    return written(result, name, lasting=True)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the threshold table.  Each row is judged by its text alone; NULL and
     empty texts fail, and repeated rows all pass or all fail."""
@@ -33,11 +38,12 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row is a document of its own, whatever its id, and rows count as earlier in the order
     in which they are stored.  Of repeated rows, the first keeps its lines.  Texts that lose
     nothing stay as they are, NULL and empty ones included."""
-    rows, row = _numbered(docs.withColumn("n_chars", F.col("n_chars").cast("long")))
-    cut = lines.remove_repeated_lines(rows, doc_id=row)
-    left = cut.where((F.col("lines_removed") == 0) | F.col("text").rlike(quality.WORD))
-    changed = F.when(F.col("lines_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return left.withColumn("n_chars", changed).select(docs.columns)
+    with passing_tables(spark):
+        rows, row = _numbered(docs.withColumn("n_chars", F.col("n_chars").cast("long")))
+        cut = lines.remove_repeated_lines(rows, doc_id=row)
+        left = cut.where((F.col("lines_removed") == 0) | F.col("text").rlike(quality.WORD))
+        changed = F.when(F.col("lines_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+        return _settled(left.withColumn("n_chars", changed).select(docs.columns), "documents-without-lines")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,13 +53,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     a document of its own: of rows with the same id (or none) and text one stays, and rows with
     the same id and different texts are compared like any others.  Texts without words all stay.
     """
-    rows, row = _numbered(docs)
-    found = similar.similar_documents(rows, doc_id=row, size=5, percent=80)
-    found = found.select(F.col("doc_id").alias(row), F.col("component_id").alias("component"))
-    found = written(found.join(rows.select(row, "doc_id"), row), "document-groups")
-    groups = found.groupBy("component").agg(F.min(F.struct("doc_id", row)).alias("first"), F.count("*").alias("size"))
-    later = found.join(groups.where("size > 1"), "component").where(F.col(row) != F.col("first")[row]).select(row)
-    return rows.join(later, row, "left_anti").select(docs.columns)
+    with passing_tables(spark):
+        rows, row = _numbered(docs)
+        found = similar.similar_documents(rows, doc_id=row, size=5, percent=80)
+        found = found.select(F.col("doc_id").alias(row), F.col("component_id").alias("component"))
+        found = written(found.join(rows.select(row, "doc_id"), row), "document-groups")
+        groups = found.groupBy("component").agg(F.min(F.struct("doc_id", row)).alias("first"), F.count("*").alias("size"))
+        later = found.join(groups.where("size > 1"), "component").where(F.col(row) != F.col("first")[row]).select(row)
+        return _settled(rows.join(later, row, "left_anti").select(docs.columns), "documents-without-copies")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from orderlens.llm.arrays import BYTE_VALUES, LOWER, Block, Hasher, blocks, mix
+from orderlens.llm.arrays import BYTE_VALUES, LOWER, Block, Hasher, blocks, mix, ranges
 
 DISTANCE = 0.2
 PLACES = 2
@@ -27,6 +27,8 @@ PLACES = 2
 STEP = 8
 #: Items are sent to all tasks in groups of at most this many bytes.
 ITEM_BYTES = 8 << 20
+#: So many windows are looked at together.
+CANDIDATES = 20_000
 #: Shorter items are too common in part; they are only found word for word.
 LEAST_WORDS = 8
 
@@ -108,8 +110,9 @@ class Items:
     """Benchmark items as word hashes, filed by length under the keys of all walks, or under
     the hash of all their words if they are short."""
 
-    sizes: list[int]
+    sizes: np.ndarray
     places: list[dict[int, int]]
+    members: np.ndarray
     pairs: np.ndarray
     keys: dict[int, list[tuple[np.ndarray, np.ndarray]]]
     short: dict[int, tuple[np.ndarray, np.ndarray]]
@@ -138,7 +141,24 @@ def file_items(texts: list[str]) -> Items:
             keys[length] = [filed(walk_keys(joined, starts, length, walk), own) for walk in range(walks_of(length))]
     pairs = [Hasher(w).windows(2) for w in words if len(w) >= LEAST_WORDS]
     places = [word_places(w) for w in words]
-    return Items(sizes.tolist(), places, np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.uint64), keys, short)
+    members = np.unique(member_keys(np.concatenate(words or [np.zeros(0, np.uint64)]), np.repeat(np.arange(len(words)), sizes)))
+    return Items(sizes, places, members, np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.uint64), keys, short)
+
+
+def member_keys(words: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """One hash for a word and the item that it stands in."""
+    return mix(words + items.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def enough_words(found: np.ndarray, words: np.ndarray, end: np.ndarray, items: Items, distance: float) -> np.ndarray:
+    """Those (start, item) whose window holds as many of the item's words as a match must keep."""
+    start, item = found.T
+    size = items.sizes[item]
+    most = (distance * size).astype(np.int64)
+    width = np.minimum(size + most, end[start] - start)
+    keys = member_keys(words[ranges(start, width)], np.repeat(item, width))
+    inside = items.members[np.minimum(np.searchsorted(items.members, keys), len(items.members) - 1)] == keys
+    return found[np.add.reduceat(inside.astype(np.int64), np.cumsum(width) - width) >= size - most]
 
 
 def same_keys(filed: tuple[np.ndarray, np.ndarray], key: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
@@ -172,8 +192,11 @@ def matches(block: Block, items: Items, distance: float) -> list[tuple[int, int,
             found = set()
             for walk, filed in enumerate(walks if len(starts) else []):
                 found |= same_keys(filed, walk_keys(words, starts, length, walk), starts)
-            for start, item in sorted(found):
-                text, size = int(doc[start]), items.sizes[item]
+            candidates = np.array(sorted(found), dtype=np.int64).reshape(-1, 2)
+            groups = range(0, len(candidates), CANDIDATES)
+            likely = [enough_words(candidates[i : i + CANDIDATES], words, end, items, distance) for i in groups]
+            for start, item in (pair for group in likely for pair in group.tolist()):
+                text, size = int(doc[start]), int(items.sizes[item])
                 if best.get((text, item), (1,))[0] == 0:
                     continue
                 most = int(distance * size)
