@@ -11,7 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import baskets, batches, churn, customers, lines, prices, products, quality, revenue, rfm
+from orderlens.operators import (
+    baskets,
+    batches,
+    churn,
+    customers,
+    demand,
+    lines,
+    prices,
+    products,
+    quality,
+    returning,
+    revenue,
+    rfm,
+)
 from orderlens.sources.tables import read_insert_batches, read_price_changes, read_tables
 
 # Default report date: the day the stored order exports are reported at.
@@ -19,6 +32,8 @@ REPORT_DATE = "2025-01-01"
 # Churn is predicted from this day, so that the outcome of the following
 # quarter is in the exports and the prediction can be checked.
 PREDICTION_DATE = "2024-06-30"
+# The last day of the regular order exports; later orders come in batches.
+EXPORT_DATE = "2024-09-30"
 
 
 def sales_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -46,6 +61,11 @@ def monthly_revenue_at_sale_price(spark: SparkSession, path: str) -> DataFrame:
     return prices.monthly_revenue_at_sale_price(read_tables(spark, path), read_price_changes(spark, path))
 
 
+def revenue_change_drivers(spark: SparkSession, path: str) -> DataFrame:
+    """What new, returning, growing, shrinking and lost customers did to each month's revenue."""
+    return returning.revenue_change_drivers(read_tables(spark, path))
+
+
 def revenue_by_region(spark: SparkSession, path: str) -> DataFrame:
     """Buying customers, orders and revenue per city and state, with subtotals and a total."""
     return revenue.revenue_by_region(read_tables(spark, path))
@@ -119,6 +139,11 @@ def shared_product_names(spark: SparkSession, path: str) -> DataFrame:
     return products.shared_product_names(read_tables(spark, path))
 
 
+def product_demand_forecast(spark: SparkSession, path: str, as_of: str = PREDICTION_DATE) -> DataFrame:
+    """Orders expected for every product in the quarter after ``as_of``, and those that came."""
+    return demand.product_demand_forecast(read_tables(spark, path), as_of)
+
+
 def products_bought_together(spark: SparkSession, path: str) -> DataFrame:
     """Every pair of products that shares an order, and how much more often than by chance."""
     return baskets.products_bought_together(read_tables(spark, path))
@@ -187,6 +212,16 @@ def churn_prediction(spark: SparkSession, path: str, as_of: str = PREDICTION_DAT
     return churn.churn_prediction(read_tables(spark, path), as_of)
 
 
+def customer_buying_spells(spark: SparkSession, path: str) -> DataFrame:
+    """Every customer's runs of order dates without a gap of more than 60 days."""
+    return returning.customer_buying_spells(read_tables(spark, path))
+
+
+def time_to_next_purchase(spark: SparkSession, path: str, as_of: str = EXPORT_DATE) -> DataFrame:
+    """Share of buyers who have not returned for a second purchase after each number of days."""
+    return returning.time_to_next_purchase(read_tables(spark, path), as_of)
+
+
 def customer_monthly_spend(spark: SparkSession, path: str) -> DataFrame:
     """customer_id, month, n_orders, spend per buying customer and month."""
     return customers.customer_monthly_spend(read_tables(spark, path))

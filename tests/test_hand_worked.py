@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from builders import make_tables, typed
 from orderlens import schemas
-from orderlens.operators import baskets, churn, prices, revenue
+from orderlens.operators import baskets, churn, demand, prices, returning, revenue
 
 
 def money(text):
@@ -97,3 +97,50 @@ def test_churn_without_earlier_cases(spark):
     t = make_tables(spark, [(1, "A", None, None, None)], [(1, "A", "X", 1)], [(1, 1, "2024-06-01"), (2, 1, None)], [(1, 1, 1, 1), (2, 2, 1, 1)])
     assert result(churn.churn_prediction(t, "2024-06-30")) == [(1, True, 0.5)]
     assert result(churn.churn_prediction(t, "2024-05-30")) == []
+
+
+def days_of(*days):
+    return [(i, customer, day) for i, (customer, day) in enumerate(days)]
+
+
+def shop(spark, orders, customers=4, price=10):
+    people = [(c, "N", None, None, None) for c in range(1, customers)]
+    return make_tables(spark, people, [(1, "A", "X", price)], orders, [(i, i, 1, 1) for i, _, _ in orders])
+
+
+def date(text):
+    return datetime.date.fromisoformat(text)
+
+
+def test_buying_spells_end_after_sixty_days(spark):
+    # 60 days after 1 January is 1 March in the leap year 2024, and 61 days after that is 1 May
+    orders = days_of((1, "2024-01-01"), (1, "2024-03-01"), (1, "2024-03-01"), (1, "2024-05-01"), (1, None), (2, "2023-03-01"), (2, "2023-04-30"), (9, "2024-01-01"))
+    got = result(returning.customer_buying_spells(shop(spark, orders)))
+    assert Counter(got) == Counter([
+        (1, date("2024-01-01"), date("2024-03-01"), 3, money("30.00")), (1, date("2024-05-01"), date("2024-05-01"), 1, money("10.00")),
+        (2, date("2023-03-01"), date("2023-04-30"), 2, money("20.00")),
+    ])
+
+
+def test_time_to_next_purchase(spark):
+    # cases that end after 2 and 5 days, and one that stays open for 3
+    orders = days_of((1, "2024-01-01"), (1, "2024-01-03"), (1, "2024-01-20"), (2, "2024-01-01"), (2, "2024-01-01"), (2, "2024-01-06"), (3, "2024-01-07"), (3, "2024-01-12"))
+    got = result(returning.time_to_next_purchase(shop(spark, orders), "2024-01-10"))
+    assert [(*r[:3], round(r[3], 4)) for r in got] == [(2, 3, 1, 0.6667), (5, 1, 1, 0.0)]
+
+
+def test_revenue_change_drivers(spark):
+    # customer 1 buys in January, twice in February and once in May; 2 in January and May; 9 is not registered
+    orders = days_of((1, "2024-01-01"), (2, "2024-01-02"), (1, "2024-02-01"), (1, "2024-02-02"), (9, "2024-02-02"), (1, "2024-05-01"), (2, "2024-05-01"), (3, "2024-05-01"), (3, None))
+    got = result(returning.revenue_change_drivers(shop(spark, orders)))
+    assert [(r[0], *map(int, r[1:])) for r in sorted(got)] == [
+        ("2024-01", 20, 20, 0, 0, 0, 0, 0), ("2024-02", 10, 0, 0, 10, 0, -10, 10), ("2024-05", 0, 10, 10, 0, -10, 0, -10),
+    ]
+
+
+def test_demand_forecast_looks_back_only(spark):
+    past = [(None, f"20{y}-{m:02d}-15") for y in (22, 23) for m in range(1, 13)] + [(None, f"2024-{m:02d}-15") for m in range(1, 7)]
+    alone = result(demand.product_demand_forecast(shop(spark, days_of(*past)), "2024-06-30"))
+    later = result(demand.product_demand_forecast(shop(spark, days_of(*past, (None, "2024-07-01"), (None, "2024-09-30"), (None, "2024-10-01"))), "2024-06-30"))
+    assert later == [(1, alone[0][1], 2)] and alone[0][2] == 0 and 2.5 < alone[0][1] < 3.5
+    assert result(demand.product_demand_forecast(shop(spark, days_of((None, "2024-07-01"))), "2024-06-30")) == [(1, 0.0, 1)]
