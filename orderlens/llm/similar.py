@@ -289,12 +289,15 @@ def similar_documents(
 def _links_of_sets(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that connect the similar ones among the first texts of all different ``sets``."""
     distinct = written(packed(texts).join(sets.select(F.col("first").alias("doc")), "doc"), "distinct-texts")
-    keys = written(_keys(distinct, size, percent), "sketch-keys")
-    met = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("doc").alias("first")).where("size > 1")
+    # nearly all keys stand alone; making them twice takes less than storing them or sending
+    # more than the bare key to be counted
+    keys = _keys(distinct, size, percent)
+    shared = written(keys.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
+    seats = written(keys.join(shared, "key"), "seats")
     # similar documents meet at many words, mostly with the same first document; these
     # meetings become one, so that a text travels once for all of them
-    guests = keys.join(written(met.select("key", "first"), "meetings"), "key").select("doc", F.col("first").alias("key"))
-    guests = written(guests.distinct(), "guests")
+    first = written(seats.groupBy("key").agg(F.min("doc").alias("first")), "meetings")
+    guests = written(seats.join(first, "key").select("doc", F.col("first").alias("key")).distinct(), "guests")
 
     def sets_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return flat_sets(pa.array(unpack(column), pa.binary()), lambda block: ngram_sets(block, size))
