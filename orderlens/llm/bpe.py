@@ -27,8 +27,8 @@ from orderlens.llm.arrays import ranges
 from orderlens.llm.repeats import lists
 
 TOKENIZER = "word_bpe_49k.json"
-CACHED_PIECES = 400_000
-CACHED_PAIRS = 1_000_000
+CACHED_PIECES = 100_000
+CACHED_PAIRS = 400_000
 #: Stands for the end of a word inside this module, as one character.
 END = "\n"
 #: The split pattern of the vocabulary for lower-case printable ASCII text.
