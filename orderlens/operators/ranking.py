@@ -154,7 +154,7 @@ def approx_tiles(df: DataFrame, k: int, specs, accuracy: int = 10000) -> DataFra
     found with ``percentile_approx``, so a row can only land one tile off
     when its exact position lies within ``n / accuracy`` of a boundary or it
     ties with such a row.  NULL metrics form a block at the front or the
-    back and all take the tile of the block's first position.
+    back and all take the middle one of the tiles that it spans.
 
     Cost: two aggregation passes over ``df`` for all specs together (row
     counts, then the cut values; each returns a fixed handful of numbers),
@@ -188,7 +188,8 @@ def approx_tiles(df: DataFrame, k: int, specs, accuracy: int = 10000) -> DataFra
                 passed += F.when(value < cut if descending else value > cut, 1).otherwise(0)
                 reached += F.when(value <= cut if descending else value >= cut, 1).otherwise(0)
         tile = 1 + F.floor((passed + reached) / 2)
-        null_position = 1 if nulls_first else nn + 1
-        null_tile = 1 + sum(1 for b in bounds if null_position > b)
+        # NULLs tie with each other, too
+        ends = (1, n - nn) if nulls_first else (nn + 1, n)
+        null_tile = 1 + sum(b < end for b in bounds for end in ends) // 2
         out = out.withColumn(name, F.when(value.isNull(), F.lit(null_tile)).otherwise(tile).cast("int"))
     return out

@@ -88,3 +88,13 @@ def test_approx_monthly_buyers(tables):
             assert approx[month] == true
         else:
             assert abs(approx[month] - true) <= 0.05 * true
+
+
+def test_missing_values_take_the_middle_tile(spark):
+    from orderlens.operators.ranking import approx_tiles
+
+    # 12 of 20 values are missing: at the end they span tiles 2 to 4, at the front 1 to 3
+    df = spark.createDataFrame([(i if i < 8 else None,) for i in range(20)], "v int")
+    for nulls_first, tile in ((False, 3), (True, 2)):
+        found = approx_tiles(df, 4, [("v", "tile", False, nulls_first)])
+        assert {r.tile for r in found.where("v IS NULL").collect()} == {tile}
