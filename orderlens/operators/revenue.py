@@ -91,6 +91,12 @@ def monthly_category_revenue(t: OrderTables) -> DataFrame:
     )
 
 
+def monthly_category_revenue_of_cube(cube: DataFrame) -> DataFrame:
+    """monthly_category_revenue rolled up from a revenue cube (see ``revenue_cube``)."""
+    rolled = cube.groupBy("_month_start", "category").agg(money_sum(F.col("revenue")).alias("revenue"))
+    return rolled.select(month_label(F.col("_month_start")).alias("month"), "category", "revenue")
+
+
 def category_mom_growth(t: OrderTables) -> DataFrame:
     """Month-over-month growth within each category.
 
@@ -114,7 +120,11 @@ def monthly_order_stats(t: OrderTables) -> DataFrame:
     ``order_id`` partitioning), so the distinct order count is a plain count
     and the distinct buyer count runs over orders rather than lines.
     """
-    orders = order_totals(t)
+    return monthly_order_stats_of(order_totals(t))
+
+
+def monthly_order_stats_of(orders: DataFrame) -> DataFrame:
+    """monthly_order_stats from per-order totals."""
     return orders.groupBy(_month_start()).agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.count_distinct("customer_id").alias("n_buyers"),

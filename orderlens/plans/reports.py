@@ -24,6 +24,7 @@ from orderlens.operators import (
     returning,
     revenue,
     rfm,
+    same_customers,
 )
 from orderlens.sources.tables import read_insert_batches, read_price_changes, read_tables
 
@@ -202,6 +203,11 @@ def shared_customer_names(spark: SparkSession, path: str) -> DataFrame:
     return customers.shared_customer_names(read_tables(spark, path))
 
 
+def likely_same_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Pairs of customers of one city whose names differ by two edits at most."""
+    return same_customers.likely_same_customers(read_tables(spark, path).customers)
+
+
 def non_buying_customers(spark: SparkSession, path: str) -> DataFrame:
     """customer_id, customer_name, signup_date of customers with no customer line."""
     return customers.non_buying_customers(read_tables(spark, path))

@@ -132,6 +132,11 @@ def source_of(spark: SparkSession, root: str) -> str:
     return spark.read.parquet(f"{root}/_source").first()["source"]
 
 
+def read_source(spark: SparkSession, root: str) -> OrderTables:
+    """The source tables of ``root``, without what was appended to them."""
+    return read_tables(spark, source_of(spark, root))
+
+
 def committed_runs(spark: SparkSession, root: str) -> list[str]:
     """Runs whose batch log is complete: their rows and results count."""
     return finished_runs(spark, log_dir(root))
@@ -157,7 +162,7 @@ def read_late_tuples(spark: SparkSession, root: str) -> DataFrame:
 
 def read_store(spark: SparkSession, root: str) -> OrderTables:
     """The appendable tables: the source tables plus every committed run."""
-    base = read_tables(spark, source_of(spark, root))
+    base = read_source(spark, root)
     runs = committed_runs(spark, root)
     frames = []
     for name, schema in schemas.TABLE_SCHEMAS.items():

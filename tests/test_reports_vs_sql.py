@@ -5,12 +5,12 @@ import os
 import pytest
 
 from oracle import compare, duck, reference_sql
-from orderlens.plans import jobs, reports
+from orderlens.plans import history, jobs, reports
 from orderlens.streaming import batches as streams
 from orderlens.streaming import complete
 
 SQL = reference_sql()
-MODULES = [reports, jobs, streams, complete]
+MODULES = [reports, jobs, history, streams, complete]
 
 
 def runnable(name):
