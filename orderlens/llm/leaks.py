@@ -31,6 +31,8 @@ ITEM_BYTES = 8 << 20
 CANDIDATES = 20_000
 #: Shorter items are too common in part; they are only found word for word.
 LEAST_WORDS = 8
+#: Items of at most this many words are compared many at a time, as their places fit one number.
+WORD_BITS = 64
 
 #: Letters, digits and all bytes of other scripts; everything else separates words.
 INSIDE = np.zeros(256, dtype=bool)
@@ -97,6 +99,25 @@ def edit_distance(one: dict[int, int], size: int, two: list[int]) -> int:
     return least
 
 
+def edit_distances(equal: np.ndarray, width: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """``edit_distance`` of many pairs at once, whose first texts have at most WORD_BITS words.
+
+    ``equal[i]`` holds, for each pair, where the i-th word of its second text, of ``width`` words,
+    stands in its first, of ``size`` words."""
+    one = np.uint64(1)
+    every, last = np.uint64(2**WORD_BITS - 1) >> (WORD_BITS - size).astype(np.uint64), one << (size - 1).astype(np.uint64)
+    up, down, apart = every.copy(), np.zeros_like(every), size.copy()
+    least = apart.copy()
+    for column, equals in enumerate(equal):
+        flat = ((((equals & up) + up) ^ up) | equals | down) & every
+        right, left = down | ~(flat | up) & every, flat & up
+        apart += ((right & last) != 0).astype(np.int64) - ((left & last) != 0)
+        right = right << one | one
+        up, down = (left << one | ~(flat | right)) & every, right & flat
+        least = np.where(column < width, np.minimum(least, apart), least)
+    return least
+
+
 def word_places(words: np.ndarray) -> dict[int, int]:
     """For each word, the places where it stands, as bits."""
     places: dict[int, int] = {}
@@ -113,6 +134,7 @@ class Items:
     sizes: np.ndarray
     places: list[dict[int, int]]
     members: np.ndarray
+    member_places: np.ndarray
     pairs: np.ndarray
     keys: dict[int, list[tuple[np.ndarray, np.ndarray]]]
     short: dict[int, tuple[np.ndarray, np.ndarray]]
@@ -141,8 +163,13 @@ def file_items(texts: list[str]) -> Items:
             keys[length] = [filed(walk_keys(joined, starts, length, walk), own) for walk in range(walks_of(length))]
     pairs = [Hasher(w).windows(2) for w in words if len(w) >= LEAST_WORDS]
     places = [word_places(w) for w in words]
-    members = np.unique(member_keys(np.concatenate(words or [np.zeros(0, np.uint64)]), np.repeat(np.arange(len(words)), sizes)))
-    return Items(sizes, places, members, np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.uint64), keys, short)
+    place = np.concatenate([np.arange(size) for size in sizes] or [np.zeros(0, np.int64)])
+    bits = np.where(place < WORD_BITS, np.uint64(1) << (place % WORD_BITS).astype(np.uint64), np.uint64(0))
+    members = member_keys(np.concatenate(words or [np.zeros(0, np.uint64)]), np.repeat(np.arange(len(words)), sizes))
+    order = np.argsort(members)
+    members, first = np.unique(members[order], return_index=True)
+    bits = np.bitwise_or.reduceat(bits[order], first) if len(first) else bits
+    return Items(sizes, places, members, bits, np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.uint64), keys, short)
 
 
 def member_keys(words: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -150,15 +177,35 @@ def member_keys(words: np.ndarray, items: np.ndarray) -> np.ndarray:
     return mix(words + items.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def enough_words(found: np.ndarray, words: np.ndarray, end: np.ndarray, items: Items, distance: float) -> np.ndarray:
-    """Those (start, item) whose window holds as many of the item's words as a match must keep."""
+def close_enough(
+    found: np.ndarray, words: np.ndarray, end: np.ndarray, items: Items, distance: float
+) -> list[tuple[int, int, int]]:
+    """(start, item, edit distance) of those (start, item) that match."""
     start, item = found.T
     size = items.sizes[item]
     most = (distance * size).astype(np.int64)
     width = np.minimum(size + most, end[start] - start)
     keys = member_keys(words[ranges(start, width)], np.repeat(item, width))
-    inside = items.members[np.minimum(np.searchsorted(items.members, keys), len(items.members) - 1)] == keys
-    return found[np.add.reduceat(inside.astype(np.int64), np.cumsum(width) - width) >= size - most]
+    place = np.minimum(np.searchsorted(items.members, keys), len(items.members) - 1)
+    inside = items.members[place] == keys
+    # a match keeps most of the item's words, in whatever order
+    likely = np.add.reduceat(inside.astype(np.int64), np.cumsum(width) - width) >= size - most
+    apart = size.copy()
+    few = np.flatnonzero(likely & (size <= WORD_BITS))
+    if len(few):
+        row = np.full(len(found), -1)
+        row[few] = np.arange(len(few))
+        row = np.repeat(row, width)
+        column = ranges(np.zeros_like(width), width)
+        equal = np.zeros((width[few].max(), len(few)), dtype=np.uint64)
+        known = inside & (row >= 0)
+        equal[column[known], row[known]] = items.member_places[place[known]]
+        apart[few] = edit_distances(equal, width[few], size[few])
+    for i in np.flatnonzero(likely & (size > WORD_BITS)).tolist():
+        text = words[start[i] : start[i] + width[i]].tolist()
+        apart[i] = edit_distance(items.places[item[i]], int(size[i]), text)
+    match = apart <= most
+    return list(zip(start[match].tolist(), item[match].tolist(), apart[match].tolist()))
 
 
 def same_keys(filed: tuple[np.ndarray, np.ndarray], key: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
@@ -194,15 +241,10 @@ def matches(block: Block, items: Items, distance: float) -> list[tuple[int, int,
                 found |= same_keys(filed, walk_keys(words, starts, length, walk), starts)
             candidates = np.array(sorted(found), dtype=np.int64).reshape(-1, 2)
             groups = range(0, len(candidates), CANDIDATES)
-            likely = [enough_words(candidates[i : i + CANDIDATES], words, end, items, distance) for i in groups]
-            for start, item in (pair for group in likely for pair in group.tolist()):
-                text, size = int(doc[start]), int(items.sizes[item])
-                if best.get((text, item), (1,))[0] == 0:
-                    continue
-                most = int(distance * size)
-                apart = edit_distance(items.places[item], size, words[start : min(start + size + most, offsets[text + 1])].tolist())
-                if apart <= most and (apart, start) < best.get((text, item), (most + 1, 0)):
-                    best[text, item] = (apart, start)
+            for i in groups:
+                for start, item, apart in close_enough(candidates[i : i + CANDIDATES], words, end, items, distance):
+                    pair = int(doc[start]), item
+                    best[pair] = min(best.get(pair, (apart, start)), (apart, start))
     return [(text, item, start - int(offsets[text]), apart) for (text, item), (apart, start) in sorted(best.items())]
 
 

@@ -30,6 +30,19 @@ def test_edit_distance():
         assert leaks.edit_distance(leaks.word_places(np.array(one)), len(one), two) == distance_to_prefix(one, two)
 
 
+def test_many_edit_distances_at_once():
+    draw = random.Random(2)
+    pairs = [[[draw.randint(0, 5) for _ in range(draw.randint(1, most))] for most in (64, 76)] for _ in range(300)]
+    pairs.append([list(range(64)), list(range(64))])
+    width = np.array([len(two) for _, two in pairs])
+    equal = np.zeros((width.max(), len(pairs)), dtype=np.uint64)
+    for i, (one, two) in enumerate(pairs):
+        places = leaks.word_places(np.array(one))
+        equal[: len(two), i] = [places.get(word, 0) for word in two]
+    got = leaks.edit_distances(equal, width, np.array([len(one) for one, _ in pairs]))
+    assert got.tolist() == [distance_to_prefix(one, two) for one, two in pairs]
+
+
 def changed(draw, words, times):
     words = list(words)
     for _ in range(times):
