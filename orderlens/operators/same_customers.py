@@ -43,20 +43,16 @@ def _piece(edits: int, length: Column, number: int, shift: int = 0) -> tuple[Col
 
 
 def _key(edits: int, length: Column, number: int, name: Column, shift: int = 0) -> Column:
+    """A hash to meet on.  Names that meet are compared, so a collision does no harm."""
     start, size = _piece(edits, length, number, shift)
-    return F.struct(
-        F.lit(edits).alias("edits"),
-        length.cast("int").alias("length"),
-        F.lit(number).alias("number"),
-        F.substring(name, start, size).alias("piece"),
-    )
+    return F.xxhash64(F.lit(edits), length.cast("int"), F.lit(number), F.substring(name, start, size))
 
 
 def own_pieces(name: Column) -> Column:
     """The pieces of a name as the shorter one of a pair, for each number of edits that the
     longer one may allow."""
     length = F.length(name)
-    keys = F.array().cast("array<struct<edits:int,length:int,number:int,piece:string>>")
+    keys = F.array().cast("array<long>")
     for edits in range(MAX_EDITS + 1):
         possible = F.lit(False)
         for longer_by in range(edits + 1):
@@ -90,12 +86,13 @@ def similar_names(names: DataFrame) -> DataFrame:
     """city, name_a, name_b, n_edits of different names in one city that are close enough.
 
     ``names`` holds distinct (city, name).  Of two names, name_b is the longer one, or the later
-    one in text order.
+    one in text order.  Each name has many keys, which Spark's size estimate ignores, so the join
+    must not gather either side on the driver to send it around.
     """
     shorter = names.select("city", F.col("name").alias("name_a"), F.explode(own_pieces(F.col("name"))).alias("key"))
     longer = names.select("city", F.col("name").alias("name_b"), F.explode(sought_pieces(F.col("name"))).alias("key"))
     length_a, length_b = F.length("name_a"), F.length("name_b")
-    met = shorter.join(longer, ["city", "key"]).where(
+    met = shorter.hint("merge").join(longer.hint("merge"), ["city", "key"]).where(
         (length_a < length_b) | ((length_a == length_b) & (F.col("name_a") < F.col("name_b")))
     )
     compared = met.select("city", "name_a", "name_b", F.levenshtein("name_a", "name_b", MAX_EDITS).alias("n_edits"))

@@ -4,7 +4,7 @@ import os
 import random
 import unicodedata
 
-from orderlens.operators.same_customers import likely_same_customers
+from orderlens.operators.same_customers import likely_same_customers, similar_names
 from orderlens.sources.tables import from_rows, read_table
 
 
@@ -77,3 +77,10 @@ def test_given_customers(spark, data_dir):
     for name in ("sf0.001", "odd"):
         customers = read_table(spark, os.path.join(data_dir, name), "customers")
         assert found(likely_same_customers(customers)) == compare_all([tuple(r) for r in customers.collect()])
+
+
+def test_keys_of_names_are_not_gathered_on_the_driver(spark):
+    names = spark.createDataFrame([("oslo", "zoe praez"), ("oslo", "zoe praes")], "city string, name string")
+    pairs = similar_names(names)
+    assert [tuple(r) for r in pairs.collect()] == [("oslo", "zoe praes", "zoe praez", 1)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
