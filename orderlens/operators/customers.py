@@ -8,7 +8,7 @@ aggregated rows and a wholesale account with a large share of all orders is
 pre-aggregated before any shuffle on the customer key.
 
 Tiers are ``NTILE`` over all customers by spend, computed with
-``global_ntile`` (range partitions, no single-task window).  Ties in spend
+``global_ntiles`` (range partitions, no single-task window).  Ties in spend
 are broken by the grouping key so results are reproducible.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import exact_ratio, money_sum, month_label
 from orderlens.operators.lines import buyer_totals, customer_month_totals, customer_totals
-from orderlens.operators.ranking import approx_tiles, global_ntile, top_n_per_group
+from orderlens.operators.ranking import approx_tiles, frozen, global_ntiles, top_n_per_group
 from orderlens.sources.tables import OrderTables
 
 # Labels of the three spend tiers, tile 1 (highest spend) first.
@@ -77,12 +77,8 @@ def customer_value_tiers(t: OrderTables, by: str = "name") -> DataFrame:
 def customer_value_tiers_of(totals: DataFrame) -> DataFrame:
     """customer_value_tiers from per-customer totals."""
     spend = totals.groupBy("customer_name").agg(money_sum(F.col("monetary")).alias("total_spent"))
-    tiled = global_ntile(
-        spend.checkpoint(eager=True),
-        len(VALUE_TIER_LABELS),
-        [F.col("total_spent").desc_nulls_last(), F.col("customer_name").asc_nulls_first()],
-        "_tile",
-    )
+    order = [F.col("total_spent").desc_nulls_last(), F.col("customer_name").asc_nulls_first()]
+    tiled = global_ntiles(spend, len(VALUE_TIER_LABELS), {"_tile": order})
     return tiled.select("customer_name", "total_spent", _tier_label("_tile").alias("customer_category"))
 
 
@@ -90,12 +86,8 @@ def customer_value_tiers_by_id(t: OrderTables) -> DataFrame:
     """customer_id, customer_name, total_spent, customer_category over ids
     (spend descending, NULL last, ties by id)."""
     spend = customer_totals(t).select("customer_id", "customer_name", F.col("monetary").alias("total_spent"))
-    tiled = global_ntile(
-        spend.checkpoint(eager=True),
-        len(VALUE_TIER_LABELS),
-        [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc()],
-        "_tile",
-    )
+    order = [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc()]
+    tiled = global_ntiles(spend, len(VALUE_TIER_LABELS), {"_tile": order})
     return tiled.select(
         "customer_id", "customer_name", "total_spent", _tier_label("_tile").alias("customer_category")
     )
@@ -104,9 +96,8 @@ def customer_value_tiers_by_id(t: OrderTables) -> DataFrame:
 def customer_spend_deciles(t: OrderTables, k: int = 10) -> DataFrame:
     """customer_id, monetary, decile: ``k`` equal-count spend tiles, 1 the top spenders."""
     spend = customer_totals(t).select("customer_id", "monetary")
-    return global_ntile(
-        spend.checkpoint(eager=True), k, [F.col("monetary").desc_nulls_last(), F.col("customer_id").asc()], "decile"
-    ).select("customer_id", "monetary", "decile")
+    order = [F.col("monetary").desc_nulls_last(), F.col("customer_id").asc()]
+    return global_ntiles(spend, k, {"decile": order}).select("customer_id", "monetary", "decile")
 
 
 def customer_value_tier_summary(t: OrderTables) -> DataFrame:
@@ -136,7 +127,7 @@ def approx_customer_value_tiers(t: OrderTables, accuracy: int = 10000) -> DataFr
         .agg(money_sum(F.col("monetary")).alias("total_spent"))
     )
     tiled = approx_tiles(
-        spend.checkpoint(eager=True), len(VALUE_TIER_LABELS), [("total_spent", "_tile", True, False)], accuracy
+        frozen(spend), len(VALUE_TIER_LABELS), [("total_spent", "_tile", True, False)], accuracy
     )
     return tiled.select("customer_name", "total_spent", _tier_label("_tile").alias("customer_category"))
 

@@ -192,3 +192,19 @@ def test_type_violations_of_loosely_typed_rows(spark):
     )
     got = sorted(tuple(r) for r in quality.type_violations(customers, "customers").collect())
     assert got == [(1, "customer_name", "too_long"), (2, "signup_date", "unparsable")]
+
+
+def test_scores_leave_one_copy_of_their_rows(spark):
+    kept = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext.getCheckpointDir())
+    files = kept.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = lambda: files.getContentSummary(kept).getLength() if files.exists(kept) else 0
+    value = F.xxhash64("id")
+    base = spark.range(100_000).select(
+        F.col("id").alias("customer_id"), *[F.pmod(value, F.lit(n)).alias(c) for c, n in (("recency", 900), ("frequency", 9), ("monetary", 9**9))]
+    )
+    before = size()
+    scored = rfm.add_scores(base)
+    left = size() - before
+    assert scored.groupBy("m_score").count().where("count = 25000").count() == 4
+    # four numbers of eight bytes in each row, and what places the row
+    assert left < 100_000 * 8 * 6
