@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import line_amount, money_sum, month_label
+from orderlens.operators.ranking import frozen
 from orderlens.sources.tables import OrderTables
 
 LINE_COLUMNS = [
@@ -104,21 +105,19 @@ def sales_facts(t: OrderTables) -> tuple[DataFrame, DataFrame]:
     One GROUPING SETS aggregation (Spark expands each line into one row per
     set, partially aggregates, and shuffles once) yields both the revenue
     cube and the per-order totals, so a job that needs both reads every
-    input once.  The result is checkpointed, so every report derived from
+    input once.  The result is written once, so every report derived from
     it sees the same rows; it is orders plus months x names in size, never a
     copy of the line table.
     """
     lines = counted_lines(t).withColumn("_month_start", F.trunc("order_date", "month"))
     keys = CUBE_KEYS + ORDER_KEYS
-    facts = (
-        lines.groupingSets([CUBE_KEYS, ORDER_KEYS], *keys)
-        .agg(
+    facts = frozen(
+        lines.groupingSets([CUBE_KEYS, ORDER_KEYS], *keys).agg(
             money_sum(F.col("amount")).alias("amount"),
             F.count(F.lit(1)).alias("n_lines"),
             F.sum("quantity").alias("units"),
             F.grouping_id().alias("_set"),
         )
-        .checkpoint(eager=True)
     )
     # grouping_id sets a bit for every key left out of the set (first key
     # highest), so the cube set leaves out the three order keys.

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from orderlens import schemas
 from orderlens.functions.fields import TARGETS
 from orderlens.operators import append, customers, lines, products, revenue, rfm
+from orderlens.operators.ranking import frozen
 from orderlens.plans import catalog, store
 from orderlens.plans.reports import REPORT_DATE
 from orderlens.sources.tables import OrderTables, conform, read_insert_batches, read_tables, table_path
@@ -204,12 +205,12 @@ def report_set(t: OrderTables, as_of: str) -> dict[str, DataFrame]:
 
     The order lines, headers and catalogue are read once, in the single
     aggregation that yields the revenue cube and the per-order totals
-    (checkpointed); the customers table is read once to name the per-customer
-    totals (checkpointed).  Every report is derived from those two frozen,
+    (written once); the customers table is read once to name the per-customer
+    totals (written once).  Every report is derived from those two frozen,
     small tables, so all reports see the same rows and no input is copied.
     """
     cube, orders = lines.sales_facts(t)
-    totals = lines.customer_totals_of(orders, t.customers).checkpoint(eager=True)
+    totals = frozen(lines.customer_totals_of(orders, t.customers))
     monthly = revenue.monthly_revenue_of_cube(cube)
     lagged = revenue.lag_of(monthly)
     base = rfm.rfm_base_of(totals, as_of)
