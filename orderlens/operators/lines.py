@@ -12,7 +12,7 @@ deduplicated on their key, which is the partitioning their join needs.  Lines
 join the catalogue first -- adaptive execution broadcasts it when its
 measured size is under the broadcast threshold, else a sort-merge join whose
 skewed partitions (a bestseller on a tenth of all lines) it splits -- and the
-order headers last, so the lines come out partitioned on ``order_id`` and the
+order headers last (but see ``counted_lines``), so the lines come out partitioned on ``order_id`` and the
 per-order roll-up needs no further shuffle.  Per-customer figures are then
 aggregated from per-order rows (partial aggregation before the shuffle) and
 only the rolled-up rows meet the customers table: a wholesale account with a
@@ -42,12 +42,20 @@ LINE_COLUMNS = [
 ]
 
 
-def counted_lines(t: OrderTables) -> DataFrame:
-    """Distinct order lines with their order, product and exact amount."""
+def counted_lines(t: OrderTables, products_last: bool = False) -> DataFrame:
+    """Distinct order lines with their order, product and exact amount.
+
+    ``products_last`` is for results that name the products but aren't rolled
+    up by order or product id: names and categories then join after the lines
+    were shuffled to their orders, rather than being shuffled with every line.
+    """
     u = t.unique()
-    # Products first, orders last: the lines leave the join partitioned on
-    # order_id, which the per-order roll-ups reuse without another shuffle.
-    lines = u.order_items.join(u.products, "product_id").join(u.orders, "order_id")
+    if products_last:
+        lines = u.order_items.join(u.orders, "order_id").join(u.products, "product_id")
+    else:
+        # Products first, orders last: the lines leave the join partitioned on
+        # order_id, which the per-order roll-ups reuse without another shuffle.
+        lines = u.order_items.join(u.products, "product_id").join(u.orders, "order_id")
     return lines.select(
         "order_item_id",
         "order_id",
@@ -64,7 +72,7 @@ def counted_lines(t: OrderTables) -> DataFrame:
 
 def sales_lines(t: OrderTables) -> DataFrame:
     """Counted lines with the order month ('yyyy-MM', NULL for a NULL date)."""
-    lines = counted_lines(t)
+    lines = counted_lines(t, products_last=True)
     return lines.select(*LINE_COLUMNS[:4], month_label(F.col("order_date")).alias("month"), *LINE_COLUMNS[4:])
 
 
@@ -93,7 +101,7 @@ def revenue_cube(t: OrderTables) -> DataFrame:
     monthly revenue report can be rolled up from it.
     """
     return (
-        counted_lines(t)
+        counted_lines(t, products_last=True)
         .groupBy(F.trunc("order_date", "month").alias("_month_start"), "category", "product_name")
         .agg(money_sum(F.col("amount")).alias("revenue"))
     )
@@ -109,7 +117,7 @@ def sales_facts(t: OrderTables) -> tuple[DataFrame, DataFrame]:
     it sees the same rows; it is orders plus months x names in size, never a
     copy of the line table.
     """
-    lines = counted_lines(t).withColumn("_month_start", F.trunc("order_date", "month"))
+    lines = counted_lines(t, products_last=True).withColumn("_month_start", F.trunc("order_date", "month"))
     keys = CUBE_KEYS + ORDER_KEYS
     facts = frozen(
         lines.groupingSets([CUBE_KEYS, ORDER_KEYS], *keys).agg(

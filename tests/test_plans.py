@@ -3,7 +3,7 @@ limited before the shuffle, and no single-task window over customers."""
 
 import pytest
 
-from orderlens.operators import customers, products, revenue, rfm
+from orderlens.operators import customers, lines, products, revenue, rfm
 from orderlens.sources import read_tables
 
 
@@ -46,3 +46,10 @@ def test_tiling_has_no_single_partition_window_over_customers(tables):
 def test_scans_read_only_needed_columns(tables):
     text = revenue.monthly_revenue(tables)._jdf.queryExecution().executedPlan().toString()
     assert "customer_name" not in text and "signup_date" not in text
+
+
+def test_product_names_are_not_shuffled_with_the_lines(tables):
+    for df in (lines.sales_lines(tables), lines.revenue_cube(tables)):
+        text = df._jdf.queryExecution().optimizedPlan().toString()
+        last_join = next(line for line in text.splitlines() if "Join Inner" in line)
+        assert "product_id" in last_join and "order_id" not in last_join
