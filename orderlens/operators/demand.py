@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.lines import counted_lines
+from orderlens.operators.lines import sold_products
+from orderlens.operators.ranking import frozen
 from orderlens.sources.tables import OrderTables
 
 HORIZON = 92
@@ -20,22 +21,26 @@ def product_demand_forecast(t: OrderTables, as_of: str, horizon: int = HORIZON)
     gets its share of the orders of the last PERIODS periods, and the total
     to share out is the last period's, moved by half of the same season's
     change a year earlier, as one year says little about a season.  Only orders up to ``as_of`` enter the forecast;
-    actual_orders counts those of the ``horizon`` days after it.
+    actual_orders counts those of the ``horizon`` days after it.  Runs eagerly
+    once: the counts per product are frozen, as their total is taken from them.
     """
     ago = F.datediff(F.lit(as_of).cast("date"), "order_date")
-    sold = counted_lines(t).where(F.col("order_date").isNotNull()).select("product_id", "order_id", ago.alias("ago")).distinct()
+    oldest = max(horizon * PERIODS, 365 + horizon) - 1
+    dated = t.orders.select("order_id", ago.alias("ago")).where(F.col("ago").between(-horizon, oldest))
+    sold = sold_products(t).join(dated.dropDuplicates(["order_id"]), "order_id")
 
     def orders(first: int, last: int):
         """Orders placed from ``first`` to ``last`` days before the date."""
         return F.coalesce(F.count_if(F.col("ago").between(first, last)), F.lit(0))
 
-    counts = sold.where(F.col("ago") >= -horizon).groupBy("product_id").agg(
+    counts = sold.groupBy("product_id").agg(
         orders(-horizon, -1).alias("actual_orders"),
         orders(0, horizon * PERIODS - 1).alias("level"),
         orders(0, horizon - 1).alias("latest"),
         orders(365 - horizon, 364).alias("season"),
         orders(365, 364 + horizon).alias("before_season"),
     )
+    counts = frozen(counts)
     # one row: the factor from a product's orders of all periods to those expected
     total = counts.agg(*(F.sum(c).cast("double").alias(c) for c in ("level", "latest", "season", "before_season")))
     change = F.coalesce(F.col("season") / F.nullif(F.col("before_season"), F.lit(0.0)), F.lit(1.0))

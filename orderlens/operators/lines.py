@@ -90,6 +90,27 @@ def order_totals(t: OrderTables) -> DataFrame:
     )
 
 
+def counted_orders(t: OrderTables) -> DataFrame:
+    """order_id, customer_id, order_date of orders with at least one counted line.
+
+    For results that need no amounts: whether an order counts doesn't depend on
+    copies of its lines, so only their order ids are shuffled and nothing is
+    held to compare rows.  Copies of an order stay.
+    """
+    lines = t.order_items.join(t.products.select("product_id"), "product_id", "left_semi")
+    return t.orders.join(lines.select("order_id"), "order_id", "left_semi").select("order_id", "customer_id", "order_date")
+
+
+def sold_products(t: OrderTables) -> DataFrame:
+    """Distinct (order_id, product_id) of lines that name a catalogue product.
+
+    Copies of a line are copies here too, so one distinct over two columns
+    takes the place of the one over whole lines.
+    """
+    pairs = t.order_items.select("order_id", "product_id").distinct()
+    return pairs.join(t.products.select("product_id"), "product_id", "left_semi").select("order_id", "product_id")
+
+
 CUBE_KEYS = ["_month_start", "category", "product_name"]
 ORDER_KEYS = ["order_id", "customer_id", "order_date"]
 

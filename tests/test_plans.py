@@ -3,7 +3,9 @@ limited before the shuffle, and no single-task window over customers."""
 
 import pytest
 
-from orderlens.operators import customers, lines, products, revenue, rfm
+from builders import make_tables
+from orderlens.operators import churn, customers, lines, products, quality, revenue, rfm
+from orderlens.plans import jobs
 from orderlens.sources import read_tables
 
 
@@ -53,3 +55,14 @@ def test_product_names_are_not_shuffled_with_the_lines(tables):
         text = df._jdf.queryExecution().optimizedPlan().toString()
         last_join = next(line for line in text.splitlines() if "Join Inner" in line)
         assert "product_id" in last_join and "order_id" not in last_join
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        lines.sold_products,
+    ],
+)
+def test_reports_without_amounts_read_only_the_references_of_lines(tables, report):
+    text = plan(report(tables))
+    assert "order_item_id" not in text and "quantity" not in text
