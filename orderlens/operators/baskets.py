@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.lines import counted_lines
-from orderlens.operators.ranking import checkpoint_dir_of
+from orderlens.operators.lines import sold_products
+from orderlens.operators.ranking import frozen
 from orderlens.sources.tables import OrderTables
 
 #: So many products of a basket are paired with as many others in one group of rows.
@@ -40,8 +40,7 @@ def products_bought_together(t: OrderTables) -> DataFrame:
     rare.  Runs eagerly once: the baskets are frozen, as pairs and counts
     both read them.
     """
-    checkpoint_dir_of(t.order_items)
-    baskets = counted_lines(t).select("order_id", "product_id").distinct().checkpoint(eager=True)
+    baskets = frozen(sold_products(t).join(t.orders.select("order_id"), "order_id", "left_semi"))
     pairs = basket_pairs(baskets).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_baskets"))
     holding = baskets.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("_n"))
     n_all = baskets.select("order_id").distinct().count()
