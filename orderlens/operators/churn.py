@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.lines import customer_names, order_totals
+from orderlens.operators.lines import counted_orders, customer_names
 from orderlens.operators.ranking import checkpoint_dir_of
 from orderlens.sources.tables import OrderTables
 
@@ -28,7 +28,8 @@ FEATURES = ["silence", "age", "orders", "recent_orders", "year_orders", "usual_g
 
 def purchases(t: OrderTables) -> DataFrame:
     """customer_id, order_date, n_orders: days on which registered customers bought."""
-    orders = order_totals(t).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    orders = counted_orders(t.with_table("orders", t.orders.dropDuplicates(["order_id"])))
+    orders = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     days = orders.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("n_orders"))
     return days.join(customer_names(t).select("customer_id"), "customer_id", "left_semi")
 

@@ -60,6 +60,7 @@ def test_product_names_are_not_shuffled_with_the_lines(tables):
 @pytest.mark.parametrize(
     "report",
     [
+        churn.purchases,
         lines.sold_products,
     ],
 )
