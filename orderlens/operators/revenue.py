@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import exact_ratio, growth_percent, money_sum, month_label, percent_of
-from orderlens.operators.lines import buyer_totals, counted_lines, order_totals
+from orderlens.operators.lines import buyer_totals, counted_lines, counted_orders, order_totals
 from orderlens.schemas import MONEY
 from orderlens.sources.tables import OrderTables
 
@@ -150,7 +150,7 @@ def approx_monthly_buyers(t: OrderTables, log_entries: int = 14) -> DataFrame:
     """
     sketch = F.theta_sketch_agg("customer_id", log_entries)
     return (
-        order_totals(t)
+        counted_orders(t)
         .groupBy(_month_start())
         .agg(F.theta_sketch_estimate(sketch).alias("n_buyers_estimate"))
         .select(month_label(F.col("_month_start")).alias("month"), "n_buyers_estimate")

@@ -61,6 +61,7 @@ def test_product_names_are_not_shuffled_with_the_lines(tables):
     "report",
     [
         churn.purchases,
+        revenue.approx_monthly_buyers,
         lines.sold_products,
     ],
 )
