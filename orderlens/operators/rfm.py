@@ -27,7 +27,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import money_sum, percent_of
-from orderlens.operators.lines import customer_month_totals, customer_names, customer_totals, order_totals
+from orderlens.operators.lines import (
+    counted_orders,
+    customer_month_totals,
+    customer_names,
+    customer_totals,
+    order_totals,
+)
 from orderlens.operators.ranking import approx_tiles, frozen, global_ntiles
 from orderlens.sources.tables import OrderTables
 
@@ -101,7 +107,7 @@ def repeat_purchase_gap(t: OrderTables, as_of=None) -> DataFrame:
     dates there is no median and no ratio.  The window holds a customer's
     distinct order dates, which the calendar bounds.
     """
-    dates = order_totals(t).where(F.col("customer_id").isNotNull()).select("customer_id", "order_date").distinct()
+    dates = counted_orders(t).where(F.col("customer_id").isNotNull()).select("customer_id", "order_date").distinct()
     before = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
     buyers = (
         dates.withColumn("_gap", F.datediff("order_date", before))
