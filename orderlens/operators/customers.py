@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import exact_ratio, money_sum, month_label
-from orderlens.operators.lines import buyer_totals, customer_month_totals, customer_totals
+from orderlens.operators.lines import (
+    buyer_totals,
+    counted_orders,
+    customer_month_totals,
+    customer_names,
+    customer_totals,
+)
 from orderlens.operators.ranking import approx_tiles, frozen, global_ntiles, top_n_per_group
 from orderlens.sources.tables import OrderTables
 
@@ -207,9 +213,11 @@ def customer_cohort_retention(t: OrderTables) -> DataFrame:
     offset-0 count, read with a window over the few rows of each cohort.
     """
     active = (
-        _customer_month_spend(t)
-        .where(F.col("_month_start").isNotNull())
-        .select("customer_id", "_month_start")
+        counted_orders(t)
+        .where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_id", F.trunc("order_date", "month").alias("_month_start"))
+        .distinct()
+        .join(customer_names(t).select("customer_id"), "customer_id", "left_semi")
         .withColumn("_cohort", F.min("_month_start").over(Window.partitionBy("customer_id")))
     )
     months = F.year("_month_start") * 12 + F.month("_month_start") - (F.year("_cohort") * 12 + F.month("_cohort"))

@@ -62,6 +62,7 @@ def test_product_names_are_not_shuffled_with_the_lines(tables):
     [
         churn.purchases,
         revenue.approx_monthly_buyers,
+        customers.customer_cohort_retention,
         rfm.repeat_purchase_gap,
         lines.sold_products,
     ],
