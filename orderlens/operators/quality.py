@@ -15,8 +15,7 @@ from pyspark.sql import types as T
 
 from orderlens import schemas
 from orderlens.functions.fields import field_reason
-from orderlens.functions.money import money_sum
-from orderlens.operators.lines import counted_lines
+from orderlens.functions.money import line_amount, money_sum
 from orderlens.sources.tables import OrderTables
 
 
@@ -154,17 +153,23 @@ def type_violations(df: DataFrame, table: str) -> DataFrame:
 
 def unpriced_lines(t: OrderTables) -> DataFrame:
     """order_item_id, order_id, product_id, price, quantity, reason for counted
-    lines whose amount is unknown or zero, or whose quantity is negative."""
-    lines = counted_lines(t)
+    lines whose amount is unknown or zero, or whose quantity is negative.
+
+    Lines are judged before copies are removed and orders are looked up, so
+    only the few that are reported take part in either."""
+    lines = t.order_items.join(t.products.dropDuplicates(["product_id"]), "product_id")
     reason = (
         F.when(F.col("price").isNull(), "no_price")
         .when(F.col("quantity").isNull(), "no_quantity")
-        .when(F.col("amount") == 0, "zero")
+        .when(line_amount(F.col("price"), F.col("quantity")) == 0, "zero")
         .when(F.col("quantity") < 0, "negative_quantity")
     )
     return (
         lines.select("order_item_id", "order_id", "product_id", "price", "quantity", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
+        .distinct()
+        .join(t.orders.select("order_id"), "order_id", "left_semi")
+        .select("order_item_id", "order_id", "product_id", "price", "quantity", "reason")
     )
 
 

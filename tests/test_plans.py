@@ -70,3 +70,9 @@ def test_product_names_are_not_shuffled_with_the_lines(tables):
 def test_reports_without_amounts_read_only_the_references_of_lines(tables, report):
     text = plan(report(tables))
     assert "order_item_id" not in text and "quantity" not in text
+
+
+def test_unpriced_lines_are_judged_before_copies_are_removed(tables):
+    text = quality.unpriced_lines(tables)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    copies = next(i for i, line in enumerate(text) if "Aggregate [order_item_id" in line)
+    assert any("Join Inner" in line and "product_id" in line for line in text[copies:])
