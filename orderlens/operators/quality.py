@@ -200,8 +200,8 @@ def future_dated_orders(t: OrderTables, as_of) -> DataFrame:
 
 def orders_without_lines(t: OrderTables) -> DataFrame:
     """order_id, customer_id, order_date of distinct orders with no line at all."""
-    with_lines = t.order_items.select("order_id").distinct()
-    return t.orders.dropDuplicates(["order_id"]).join(with_lines, "order_id", "left_anti")
+    # copies are removed from the few orders that are left, not from all orders and lines
+    return t.orders.join(t.order_items.select("order_id"), "order_id", "left_anti").dropDuplicates(["order_id"])
 
 
 def revenue_reconciliation(t: OrderTables) -> DataFrame:

@@ -76,3 +76,8 @@ def test_unpriced_lines_are_judged_before_copies_are_removed(tables):
     text = quality.unpriced_lines(tables)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     copies = next(i for i, line in enumerate(text) if "Aggregate [order_item_id" in line)
     assert any("Join Inner" in line and "product_id" in line for line in text[copies:])
+
+
+def test_orders_without_lines_removes_copies_last(tables):
+    text = quality.orders_without_lines(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("Aggregate [") == 1 and text.index("Aggregate [") < text.index("Join LeftAnti")
