@@ -21,7 +21,7 @@ large share of all orders never puts its orders into one join task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import line_amount, money_sum, month_label
@@ -42,14 +42,33 @@ LINE_COLUMNS = [
 ]
 
 
-def counted_lines(t: OrderTables, products_last: bool = False) -> DataFrame:
+def without_copies(lines: DataFrame) -> DataFrame:
+    """Distinct order lines, for jobs that write their result anyway.
+
+    Only lines that share their order_item_id can be copies.  These ids are
+    found first, by sorting nothing but ids, and written: Spark then knows how
+    few they are, and compares only their lines instead of shuffling all.
+    """
+    key = "order_item_id"
+    same_id = Window.partitionBy(key).orderBy(key)
+    ids = lines.select(key).where(F.col(key).isNotNull())
+    shared = frozen(ids.withColumn("_again", F.lag(F.lit(True)).over(same_id)).where("_again").select(key).distinct())
+    alone = lines.where(F.col(key).isNotNull()).join(shared, key, "left_anti")
+    others = lines.join(shared, key, "left_semi").unionByName(lines.where(F.col(key).isNull()))
+    return alone.unionByName(others.distinct())
+
+
+def counted_lines(t: OrderTables, products_last: bool = False, order_items: DataFrame | None = None) -> DataFrame:
     """Distinct order lines with their order, product and exact amount.
 
     ``products_last`` is for results that name the products but aren't rolled
     up by order or product id: names and categories then join after the lines
     were shuffled to their orders, rather than being shuffled with every line.
+    ``order_items`` gives the distinct lines where they are known already.
     """
     u = t.unique()
+    if order_items is not None:
+        u = u.with_table("order_items", order_items)
     if products_last:
         lines = u.order_items.join(u.orders, "order_id").join(u.products, "product_id")
     else:
@@ -119,10 +138,11 @@ def revenue_cube(t: OrderTables) -> DataFrame:
     """Revenue per (month start, category, product_name) of counted lines.
 
     Small by construction (months x catalogue names): every product and
-    monthly revenue report can be rolled up from it.
+    monthly revenue report can be rolled up from it.  Runs eagerly once, see
+    ``without_copies``.
     """
     return (
-        counted_lines(t, products_last=True)
+        counted_lines(t, products_last=True, order_items=without_copies(t.order_items))
         .groupBy(F.trunc("order_date", "month").alias("_month_start"), "category", "product_name")
         .agg(money_sum(F.col("amount")).alias("revenue"))
     )
@@ -138,7 +158,8 @@ def sales_facts(t: OrderTables) -> tuple[DataFrame, DataFrame]:
     it sees the same rows; it is orders plus months x names in size, never a
     copy of the line table.
     """
-    lines = counted_lines(t, products_last=True).withColumn("_month_start", F.trunc("order_date", "month"))
+    lines = counted_lines(t, products_last=True, order_items=without_copies(t.order_items))
+    lines = lines.withColumn("_month_start", F.trunc("order_date", "month"))
     keys = CUBE_KEYS + ORDER_KEYS
     facts = frozen(
         lines.groupingSets([CUBE_KEYS, ORDER_KEYS], *keys).agg(

@@ -81,3 +81,10 @@ def test_unpriced_lines_are_judged_before_copies_are_removed(tables):
 def test_orders_without_lines_removes_copies_last(tables):
     text = quality.orders_without_lines(tables)._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("Aggregate [") == 1 and text.index("Aggregate [") < text.index("Join LeftAnti")
+
+
+def test_line_copies_are_found_by_their_id(spark):
+    rows = [(1, 1, 1, 2), (1, 1, 1, 2), (1, 1, 1, 3), (2, 1, 1, 2), (None, 1, 1, 2), (None, 1, 1, 2), (3, None, None, None)]
+    items = make_tables(spark, [], [], [], rows).order_items
+    found = lines.without_copies(items)
+    assert sorted(map(str, found.collect())) == sorted(map(str, items.distinct().collect()))
