@@ -290,10 +290,12 @@ def register_views(spark: SparkSession, path: str, as_of: str = REPORT_DATE) ->
 
     Names: customers, products, orders, order_items (as stored), monthly_sale,
     rfm_base, rfm_scores, customer_rfm_segments.  The two scored views are
-    snapshots (their tiling is computed when registered).  Returns name,
-    n_rows per registered name.
+    snapshots (their tiling is computed when registered, from one copy of
+    rfm_base).  Returns name, n_rows per registered name.
     """
     t = read_tables(spark, path)
+    base = frozen(rfm.rfm_base(t, as_of))
+    scores = frozen(rfm.rfm_scores_of(base))
     views = {
         "customers": t.customers,
         "products": t.products,
@@ -301,13 +303,14 @@ def register_views(spark: SparkSession, path: str, as_of: str = REPORT_DATE) ->
         "order_items": t.order_items,
         "monthly_sale": revenue.monthly_revenue(t),
         "rfm_base": rfm.rfm_base(t, as_of),
-        "rfm_scores": rfm.rfm_scores(t, as_of),
-        "customer_rfm_segments": rfm.rfm_segments(t, as_of),
+        "rfm_scores": scores,
+        "customer_rfm_segments": rfm.rfm_segments_of(scores),
     }
     counts = []
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-        n_rows = spark.table(name).agg(F.count(F.lit(1)).alias("n_rows"))
+        # the copy has the rows that the view would work out again
+        n_rows = (base if name == "rfm_base" else spark.table(name)).agg(F.count(F.lit(1)).alias("n_rows"))
         counts.append(n_rows.select(F.lit(name).alias("name"), "n_rows"))
     result = counts[0]
     for more in counts[1:]:

@@ -88,3 +88,11 @@ def test_line_copies_are_found_by_their_id(spark):
     items = make_tables(spark, [], [], [], rows).order_items
     found = lines.without_copies(items)
     assert sorted(map(str, found.collect())) == sorted(map(str, items.distinct().collect()))
+
+
+def test_views_are_scored_once(spark, small_dir, monkeypatch):
+    calls = []
+    score = rfm.rfm_scores_of
+    monkeypatch.setattr(rfm, "rfm_scores_of", lambda base: calls.append(1) or score(base))
+    jobs.register_views(spark, small_dir)
+    assert len(calls) == 1
