@@ -42,19 +42,27 @@ LINE_COLUMNS = [
 ]
 
 
-def without_copies(lines: DataFrame) -> DataFrame:
-    """Distinct order lines, for jobs that write their result anyway.
+def by_shared_id(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` no other row has, and all others, those without a key included.
 
-    Only lines that share their order_item_id can be copies.  These ids are
-    found first, by sorting nothing but ids, and written: Spark then knows how
-    few they are, and compares only their lines instead of shuffling all.
+    Only the others can be copies or break a unique key.  Their ids are found by
+    sorting nothing but ids, and written: Spark then knows how few they are, and
+    the rows are split where they are read instead of being shuffled.
     """
-    key = "order_item_id"
     same_id = Window.partitionBy(key).orderBy(key)
-    ids = lines.select(key).where(F.col(key).isNotNull())
+    ids = rows.select(key).where(F.col(key).isNotNull())
     shared = frozen(ids.withColumn("_again", F.lag(F.lit(True)).over(same_id)).where("_again").select(key).distinct())
-    alone = lines.where(F.col(key).isNotNull()).join(shared, key, "left_anti")
-    others = lines.join(shared, key, "left_semi").unionByName(lines.where(F.col(key).isNull()))
+    alone = rows.where(F.col(key).isNotNull()).join(shared, key, "left_anti")
+    others = rows.join(shared, key, "left_semi").unionByName(rows.where(F.col(key).isNull()))
+    return alone.select(rows.columns), others.select(rows.columns)
+
+
+def without_copies(lines: DataFrame) -> DataFrame:
+    """Distinct order lines, for jobs that write their result anyway.
+
+    Only lines that share their order_item_id are compared, see ``by_shared_id``.
+    """
+    alone, others = by_shared_id(lines, "order_item_id")
     return alone.unionByName(others.distinct())
 
 
@@ -95,14 +103,14 @@ def sales_lines(t: OrderTables) -> DataFrame:
     return lines.select(*LINE_COLUMNS[:4], month_label(F.col("order_date")).alias("month"), *LINE_COLUMNS[4:])
 
 
-def order_totals(t: OrderTables) -> DataFrame:
+def order_totals(t: OrderTables, order_items: DataFrame | None = None) -> DataFrame:
     """One row per order with at least one counted line.
 
     Columns: order_id, customer_id, order_date, n_lines, units, amount.
     Aggregating on ``order_id`` needs no shuffle: the lines are already
-    partitioned on it by the join.
+    partitioned on it by the join.  ``order_items`` as in ``counted_lines``.
     """
-    return counted_lines(t).groupBy("order_id", "customer_id", "order_date").agg(
+    return counted_lines(t, order_items=order_items).groupBy("order_id", "customer_id", "order_date").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("quantity").alias("units"),
         money_sum(F.col("amount")).alias("amount"),
@@ -191,11 +199,12 @@ def buyer_totals_of(orders: DataFrame) -> DataFrame:
     )
 
 
-def buyer_totals(t: OrderTables) -> DataFrame:
+def buyer_totals(t: OrderTables, order_items: DataFrame | None = None) -> DataFrame:
     """Per non-NULL ``customer_id`` of counted orders, registered or not:
-    last_order_date, frequency (distinct orders), monetary (summed amount)."""
+    last_order_date, frequency (distinct orders), monetary (summed amount).
+    ``order_items`` as in ``counted_lines``."""
     return (
-        order_totals(t)
+        order_totals(t, order_items)
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(

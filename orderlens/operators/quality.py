@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from orderlens import schemas
 from orderlens.functions.fields import field_reason
 from orderlens.functions.money import line_amount, money_sum
+from orderlens.operators.lines import by_shared_id
 from orderlens.sources.tables import OrderTables
 
 
@@ -27,11 +28,13 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
     """key_value, n_rows, n_distinct_rows for keys that are NULL or held by
     two or more stored rows.
 
-    Two aggregations, each partially aggregated before its shuffle: copies
-    of a row collapse first, then the distinct rows of a key, so neither a
-    much-repeated row nor a much-shared (or NULL) key lands in one task.
+    Rows that have their key to themselves are left out first, so no task holds
+    them to compare them.  Two aggregations, each partially aggregated before its
+    shuffle, serve the rest: copies of a row collapse first, then the distinct rows
+    of a key, so a much-repeated row does not land in one task.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    _, others = by_shared_id(df, key)
+    per_row = others.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         per_row.groupBy(F.col(key).alias("key_value"))
         .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))

@@ -90,6 +90,18 @@ def test_line_copies_are_found_by_their_id(spark):
     assert sorted(map(str, found.collect())) == sorted(map(str, items.distinct().collect()))
 
 
+def test_only_rows_with_shared_keys_are_compared(spark):
+    rows = [(1, 1, 1, 2), (1, 1, 1, 2), (1, 1, 1, 3), (2, 1, 1, 2), (None, 1, 1, 2), (4, None, 1, 1), (4, None, 1, 1)]
+    items = make_tables(spark, [], [], [], rows).order_items
+    alone, others = lines.by_shared_id(items, "order_item_id")
+    assert [tuple(r) for r in alone.collect()] == [(2, 1, 1, 2)]
+    assert others.count() == 6
+    found = quality.key_violations(items, "order_item_id")
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 3, 2), (4, 2, 1), (None, 1, 1)]
+    text = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in text[text.index("Aggregate [order_item_id") :]
+
+
 def test_views_are_scored_once(spark, small_dir, monkeypatch):
     calls = []
     score = rfm.rfm_scores_of
