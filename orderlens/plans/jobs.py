@@ -86,8 +86,9 @@ def load_order_tables(spark: SparkSession, path: str, out: str | None = None) ->
     Each table is judged and written in one pass, partitioned by
     destination and reason: ``<out>/<table>/_dest=loaded`` holds the loaded
     rows under the fixed schema and ``_dest=quarantine/_reason=<reason>``
-    the rejected ones (see ``read_loaded`` and ``read_quarantine``).  No
-    table is copied or cached on the way.  A rerun replaces the previous
+    the rejected ones (see ``read_loaded`` and ``read_quarantine``).  Only
+    keys are shuffled to find shared keys and missing parents; these few are
+    then sent to the rows.  A rerun replaces the previous
     load.  Returns table_name, rows_read, repeats_dropped, rows_quarantined,
     rows_loaded, counted from what was written.
     """
@@ -97,19 +98,20 @@ def load_order_tables(spark: SparkSession, path: str, out: str | None = None) ->
         key = schemas.PRIMARY_KEYS[name]
         file_name = schemas.TABLE_FILES[name]
         raw = _read_checked(spark, path, name)
-        rows = raw.distinct()
-        holders = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_holders"))
-        checked = rows.join(holders, key, "left")
+        alone, others = lines.by_shared_id(raw, key)
+        others = others.distinct()
+        holders = others.groupBy(key).agg(F.count(F.lit(1)).alias("_holders"))
+        checked = alone.withColumn("_holders", F.lit(1).cast("long")).unionByName(others.join(holders, key, "left"))
         too_long = F.lit(False)
         for c in schemas.TEXT_COLUMNS.get(name, []):
             too_long = too_long | F.coalesce(F.length(c) > schemas.MAX_TEXT_CHARS, F.lit(False))
         orphan = F.lit(False)
         for col, parent in LOAD_REFERENCES.get(name, []):
-            parent_keys = read_loaded(spark, out, parent).select(
-                F.col(schemas.PRIMARY_KEYS[parent]).alias(col), F.lit(True).alias(f"_has_{col}")
-            )
-            checked = checked.join(parent_keys, col, "left")
-            orphan = orphan | (F.col(col).isNotNull() & F.col(f"_has_{col}").isNull())
+            parent_keys = read_loaded(spark, out, parent).select(F.col(schemas.PRIMARY_KEYS[parent]).alias(col))
+            named = raw.select(col).where(F.col(col).isNotNull())
+            missing = frozen(named.join(parent_keys, col, "left_anti").distinct())
+            checked = checked.join(missing.withColumn(f"_no_{col}", F.lit(True)), col, "left")
+            orphan = orphan | F.col(f"_no_{col}").isNotNull()
         reason = (
             F.when(F.col(key).isNull(), "null_key")
             .when(F.col("_holders") > 1, "duplicate_key")

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from orderlens import schemas
-from orderlens.operators import customers, products, revenue, rfm
+from orderlens.operators import customers, lines, products, revenue, rfm
 from orderlens.plans import jobs
 from orderlens.sources import read_tables
 
@@ -69,6 +69,15 @@ def test_load_order_tables_law(spark, data_dir, scratch):
     assert quarantine.count() == sum(s.rows_quarantined for s in summary.values())
 
 
+def test_loading_compares_only_rows_that_share_an_id(spark, small_dir, scratch, monkeypatch):
+    split, compared = lines.by_shared_id, []
+    monkeypatch.setattr(lines, "by_shared_id", lambda rows, key: compared.append(split(rows, key)) or compared[-1])
+    jobs.load_order_tables(spark, small_dir, scratch)
+    assert len(compared) == len(schemas.TABLE_SCHEMAS)
+    alone, others = compared[-1]
+    assert 0 < others.count() < alone.count() / 10
+
+
 def test_segmentation_job_replaces_only_its_date(spark, small_dir, scratch):
     n_first = jobs.rfm_segmentation_job(spark, small_dir, scratch, "2024-06-30").count()
     n_second = jobs.rfm_segmentation_job(spark, small_dir, scratch, AS_OF).count()
