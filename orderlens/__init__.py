@@ -9,6 +9,6 @@ from orderlens.sources.tables import OrderTables, read_tables
 
 # Version of the output layout; default output folders include it, so a
 # change of layout never resumes from output written by an older one.
-__version__ = "0.5.0"
+__version__ = "0.6.0"
 
 __all__ = ["OrderTables", "read_tables"]

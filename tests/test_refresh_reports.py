@@ -55,3 +55,10 @@ def test_batches_in_parts_with_a_stop(spark, small_dir, scratch):
     refresh.refresh_reports(spark, scratch, batches)
     check_reports(spark, scratch)
     assert before != {name: bag(refresh.read_report(spark, scratch, name)) for name in refresh.REPORTS}
+
+
+def test_changed_months_are_not_worked_out_anew(spark, small_dir, scratch, monkeypatch):
+    refresh.start_reports(spark, scratch, small_dir)
+    monkeypatch.setattr(refresh, "monthly_reports", None)
+    refresh.refresh_reports(spark, scratch, read_insert_batches(spark, small_dir))
+    assert refresh.read_report(spark, scratch, "monthly_revenue").count() > 0
