@@ -30,7 +30,7 @@ from orderlens import schemas
 from orderlens.functions.fields import TARGETS, tuple_is_valid, typed_fields
 from orderlens.functions.money import money_sum, month_label
 from orderlens.operators import append, rfm
-from orderlens.operators.lines import CUBE_KEYS, buyer_totals, counted_lines, revenue_cube
+from orderlens.operators.lines import CUBE_KEYS, buyer_totals, counted_lines, revenue_cube, without_copies
 from orderlens.operators.batches import batch_type_violations
 from orderlens.operators.ranking import top_n_per_group
 from orderlens.plans import jobs, store
@@ -233,7 +233,7 @@ def stream_rfm_segments(
         return rfm.rfm_segments_of(rfm.rfm_scores_of(rfm.rfm_base_of(totals, as_of)))
 
     start = store.read_store(spark, root)
-    store.seed_derived(spark, root, "buyer_totals", buyer_totals(start))
+    store.seed_derived(spark, root, "buyer_totals", buyer_totals(start, without_copies(start.order_items)))
     store.seed_derived(
         spark, root, "rfm_segments", segments(store.read_derived(spark, root, "buyer_totals"), start.customers)
     )

@@ -90,6 +90,11 @@ def test_line_copies_are_found_by_their_id(spark):
     assert sorted(map(str, found.collect())) == sorted(map(str, items.distinct().collect()))
 
 
+def test_buyer_totals_take_lines_without_copies(tables):
+    found = lines.buyer_totals(tables, lines.without_copies(tables.order_items))
+    assert sorted(found.collect()) == sorted(lines.buyer_totals(tables).collect())
+
+
 def test_only_rows_with_shared_keys_are_compared(spark):
     rows = [(1, 1, 1, 2), (1, 1, 1, 2), (1, 1, 1, 3), (2, 1, 1, 2), (None, 1, 1, 2), (4, None, 1, 1), (4, None, 1, 1)]
     items = make_tables(spark, [], [], [], rows).order_items
